@@ -328,3 +328,139 @@ ROW_IDENTITY_SQL = """
 SELECT DISTINCT source_file, _c0, sha256(to_json({'source_file': source_file, '_c0': _c0})) AS trip_id
 FROM trip_rows
 """
+
+_TRIP_ID = "sha256(to_json({'source_file': source_file, '_c0': _c0}))"
+
+PREPARE_TRIPS_SQL = f"""
+SELECT *, {start_day('starttime')} AS weather_date, {_TRIP_ID} AS trip_id
+FROM (SELECT DISTINCT * FROM trip_rows)
+WHERE {trip_time_ok('starttime')} AND {trip_time_ok('stoptime')}
+"""
+
+PREPARE_WEATHER_SQL = f"""
+SELECT *, {_TRIP_ID} AS reading_id
+FROM (SELECT DISTINCT * FROM weather_landed) WHERE {date_ok('date')}
+"""
+
+TRIPS_WITH_WEATHER_SQL = f"""
+WITH t AS (
+  SELECT *, {start_day('starttime')} AS weather_date FROM (SELECT DISTINCT * FROM trip_rows)
+  WHERE {trip_time_ok('starttime')} AND {trip_time_ok('stoptime')}
+), w AS (
+  SELECT * FROM (SELECT DISTINCT * FROM weather_landed) WHERE station = '{STATION}' AND {date_ok('date')}
+)
+SELECT t.*, w.source_file AS wx_source_file, w._c0 AS wx_c0, w.station AS wx_station, w.date AS wx_date,
+       w.tavg AS wx_tavg, w.tmin AS wx_tmin, w.tmax AS wx_tmax, w.prcp AS wx_prcp, w.snow AS wx_snow,
+       w.wdir AS wx_wdir, w.wspd AS wx_wspd, w.wpgt AS wx_wpgt, w.pres AS wx_pres, w.tsun AS wx_tsun
+FROM t JOIN w ON t.weather_date = w.date
+"""
+
+DAILY_REFRESH_SQL = _BASE + """
+SELECT * FROM summary WHERE weather_date BETWEEN '2016-05-01' AND '2016-05-31'
+"""
+
+REPORT_EXPORT_SQL = DAILY_REPORT_SQL
+
+CSV_LANDING_SQL = """
+SELECT DISTINCT source_file, nullif(_c0, '') AS _c0, nullif(station, '') AS station, nullif(date, '') AS date,
+  nullif(tavg, '') AS tavg, nullif(tmin, '') AS tmin, nullif(tmax, '') AS tmax, nullif(prcp, '') AS prcp,
+  nullif(snow, '') AS snow, nullif(wdir, '') AS wdir, nullif(wspd, '') AS wspd, nullif(wpgt, '') AS wpgt,
+  nullif(pres, '') AS pres, nullif(tsun, '') AS tsun
+FROM weather_landed
+"""
+
+_RECORD_JSON_TYPE = (
+    '[{"date":"VARCHAR","tavg":"DOUBLE","tmin":"DOUBLE","tmax":"DOUBLE","prcp":"DOUBLE","snow":"DOUBLE",'
+    '"wdir":"DOUBLE","wspd":"DOUBLE","wpgt":"DOUBLE","pres":"DOUBLE","tsun":"DOUBLE"}]'
+)
+
+# Responses with their data array parsed, null when the body is not valid JSON
+# or its data is not an array.
+_PARSED = f"""
+WITH parsed AS (
+  SELECT *,
+    CASE WHEN json_valid(body) AND json_type(body, '$.data') = 'ARRAY'
+         THEN from_json(json_extract(body, '$.data'), '{_RECORD_JSON_TYPE}') END AS recs
+  FROM weather_responses
+), elements AS (
+  SELECT p.*, i - 1 AS position, recs[i] AS rec
+  FROM parsed p, LATERAL (SELECT unnest(generate_series(1, len(p.recs))) AS i)
+  WHERE p.recs IS NOT NULL
+)
+"""
+
+_READINGS = "rec.tavg AS tavg, rec.tmin AS tmin, rec.tmax AS tmax, rec.prcp AS prcp, rec.snow AS snow, " \
+    "rec.wdir AS wdir, rec.wspd AS wspd, rec.wpgt AS wpgt, rec.pres AS pres, rec.tsun AS tsun"
+
+JSON_RECORDS_SQL = _PARSED + f"""
+SELECT response_id, CAST(position AS INTEGER) AS position, rec.date AS date, {_READINGS} FROM elements
+"""
+
+RESPONSE_AUDIT_SQL = """
+SELECT response_id,
+  CASE WHEN status <> 200 THEN 'error_status'
+       WHEN body IS NULL OR NOT json_valid(body) THEN 'bad_body'
+       WHEN coalesce(json_type(body, '$.data'), '') <> 'ARRAY' THEN 'no_data'
+       ELSE 'usable' END AS outcome,
+  CASE WHEN status = 200 AND json_valid(body) AND json_type(body, '$.data') = 'ARRAY'
+       THEN CAST(json_array_length(body, '$.data') AS INTEGER) END AS records
+FROM weather_responses
+"""
+
+OBSERVATION_INGEST_SQL = _PARSED + f"""
+, latest AS (
+  SELECT response_id FROM (
+    SELECT response_id, row_number() OVER (
+      PARTITION BY station, period_start, period_end ORDER BY fetched_at DESC, response_id DESC) AS rn
+    FROM parsed WHERE status = 200 AND recs IS NOT NULL)
+  WHERE rn = 1
+)
+SELECT station, period_start, period_end, CAST(position AS BIGINT) AS _c0, rec.date AS date, {_READINGS}
+FROM elements WHERE response_id IN (SELECT response_id FROM latest)
+"""
+
+WEATHER_UPSERT_SQL = _PARSED + f"""
+, landed AS (
+  SELECT station, {date_day('date')} AS day, {number('tavg')} AS tavg, {number('tmin')} AS tmin,
+         {number('tmax')} AS tmax, {number('prcp')} AS prcp, 'landed' AS origin,
+         row_number() OVER (PARTITION BY station, {date_day('date')}
+                            ORDER BY TRY_CAST(_c0 AS DECIMAL(38, 0)) DESC, source_file DESC) AS rn
+  FROM (SELECT DISTINCT * FROM weather_landed) WHERE {date_ok('date')}
+), fetched AS (
+  SELECT station, {date_day('rec.date')} AS day, rec.tavg AS tavg, rec.tmin AS tmin, rec.tmax AS tmax,
+         rec.prcp AS prcp, 'fetched' AS origin,
+         row_number() OVER (PARTITION BY station, {date_day('rec.date')}
+                            ORDER BY fetched_at DESC, response_id DESC, position DESC) AS rn
+  FROM elements WHERE status = 200 AND {date_ok('rec.date')}
+)
+SELECT station, day, tavg, tmin, tmax, prcp, origin FROM fetched WHERE rn = 1
+UNION ALL
+SELECT l.station, l.day, l.tavg, l.tmin, l.tmax, l.prcp, l.origin FROM landed l
+WHERE l.rn = 1 AND NOT EXISTS (
+  SELECT 1 FROM fetched f WHERE f.rn = 1 AND f.station = l.station AND f.day = l.day)
+"""
+
+DAILY_RIDES_WEATHER_FIT_SQL = _BASE + """
+, pts AS (
+  SELECT CAST(s.ride_count AS DOUBLE) AS y, s.avg_temperature AS x1, d.prcp AS x2
+  FROM summary s JOIN (SELECT date, avg(prcp_num) AS prcp FROM readings GROUP BY date) d
+    ON s.weather_date = d.date
+  WHERE s.avg_temperature IS NOT NULL AND d.prcp IS NOT NULL
+), m AS (
+  SELECT count(*) AS n, var_pop(x1) AS s11, var_pop(x2) AS s22, covar_pop(x1, x2) AS s12,
+         covar_pop(x1, y) AS s1y, covar_pop(x2, y) AS s2y, avg(y) AS my, avg(x1) AS m1, avg(x2) AS m2
+  FROM pts
+), b AS (
+  SELECT *, s11 * s22 - s12 * s12 AS det FROM m
+), c AS (
+  SELECT n, det > 1e-12 * s11 * s22 AND n >= 3 AS ok,
+         (s1y * s22 - s2y * s12) / nullif(det, 0) AS b1, (s2y * s11 - s1y * s12) / nullif(det, 0) AS b2,
+         my, m1, m2
+  FROM b
+)
+SELECT n AS days,
+       CASE WHEN ok THEN my - b1 * m1 - b2 * m2 END AS intercept,
+       CASE WHEN ok THEN b1 END AS coef_tavg,
+       CASE WHEN ok THEN b2 END AS coef_prcp
+FROM c
+"""
