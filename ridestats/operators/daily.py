@@ -49,29 +49,30 @@ def trip_day_stats(facts: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def reading_facts(weather_rows: DataFrame, station: str | None) -> DataFrame:
-    """One row per valid reading (of ``station`` unless None) with numeric tavg and prcp."""
+# Reading columns averaged per day when the weather rows hold them.
+MEASURES = ("tavg", "prcp")
+
+
+def reading_facts(weather_rows: DataFrame, station: str | None, measures=MEASURES) -> DataFrame:
+    """One row per valid reading (of ``station`` unless None) with its measures as numbers.
+
+    Only the measures present in ``weather_rows`` are read, as ``<name>_num``.
+    """
     rows = weather_rows if station is None else weather_rows.where(F.col("station") == station)
     valid = rows.where(is_weather_date("date"))
+    present = [m for m in measures if m in weather_rows.columns]
     return valid.select(
-        "source_file",
-        "_c0",
-        "station",
-        "date",
-        numeric("tavg").alias("tavg_num"),
-        numeric("prcp").alias("prcp_num"),
+        "source_file", "_c0", "station", "date", *[numeric(m).alias(f"{m}_num") for m in present]
     ).distinct()
 
 
 def reading_day_stats(readings: DataFrame, *by: str) -> DataFrame:
-    """Per date text (and ``by``): readings, temperature and precipitation sums and counts."""
-    return readings.groupBy(*by, "date").agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.sum("tavg_num").alias("tavg_sum"),
-        F.count("tavg_num").alias("tavg_n"),
-        F.sum("prcp_num").alias("prcp_sum"),
-        F.count("prcp_num").alias("prcp_n"),
-    )
+    """Per date text (and ``by``): readings, and the sum and count of each measure."""
+    sums = []
+    for m in MEASURES:
+        if f"{m}_num" in readings.columns:
+            sums += [F.sum(f"{m}_num").alias(f"{m}_sum"), F.count(f"{m}_num").alias(f"{m}_n")]
+    return readings.groupBy(*by, "date").agg(F.count(F.lit(1)).alias("readings"), *sums)
 
 
 def day_join(trip_days: DataFrame, reading_days: DataFrame) -> DataFrame:
