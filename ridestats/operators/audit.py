@@ -22,10 +22,14 @@ def join_counts(trip_days: DataFrame, reading_days: DataFrame) -> DataFrame:
     """
     t = trip_days.select("weather_date", "ride_count")
     r = reading_days.select("date", "readings")
-    both = t.join(r, t["weather_date"] == r["date"], "full_outer")
+    return outer_join_counts(t.join(r, t["weather_date"] == r["date"], "full_outer"))
+
+
+def outer_join_counts(days: DataFrame) -> DataFrame:
+    """The day-join counts of a full outer join of per-day trips and readings."""
     rides = F.coalesce(F.col("ride_count"), F.lit(0))
     reads = F.coalesce(F.col("readings"), F.lit(0))
-    return both.agg(
+    return days.agg(
         F.sum(rides).cast("bigint").alias("trips"),
         F.sum(reads).cast("bigint").alias("readings"),
         F.sum(rides * reads).cast("bigint").alias("joined_rows"),

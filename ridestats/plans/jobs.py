@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridestats import functions as fn
@@ -150,17 +150,20 @@ def _pairs(trip_rows: DataFrame, weather_rows: DataFrame, station: str) -> DataF
 def trips_with_weather(spark: SparkSession, tables: str, station: str = STATION) -> DataFrame:
     """Every prepared trip paired with every reading of ``station`` on its day, stored.
 
-    The counts of both inputs and of the pairs are observed while the pairs
-    are written, and recorded in the run log.
+    Trips and pairs are counted by observation while the pairs are written,
+    in the same pass; the readings, a small table, are counted directly. The
+    counts go to the run log.
     """
     store = _store(spark, "trips_with_weather")
-    trip_rows, weather_rows = _trips(spark, tables), _weather(spark, tables)
-    trip_days = daily.trip_day_stats(daily.trip_facts(trip_rows)).checkpoint()
-    reading_days = daily.reading_day_stats(daily.reading_facts(weather_rows, station)).checkpoint()
-    pairs = _pairs(trip_rows, weather_rows, station)
-    store.replace(pairs, "trips_with_weather")
-    counts = audit.join_counts(trip_days, reading_days).first().asDict()
-    record(spark, store, "trips_with_weather", {k: counts[k] for k in ("trips", "readings", "joined_rows")})
+    trips = prepare.prepare_trips(_trips(spark, tables)).drop("trip_id")
+    readings = prepare.prepare_weather(_weather(spark, tables).where(F.col("station") == station))
+    readings = joins.prefixed(readings.drop("reading_id"))
+    trip_count, pair_count = Observation("trips"), Observation("pairs")
+    observed = trips.observe(trip_count, F.count(F.lit(1)).alias("n"))
+    pairs = joins.join_by_key(observed, readings, "weather_date", "wx_date")
+    store.replace(pairs.observe(pair_count, F.count(F.lit(1)).alias("n")), "trips_with_weather")
+    counts = {"trips": trip_count.get["n"], "readings": readings.count(), "joined_rows": pair_count.get["n"]}
+    record(spark, store, "trips_with_weather", counts)
     return store.scan("trips_with_weather")
 
 
@@ -181,12 +184,19 @@ def _summary(spark: SparkSession, tables: str, station: str) -> DataFrame:
 
 
 def daily_summary(spark: SparkSession, tables: str, station: str = STATION) -> DataFrame:
-    """Per day: mean duration, mean temperature and rides, stored; join counts recorded."""
+    """Per day: mean duration, mean temperature and rides, stored; join counts recorded.
+
+    Both sides are reduced to one row per day and outer-joined once; that
+    small table is checkpointed, and both the stored summary (days on both
+    sides) and the counts of trips, readings and joined rows come from it.
+    """
     store = _store(spark, "daily_summary")
-    trips = daily.trip_day_stats(daily.trip_facts(_trips(spark, tables))).checkpoint()
-    readings = daily.reading_day_stats(daily.reading_facts(_weather(spark, tables), station)).checkpoint()
-    store.replace(daily.summary_columns(daily.day_join(trips, readings)), "daily_summary")
-    counts = audit.join_counts(trips, readings).first().asDict()
+    trips = daily.trip_day_stats(daily.trip_facts(_trips(spark, tables)))
+    readings = daily.reading_day_stats(daily.reading_facts(_weather(spark, tables), station))
+    days = trips.join(readings, trips["weather_date"] == readings["date"], "full_outer").checkpoint()
+    matched = days.where(F.col("weather_date").isNotNull() & F.col("date").isNotNull())
+    store.replace(daily.summary_columns(matched), "daily_summary")
+    counts = audit.outer_join_counts(days).first().asDict()
     record(spark, store, "daily_summary", {k: counts[k] for k in ("trips", "readings", "joined_rows")})
     return store.scan("daily_summary")
 
