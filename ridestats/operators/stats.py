@@ -10,20 +10,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _pearson(x: str, y: str):
+    """Pearson r from population moments; null, not an error, when a variance is zero."""
+    return F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
+
+
 def correlation(points: DataFrame, x: str, y: str) -> DataFrame:
     """One row: days (points) and pearson_r; null below 2 points or for a constant variable."""
     varies = (F.count(F.lit(1)) >= 2) & (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     return points.agg(
         F.count(F.lit(1)).alias("days"),
-        F.when(varies, F.corr(x, y)).alias("pearson_r"),
+        F.when(varies, _pearson(x, y)).alias("pearson_r"),
     )
 
 
 def line_fit(points: DataFrame, x: str, y: str) -> DataFrame:
     """Least-squares line y = intercept + slope * x, with r2; null when x does not vary."""
     fits = (F.count(F.lit(1)) >= 2) & (F.min(x) < F.max(x))
-    slope = F.covar_pop(x, y) / F.var_pop(x)
-    r2 = F.when(F.min(y) < F.max(y), F.pow(F.corr(x, y), 2)).otherwise(F.lit(None))
+    slope = F.try_divide(F.covar_pop(x, y), F.var_pop(x))
+    r2 = F.when(F.min(y) < F.max(y), F.pow(_pearson(x, y), 2))
     return points.agg(
         F.count(F.lit(1)).alias("days"),
         F.when(fits, slope).alias("slope"),
@@ -42,8 +47,8 @@ def plane_fit(points: DataFrame, y: str, x1: str, x2: str, names=("coef_1", "coe
     s1y, s2y = F.covar_pop(x1, y), F.covar_pop(x2, y)
     det = s11 * s22 - s12 * s12
     solvable = (F.count(F.lit(1)) >= 3) & (det > F.lit(1e-12) * s11 * s22)
-    b1 = (s1y * s22 - s2y * s12) / det
-    b2 = (s2y * s11 - s1y * s12) / det
+    b1 = F.try_divide(s1y * s22 - s2y * s12, det)
+    b2 = F.try_divide(s2y * s11 - s1y * s12, det)
     return points.agg(
         F.count(F.lit(1)).alias("days"),
         F.when(solvable, F.avg(y) - b1 * F.avg(x1) - b2 * F.avg(x2)).alias("intercept"),

@@ -155,7 +155,8 @@ def land_sources(spark: SparkSession, tables: str, target: str | None = None) ->
     for the station and range is flattened. outcome is 'landed', 'failed'
     (sources exist, none usable) or 'missing'; rows_landed counts records.
     """
-    target = target or run_folder(spark, "land_sources") + "/landed"
+    run = run_folder(spark, "land_sources")
+    target = target or run + "/landed"
     files.mkdirs(spark, target)
     pending = _pending(spark, tables, target).checkpoint()
 
@@ -244,8 +245,8 @@ def land_sources(spark: SparkSession, tables: str, target: str | None = None) ->
         )
     )
     outcomes = trip_outcomes.unionByName(weather_outcomes)
-    store = TableStore(spark, target.rsplit("/", 1)[0])
-    store.append(outcomes, "landing_outcomes")
+    store = TableStore(spark, run)
+    store.replace(outcomes, "landing_outcomes")
     return store.scan("landing_outcomes")
 
 
