@@ -1,6 +1,7 @@
 """Column expressions: text validation, day keys, numbers, names and ids."""
 
 from ridestats.functions.text import (
+    start_day_of_valid,
     NUMBER_PATTERN,
     TRIP_TIME_PATTERN,
     WEATHER_DATE_PATTERN,
@@ -21,6 +22,7 @@ __all__ = [
     "is_weather_date",
     "numeric",
     "weather_day",
+    "start_day_of_valid",
     "row_id",
     "trip_landing_name",
     "weather_landing_name",

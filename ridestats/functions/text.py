@@ -3,9 +3,14 @@
 Trip times arrive as ``month/day/year hour:minute:second`` text and weather
 dates as ``year-month-day`` text, both with optional zero padding. A text is
 valid only when the whole of it has that form with ASCII digits and names a
-real calendar day. Everything here is a built-in Spark expression (regular
-expressions plus integer arithmetic), so it stays inside whole-stage code
-generation; no timestamp is ever built, so no time zone can shift a value.
+real calendar day.
+
+Each check is a single regular-expression match: the calendar itself (month
+lengths, and 29 February only in leap years) is part of the pattern, so no
+number is parsed and no timestamp is built to decide validity, and no time
+zone can shift a value. The ISO day of a valid text is rewritten from the
+text with plain string functions. Everything is a built-in Spark
+expression and stays inside whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -13,21 +18,39 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Field patterns of the accepted forms: month 1-12 and day 1-31 with one or two
-# digits (a day may also be a space and one digit), a four-digit year, hours
-# 0-23 and minutes and seconds 0-59 with one or two digits.
-_MONTH = r"(1[0-2]|0?[1-9])"
-_DAY = r"(3[01]|[12][0-9]|0?[1-9]| [1-9])"
-_YEAR = r"([0-9]{4})"
-_HOUR = r"(?:2[0-3]|[01]?[0-9])"
-_MIN_SEC = r"(?:[0-5]?[0-9])"
-
-# month/day/year, one or more white-space characters, hour:minute:second.
-# Groups: 1 month, 2 day, 3 year.
-TRIP_TIME_PATTERN = rf"\A{_MONTH}/{_DAY}/{_YEAR}\s+{_HOUR}:{_MIN_SEC}:{_MIN_SEC}\z"
-
-# year-month-day. Groups: 1 year, 2 month, 3 day.
-WEATHER_DATE_PATTERN = rf"\A{_YEAR}-{_MONTH}-{_DAY}\z"
+# Months by length, each written with one or two digits.
+_MONTHS_31 = r"(?:0?[13578]|1[02])"
+_MONTHS_30 = r"(?:0?[469]|11)"
+_FEBRUARY = r"(?:0?2)"
+# Days with one or two digits, or a space and one digit.
+_DAYS_31 = r"(?:3[01]|[12][0-9]|0?[1-9]| [1-9])"
+_DAYS_30 = r"(?:30|[12][0-9]|0?[1-9]| [1-9])"
+_DAYS_28 = r"(?:2[0-8]|1[0-9]|0?[1-9]| [1-9])"
+# Four-digit years from 0001; leap years are those divisible by 4 but not by
+# 100, and those divisible by 400.
+_YEAR = r"(?!0000)[0-9]{4}"
+_LEAP_YEAR = r"(?:[0-9]{2}(?:0[48]|[2468][048]|[13579][26])|(?:0[48]|[2468][048]|[13579][26])00)"
+# Hours 0-23, minutes and seconds 0-59, one or two digits.
+_CLOCK = r"(?:2[0-3]|[01]?[0-9]):[0-5]?[0-9]:[0-5]?[0-9]"
+
+_MONTH_DAY_YEAR = (
+    rf"(?:{_MONTHS_31}/{_DAYS_31}/{_YEAR}"
+    rf"|{_MONTHS_30}/{_DAYS_30}/{_YEAR}"
+    rf"|{_FEBRUARY}/{_DAYS_28}/{_YEAR}"
+    rf"|{_FEBRUARY}/29/{_LEAP_YEAR})"
+)
+_YEAR_MONTH_DAY = (
+    rf"(?:{_YEAR}-{_MONTHS_31}-{_DAYS_31}"
+    rf"|{_YEAR}-{_MONTHS_30}-{_DAYS_30}"
+    rf"|{_YEAR}-{_FEBRUARY}-{_DAYS_28}"
+    rf"|{_LEAP_YEAR}-{_FEBRUARY}-29)"
+)
+
+# A real time: month/day/year, one or more white-space characters, h:m:s.
+TRIP_TIME_PATTERN = rf"\A{_MONTH_DAY_YEAR}\s+{_CLOCK}\z"
+
+# A real date: year-month-day.
+WEATHER_DATE_PATTERN = rf"\A{_YEAR_MONTH_DAY}\z"
 
 # An optional sign, digits with an optional point and fraction or a point and
 # fraction alone, an optional exponent; white space allowed at both ends.
@@ -35,59 +58,52 @@ WEATHER_DATE_PATTERN = rf"\A{_YEAR}-{_MONTH}-{_DAY}\z"
 NUMBER_PATTERN = r"\A\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*\z"
 
 
+
 def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _date_parts(text: Column, pattern: str, year: int, month: int, day: int):
-    """Year, month and day texts of ``text``; empty strings when it does not match."""
-    return (
-        F.regexp_extract(text, pattern, year),
-        F.regexp_extract(text, pattern, month),
-        F.ltrim(F.regexp_extract(text, pattern, day)),
-    )
+def _iso(year: Column, month: Column, day: Column) -> Column:
+    """yyyy-MM-dd from the field texts of a valid date (one or two digit month and day)."""
+    return F.concat(year, F.lit("-"), F.lpad(month, 2, "0"), F.lit("-"), F.lpad(F.ltrim(day), 2, "0"))
 
 
-def _is_real_day(y: Column, m: Column, d: Column) -> Column:
-    """True when the texts name an existing Gregorian day in years 0001-9999.
+def _field(text: Column, sep: str, position: int) -> Column:
+    """The ``position``-th (1-based) field of ``text`` split at ``sep``, without regex."""
+    return F.substring_index(F.substring_index(text, sep, position), sep, -1)
 
-    An unmatched text has empty parts, which read as null and give false.
-    """
-    yi, mi, di = y.try_cast("int"), m.try_cast("int"), d.try_cast("int")
-    month_days = F.dayofmonth(F.last_day(F.make_date(yi, mi, F.lit(1))))
-    return F.coalesce((yi > 0) & (di <= month_days), F.lit(False))
 
+def is_trip_time(c: Column | str) -> Column:
+    """True when a trip time text is a real ``M/D/Y h:m:s`` time; false for null."""
+    return F.coalesce(_as_col(c).rlike(TRIP_TIME_PATTERN), F.lit(False))
 
-def _iso(y: Column, m: Column, d: Column) -> Column:
-    return F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
 
+def start_day_of_valid(c: Column | str) -> Column:
+    """ISO ``yyyy-MM-dd`` day of a trip time text already known to be valid.
 
-def is_trip_time(c: Column | str) -> Column:
-    """True when a trip time text is a real ``M/D/Y h:m:s`` time; false for null."""
+    Use after filtering with ``is_trip_time``; the check is not repeated. The
+    fields are cut at the slashes with plain string functions.
+    """
     text = _as_col(c)
-    y, m, d = _date_parts(text, TRIP_TIME_PATTERN, 3, 1, 2)
-    return _is_real_day(y, m, d)
+    return _iso(F.substring(_field(text, "/", 3), 1, 4), _field(text, "/", 1), _field(text, "/", 2))
 
 
 def iso_day(c: Column | str) -> Column:
     """ISO ``yyyy-MM-dd`` day of a valid trip time text, as written; null otherwise."""
-    text = _as_col(c)
-    y, m, d = _date_parts(text, TRIP_TIME_PATTERN, 3, 1, 2)
-    return F.when(_is_real_day(y, m, d), _iso(y, m, d))
+    return F.when(is_trip_time(c), start_day_of_valid(c))
 
 
 def is_weather_date(c: Column | str) -> Column:
     """True when a weather date text is a real ``Y-M-D`` date; false for null."""
-    text = _as_col(c)
-    y, m, d = _date_parts(text, WEATHER_DATE_PATTERN, 1, 2, 3)
-    return _is_real_day(y, m, d)
+    return F.coalesce(_as_col(c).rlike(WEATHER_DATE_PATTERN), F.lit(False))
 
 
 def weather_day(c: Column | str) -> Column:
     """The ISO day a valid weather date text denotes ('2016-5-4' gives '2016-05-04')."""
     text = _as_col(c)
-    y, m, d = _date_parts(text, WEATHER_DATE_PATTERN, 1, 2, 3)
-    return F.when(_is_real_day(y, m, d), _iso(y, m, d))
+    return F.when(
+        is_weather_date(text), _iso(_field(text, "-", 1), _field(text, "-", 2), _field(text, "-", 3))
+    )
 
 
 def numeric(c: Column | str) -> Column:

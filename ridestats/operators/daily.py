@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridestats.functions import iso_day, is_trip_time, is_weather_date, numeric
+from ridestats.functions import is_trip_time, is_weather_date, numeric, start_day_of_valid
 
 SUMMARY_COLUMNS = ["weather_date", "avg_trip_duration", "avg_temperature", "ride_count"]
 
@@ -33,7 +33,7 @@ def trip_facts(trip_rows: DataFrame, *extra: str) -> DataFrame:
     facts = valid.select(
         "source_file",
         "_c0",
-        iso_day("starttime").alias("weather_date"),
+        start_day_of_valid("starttime").alias("weather_date"),
         numeric("tripduration").alias("duration"),
         *extra,
     )

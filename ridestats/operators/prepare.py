@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridestats.functions import iso_day, is_trip_time, is_weather_date, row_id
+from ridestats.functions import iso_day, is_trip_time, is_weather_date, row_id, start_day_of_valid
 from ridestats.schema import ROW_KEY
 
 
@@ -39,7 +39,8 @@ def with_day_key(trips: DataFrame, start: str = "starttime", out: str = "weather
 def prepare_trips(trip_rows: DataFrame) -> DataFrame:
     """Valid trips, one per (source_file, _c0), with ``weather_date`` and ``trip_id``."""
     trips = drop_copies(clean_trips(trip_rows))
-    return with_day_key(trips).withColumn("trip_id", row_id(*ROW_KEY))
+    keyed = trips.withColumn("weather_date", start_day_of_valid("starttime"))
+    return keyed.withColumn("trip_id", row_id(*ROW_KEY))
 
 
 def prepare_weather(weather_rows: DataFrame) -> DataFrame:

@@ -187,13 +187,15 @@ def daily_summary(spark: SparkSession, tables: str, station: str = STATION) -> D
     """Per day: mean duration, mean temperature and rides, stored; join counts recorded.
 
     Both sides are reduced to one row per day and outer-joined once; that
-    small table is checkpointed, and both the stored summary (days on both
+    small table is stored, and both the stored summary (days on both
     sides) and the counts of trips, readings and joined rows come from it.
     """
     store = _store(spark, "daily_summary")
     trips = daily.trip_day_stats(daily.trip_facts(_trips(spark, tables)))
     readings = daily.reading_day_stats(daily.reading_facts(_weather(spark, tables), station))
-    days = trips.join(readings, trips["weather_date"] == readings["date"], "full_outer").checkpoint()
+    days = store.materialize(
+        trips.join(readings, trips["weather_date"] == readings["date"], "full_outer"), "day_totals"
+    )
     matched = days.where(F.col("weather_date").isNotNull() & F.col("date").isNotNull())
     store.replace(daily.summary_columns(matched), "daily_summary")
     counts = audit.outer_join_counts(days).first().asDict()
@@ -310,7 +312,7 @@ def join_audit(spark: SparkSession, tables: str, station: str = STATION) -> Data
     """Counts of the day join's inputs, pairs and losses; logged with the run."""
     trips = daily.trip_day_stats(daily.trip_facts(_trips(spark, tables)))
     readings = daily.reading_day_stats(daily.reading_facts(_weather(spark, tables), station))
-    counts = audit.join_counts(trips, readings).checkpoint()
+    counts = _store(spark, "join_audit").materialize(audit.join_counts(trips, readings), "join_counts")
     log.info("join_audit %s: %s", station, counts.first().asDict())
     return counts
 

@@ -156,9 +156,10 @@ def land_sources(spark: SparkSession, tables: str, target: str | None = None) ->
     (sources exist, none usable) or 'missing'; rows_landed counts records.
     """
     run = run_folder(spark, "land_sources")
+    work = TableStore(spark, run)
     target = target or run + "/landed"
     files.mkdirs(spark, target)
-    pending = _pending(spark, tables, target).checkpoint()
+    pending = work.materialize(_pending(spark, tables, target), "pending")
 
     # Trips: the latest archive of each pending trip name.
     trip_names = pending.where(F.col("kind") == "trips").select(
@@ -168,7 +169,7 @@ def land_sources(spark: SparkSession, tables: str, target: str | None = None) ->
         _small(trip_names.select("archive_name")), "archive_name", "left_semi"
     )
     latest = arch.latest_archives(archives)
-    audit = arch.audit_archives(latest).checkpoint()
+    audit = work.materialize(arch.audit_archives(latest), "archive_audit")
     for row in audit.where(F.col("outcome") != "ok").limit(1000).collect():
         log.warning("archive %s not usable: %s", row.archive_name, row.outcome)
     usable = latest.join(audit.where(F.col("outcome") == "ok").select("archive_name"), "archive_name", "left_semi")
@@ -180,7 +181,7 @@ def land_sources(spark: SparkSession, tables: str, target: str | None = None) ->
     weather_names = pending.where(F.col("kind") == "weather").select("landing_name", *key)
     responses = read_input(spark, tables, WEATHER_RESPONSES).join(_small(weather_names), key, "left_semi")
     chosen = resp.latest_usable(responses).join(_small(weather_names), key)
-    sizes = chosen.select("landing_name", F.size(resp.data_array("body")).alias("n")).checkpoint()
+    sizes = work.materialize(chosen.select("landing_name", F.size(resp.data_array("body")).alias("n")), "records")
     recs = resp.records(chosen, "landing_name", "station")
     weather_rows = recs.select(
         F.col("landing_name").alias("source_file"),
@@ -245,9 +246,7 @@ def land_sources(spark: SparkSession, tables: str, target: str | None = None) ->
         )
     )
     outcomes = trip_outcomes.unionByName(weather_outcomes)
-    store = TableStore(spark, run)
-    store.replace(outcomes, "landing_outcomes")
-    return store.scan("landing_outcomes")
+    return work.materialize(outcomes, "landing_outcomes")
 
 
 def end_to_end_run(spark: SparkSession, tables: str, station: str = "KTQ01") -> DataFrame:
@@ -273,8 +272,8 @@ def end_to_end_run(spark: SparkSession, tables: str, station: str = "KTQ01") ->
     store.replace(prepare.prepare_weather(weather_input), "prepared_weather")
     trips = store.scan("prepared_trips")
     weather = store.scan("prepared_weather")
-    trip_days = daily.trip_day_stats(daily.trip_facts(trips)).checkpoint()
-    reading_days = daily.reading_day_stats(daily.reading_facts(weather, station)).checkpoint()
+    trip_days = daily.trip_day_stats(daily.trip_facts(trips))
+    reading_days = daily.reading_day_stats(daily.reading_facts(weather, station))
     store.replace(daily.summary_columns(daily.day_join(trip_days, reading_days)), "daily_summary")
     record(spark, store, "end_to_end_run", {"landed_files": len(trip_files) + len(weather_files)})
     return store.scan("daily_summary")

@@ -8,10 +8,19 @@ whole rows with DISTINCT and aggregates after the day join, where the jobs
 aggregate each side first.
 """
 
-from ridestats.functions.text import NUMBER_PATTERN, TRIP_TIME_PATTERN, WEATHER_DATE_PATTERN
+from ridestats.functions.text import NUMBER_PATTERN
 
 STATION = "KTQ01"
 
+# The accepted shapes with the date fields as groups; whether the day exists
+# is then checked with date arithmetic. Trip times: 1 month, 2 day, 3 year.
+TRIP_TIME_PATTERN = (
+    r"\A(1[0-2]|0?[1-9])/(3[01]|[12][0-9]|0?[1-9]| [1-9])/([0-9]{4})\s+"
+    r"(?:2[0-3]|[01]?[0-9]):(?:[0-5]?[0-9]):(?:[0-5]?[0-9])\z"
+)
+# Weather dates: 1 year, 2 month, 3 day.
+WEATHER_DATE_PATTERN = r"\A([0-9]{4})-(1[0-2]|0?[1-9])-(3[01]|[12][0-9]|0?[1-9]| [1-9])\z"
+
 
 def _part(text: str, pattern: str, group: int) -> str:
     return f"regexp_extract({text}, '{pattern}', {group})"

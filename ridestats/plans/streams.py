@@ -14,6 +14,7 @@ from ridestats.operators import daily
 from ridestats.plans.stored import HISTORY_SCHEMA, SUMMARY_SCHEMA, landed_history
 from ridestats.session import WEATHER_LANDED, read_input, run_folder
 from ridestats.sources.snapshots import SnapshotTable
+from ridestats.sources.tables import TableStore
 from ridestats.streaming import jobs as streams
 
 
@@ -32,7 +33,7 @@ def streaming_daily_summary(
     """Keep the daily summary current while trip rows stream in."""
     folder = folder or run_folder(spark, "streaming_daily_summary")
     readings = daily.reading_day_stats(daily.reading_facts(read_input(spark, tables, WEATHER_LANDED), station))
-    readings = readings.checkpoint()
+    readings = TableStore(spark, folder).materialize(readings, "reading_days")
     table = SnapshotTable(spark, f"{folder}/daily_summary")
     rows = streams.read_stream(spark, tables, streams.TRIP_SCHEMA, "trip_rows*.parquet")
     streams.start_daily_summary(rows, readings, table, f"{folder}/checkpoint").awaitTermination()

@@ -46,6 +46,16 @@ class TableStore:
             .save(self.location(name))
         )
 
+    def materialize(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as table ``name`` and return it read back.
+
+        This cuts the lineage in one pass: later actions read the stored
+        files instead of recomputing ``df``, and a lost executor costs only
+        a re-read.
+        """
+        self.replace(df, name)
+        return self.scan(name)
+
     def scan(self, name: str, schema=None) -> DataFrame:
         """Read table ``name`` whole; with no schema the stored one is used."""
         reader = self.spark.read.format(self.fmt).options(**self.options)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ridestats.functions import iso_day, is_trip_time, numeric, row_id
+from ridestats.functions import is_trip_time, numeric, row_id, start_day_of_valid
 from ridestats.operators import daily, upsert
 from ridestats.schema import ROW_KEY, TRIP_COLUMNS, WEATHER_COLUMNS
 from ridestats.sources.snapshots import SnapshotTable
@@ -61,7 +61,8 @@ def prepared_trip_stream(trip_rows: DataFrame) -> DataFrame:
     """Valid trips, each (source_file, _c0) once across the whole stream, with day key and id."""
     valid = trip_rows.where(is_trip_time("starttime") & is_trip_time("stoptime"))
     once = valid.dropDuplicates(ROW_KEY)
-    return once.withColumn("weather_date", iso_day("starttime")).withColumn("trip_id", row_id(*ROW_KEY))
+    keyed = once.withColumn("weather_date", start_day_of_valid("starttime"))
+    return keyed.withColumn("trip_id", row_id(*ROW_KEY))
 
 
 def start_trip_ingest(
@@ -85,7 +86,7 @@ def trip_day_state(trip_rows: DataFrame) -> DataFrame:
     """Running per-day ride count and duration sums over distinct valid trips."""
     valid = trip_rows.where(is_trip_time("starttime") & is_trip_time("stoptime"))
     facts = valid.select(
-        *ROW_KEY, iso_day("starttime").alias("weather_date"), numeric("tripduration").alias("duration")
+        *ROW_KEY, start_day_of_valid("starttime").alias("weather_date"), numeric("tripduration").alias("duration")
     ).dropDuplicates(ROW_KEY)
     return daily.trip_day_stats(facts)
 
