@@ -110,7 +110,7 @@ def zip_ingest(spark: SparkSession, tables: str, target: str | None = None) -> D
     latest = arch.latest_archives(read_input(spark, tables, TRIP_ARCHIVES))
     _log_unusable_archives(spark, latest)
     rows = arch.read_archives(latest, _archive_tasks(spark, latest))
-    land_csv(spark, rows, target, TRIP_FIELDS)
+    land_csv(spark, rows, target, TRIP_FIELDS, colocated=True)
     return scan_landed_csv(spark, target, TRIP_FIELDS)
 
 
@@ -172,9 +172,11 @@ def land_sources(spark: SparkSession, tables: str, target: str | None = None) ->
     audit = work.materialize(arch.audit_archives(latest), "archive_audit")
     for row in audit.where(F.col("outcome") != "ok").limit(1000).collect():
         log.warning("archive %s not usable: %s", row.archive_name, row.outcome)
-    usable = latest.join(audit.where(F.col("outcome") == "ok").select("archive_name"), "archive_name", "left_semi")
-    trip_rows = arch.read_archives(usable, _archive_tasks(spark, usable))
-    land_csv(spark, trip_rows, target, TRIP_FIELDS)
+    ok = audit.where(F.col("outcome") == "ok").select("archive_name")
+    usable = latest.join(_small(ok), "archive_name", "left_semi")
+    tasks = min(max(ok.count(), 1), MAX_ARCHIVE_TASKS)
+    trip_rows = arch.read_archives(usable, tasks)
+    land_csv(spark, trip_rows, target, TRIP_FIELDS, colocated=True)
 
     # Weather: the latest usable response of each pending weather range.
     key = ["station", "period_start", "period_end"]
