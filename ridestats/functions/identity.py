@@ -18,10 +18,12 @@ def row_id(*cols: str | Column) -> Column:
 
 
 def trip_landing_name(period_start: str | Column, shard: str | Column) -> Column:
-    """``{yyyyMM}-bikeshare-tripdata-{shard:04d}.csv`` for a trip request."""
+    """``{yyyyMM}-bikeshare-tripdata-{shard:04d}.csv`` for a trip request; null if a field is null."""
     start = F.col(period_start) if isinstance(period_start, str) else period_start
+    part = F.col(shard) if isinstance(shard, str) else shard
     yyyymm = F.concat(F.substring(start, 1, 4), F.substring(start, 6, 2))
-    return F.format_string("%s-bikeshare-tripdata-%04d.csv", yyyymm, shard)
+    name = F.format_string("%s-bikeshare-tripdata-%04d.csv", yyyymm, part)
+    return F.when(start.isNotNull() & part.isNotNull(), name)
 
 
 def weather_landing_name(

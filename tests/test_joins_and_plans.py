@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from ridestats.operators import daily, joins
+from ridestats.operators import daily, joins, prepare
 from ridestats.session import read_input
 
 
@@ -35,3 +35,19 @@ def test_flagship_plan_prunes_and_stays_in_the_jvm(spark, sf001):
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "ReadSchema: struct<source_file:string,_c0:string,tripduration:string,starttime:string,stoptime:string>" in plan
     assert "EqualTo(station,KTQ01)" in plan
+
+
+def test_trip_weather_pairs_broadcast_the_weather_side(spark, sf001):
+    trips = prepare.prepare_trips(read_input(spark, sf001, "trip_rows"))
+    readings = prepare.prepare_weather(read_input(spark, sf001, "weather_landed").where(F.col("station") == "KTQ01"))
+    pairs = joins.join_by_key(trips, joins.prefixed(readings), "weather_date", "wx_date")
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_trip_landing_name_is_null_without_a_shard(spark):
+    from ridestats.functions import trip_landing_name
+
+    df = spark.createDataFrame([("2016-05-01", 3), ("2016-05-01", None), (None, 1)], "s string, k int")
+    got = [r[0] for r in df.select(trip_landing_name("s", "k")).collect()]
+    assert got == ["201605-bikeshare-tripdata-0003.csv", None, None]
