@@ -40,6 +40,16 @@ def trip_facts(trip_rows: DataFrame, *extra: str) -> DataFrame:
     return facts.distinct()
 
 
+def prepared_trip_facts(prepared_trips: DataFrame, *extra: str) -> DataFrame:
+    """Narrow facts of already prepared trips (valid, one row per key, with weather_date).
+
+    No check or de-duplication is repeated, so no shuffle happens here.
+    """
+    return prepared_trips.select(
+        "source_file", "_c0", "weather_date", numeric("tripduration").alias("duration"), *extra
+    )
+
+
 def trip_day_stats(facts: DataFrame, *by: str) -> DataFrame:
     """Per day (and ``by`` columns): ride_count, duration sum and numeric duration count."""
     return facts.groupBy("weather_date", *by).agg(

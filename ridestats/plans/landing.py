@@ -274,7 +274,7 @@ def end_to_end_run(spark: SparkSession, tables: str, station: str = "KTQ01") ->
     store.replace(prepare.prepare_weather(weather_input), "prepared_weather")
     trips = store.scan("prepared_trips")
     weather = store.scan("prepared_weather")
-    trip_days = daily.trip_day_stats(daily.trip_facts(trips))
+    trip_days = daily.trip_day_stats(daily.prepared_trip_facts(trips))
     reading_days = daily.reading_day_stats(daily.reading_facts(weather, station))
     store.replace(daily.summary_columns(daily.day_join(trip_days, reading_days)), "daily_summary")
     record(spark, store, "end_to_end_run", {"landed_files": len(trip_files) + len(weather_files)})
