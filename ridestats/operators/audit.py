@@ -69,7 +69,9 @@ def landing_audit(trip_rows: DataFrame, weather_rows: DataFrame) -> DataFrame:
 def preview(prepared_trips: DataFrame, n: int = 2) -> DataFrame:
     """The first ``n`` prepared trips by file, then ordinal read as a whole number."""
     ordered = prepared_trips.orderBy(
-        F.col("source_file").asc(), F.col("_c0").try_cast("decimal(38,0)").asc(), F.col("_c0").asc()
+        F.col("source_file").asc_nulls_last(),
+        F.col("_c0").try_cast("decimal(38,0)").asc_nulls_last(),
+        F.col("_c0").asc_nulls_last(),
     )
     return ordered.limit(n).select(
         "source_file", "_c0", "tripduration", "starttime", "stoptime", "weather_date"
