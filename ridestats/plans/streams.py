@@ -33,12 +33,13 @@ def streaming_daily_summary(
     """Keep the daily summary current while trip rows stream in."""
     folder = folder or run_folder(spark, "streaming_daily_summary")
     readings = daily.reading_day_stats(daily.reading_facts(read_input(spark, tables, WEATHER_LANDED), station))
-    readings = TableStore(spark, folder).materialize(readings, "reading_days")
-    table = SnapshotTable(spark, f"{folder}/daily_summary")
+    store = TableStore(spark, folder)
+    readings = store.materialize(readings, "reading_days")
     rows = streams.read_stream(spark, tables, streams.TRIP_SCHEMA, "trip_rows*.parquet")
-    streams.start_daily_summary(rows, readings, table, f"{folder}/checkpoint").awaitTermination()
-    stored = table.current(SUMMARY_SCHEMA)
-    return stored if stored is not None else spark.createDataFrame([], SUMMARY_SCHEMA)
+    streams.start_daily_summary(rows, readings, store, "daily_summary", f"{folder}/checkpoint").awaitTermination()
+    if not store.exists("daily_summary"):
+        return spark.createDataFrame([], SUMMARY_SCHEMA)
+    return store.scan("daily_summary", SUMMARY_SCHEMA)
 
 
 def streaming_weather_upsert(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:

@@ -59,9 +59,12 @@ class TableStore:
     def scan(self, name: str, schema=None) -> DataFrame:
         """Read table ``name`` whole; with no schema the stored one is used."""
         reader = self.spark.read.format(self.fmt).options(**self.options)
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.load(self.location(name))
+        if schema is None:
+            return reader.load(self.location(name))
+        table = reader.schema(schema).load(self.location(name))
+        # Partition columns come back last; keep the order the schema gives.
+        names = schema.fieldNames() if hasattr(schema, "fieldNames") else self.spark.createDataFrame([], schema).columns
+        return table.select(*names)
 
     def exists(self, name: str) -> bool:
         jvm = self.spark.sparkContext._jvm

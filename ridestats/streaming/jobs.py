@@ -8,8 +8,8 @@ left off. Rows may arrive in any order, in any batching and more than once:
   de-duplication state and go to a file sink, whose commit log makes every
   batch land exactly once;
 * the daily summary keeps per-day trip aggregates as streaming state, and
-  each batch rewrites the stored summary with its changed days, joined to the
-  day's readings, so late rows update earlier days;
+  each batch rewrites the small stored summary from the complete per-day
+  state joined to the readings, so late rows update earlier days;
 * the weather upsert keeps the best fetched reading per station and day as
   state, so a response fetched earlier but arriving later never wins, and
   each batch merges its changed keys into the stored history.
@@ -29,6 +29,7 @@ from ridestats.functions import is_trip_time, numeric, row_id, start_day_of_vali
 from ridestats.operators import daily, upsert
 from ridestats.schema import ROW_KEY, TRIP_COLUMNS, WEATHER_COLUMNS
 from ridestats.sources.snapshots import SnapshotTable
+from ridestats.sources.tables import TableStore
 from ridestats.tasks import ship_by_value
 
 TRIP_SCHEMA = ", ".join(f"{c} string" for c in TRIP_COLUMNS)
@@ -92,33 +93,42 @@ def trip_day_state(trip_rows: DataFrame) -> DataFrame:
 
 
 class SummaryWriter:
-    """foreachBatch sink: replace the changed days of the stored summary."""
+    """foreachBatch sink: rewrite the stored summary from the complete per-day state.
 
-    def __init__(self, table: SnapshotTable, reading_days: DataFrame):
-        self.table = table
+    The query runs in complete output mode, so every batch carries the
+    figures of every day seen so far (one row per day, a small table however
+    many trips arrive); joined to the readings they replace the stored
+    summary. Replaying a batch after a restart writes the same table again.
+    """
+
+    def __init__(self, store: TableStore, name: str, reading_days: DataFrame):
+        self.store = store
+        self.name = name
         self.reading_days = reading_days
 
-    def __call__(self, changed: DataFrame, batch_id: int) -> None:
-        rows = daily.summary_columns(daily.day_join(changed, self.reading_days))
-        stored = self.table.current()
-        if stored is not None:
-            rows = stored.join(changed.select("weather_date"), "weather_date", "left_anti").unionByName(rows)
-        self.table.commit(rows)
+    def __call__(self, all_days: DataFrame, batch_id: int) -> None:
+        rows = daily.summary_columns(daily.day_join(all_days, self.reading_days))
+        self.store.replace(rows.coalesce(1), self.name)
 
 
 def start_daily_summary(
-    trip_rows: DataFrame, reading_days: DataFrame, table: SnapshotTable, checkpoint: str, available_now: bool = True
+    trip_rows: DataFrame,
+    reading_days: DataFrame,
+    store: TableStore,
+    name: str,
+    checkpoint: str,
+    available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep the stored daily summary current as trip rows stream in.
+    """Keep the stored daily summary ``name`` current as trip rows stream in.
 
     ``reading_days`` holds the per-day readings of one station (from
     ``daily.reading_day_stats``) and is read whole.
     """
     writer = (
         trip_day_state(trip_rows)
-        .writeStream.outputMode("update")
+        .writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(SummaryWriter(table, reading_days))
+        .foreachBatch(SummaryWriter(store, name, reading_days))
     )
     return _run(writer, available_now)
 

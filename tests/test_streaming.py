@@ -10,6 +10,7 @@ from ridestats.operators import daily
 from ridestats.plans import jobs, stored
 from ridestats.session import read_input
 from ridestats.sources.snapshots import SnapshotTable
+from ridestats.sources.tables import TableStore
 from ridestats.streaming import jobs as streams
 
 
@@ -51,15 +52,15 @@ def test_daily_summary_stream_with_late_rows(spark, sf001, scratch):
     src = os.path.join(scratch, "incoming")
     chunks = _arrivals(f"{sf001}/trip_rows.parquet", src, 4, 104729)
     readings = daily.reading_day_stats(daily.reading_facts(read_input(spark, sf001, "weather_landed"), "KTQ01"))
-    table = SnapshotTable(spark, os.path.join(scratch, "summary"))
+    store = TableStore(spark, os.path.join(scratch, "tables"))
     checkpoint = os.path.join(scratch, "cp")
     _drop(chunks, src, 0, 2)
     rows = streams.read_stream(spark, src, streams.TRIP_SCHEMA, files_per_batch=1)
-    streams.start_daily_summary(rows, readings, table, checkpoint).awaitTermination()
+    streams.start_daily_summary(rows, readings, store, "summary", checkpoint).awaitTermination()
     _drop(chunks, src, 2, len(chunks))
     rows = streams.read_stream(spark, src, streams.TRIP_SCHEMA, files_per_batch=1)
-    streams.start_daily_summary(rows, readings, table, checkpoint).awaitTermination()
-    got = sorted(tuple(r) for r in table.current(stored.SUMMARY_SCHEMA).collect())
+    streams.start_daily_summary(rows, readings, store, "summary", checkpoint).awaitTermination()
+    got = sorted(tuple(r) for r in store.scan("summary", stored.SUMMARY_SCHEMA).collect())
     expected = sorted(tuple(r) for r in jobs.daily_summary(spark, sf001).collect())
     assert len(got) == len(expected)
     for a, b in zip(got, expected):
