@@ -88,6 +88,11 @@ def start_day_of_valid(c: Column | str) -> Column:
     return _iso(F.substring(_field(text, "/", 3), 1, 4), _field(text, "/", 1), _field(text, "/", 2))
 
 
+def start_hour_of_valid(c: Column | str) -> Column:
+    """Hour of day (0-23) of a trip time text already known to be valid."""
+    return F.regexp_extract(_as_col(c), r"\s([0-9]{1,2}):[0-9]{1,2}:[0-9]{1,2}\z", 1).cast("int")
+
+
 def iso_day(c: Column | str) -> Column:
     """ISO ``yyyy-MM-dd`` day of a valid trip time text, as written; null otherwise."""
     return F.when(is_trip_time(c), start_day_of_valid(c))

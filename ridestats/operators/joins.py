@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest weather side, in rows, that is broadcast to every task.
-BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS = 1_000_000
 # Tasks each join key is spread over when the small side is too big to broadcast.
 SALT_BUCKETS = 64
 

@@ -385,6 +385,15 @@ def refresh_days(spark: SparkSession, tables: str, month: str = "201605") -> Dat
 # ---------------------------------------------------------------- stations and sketches
 
 
+def hourly_rides(spark: SparkSession, tables: str) -> DataFrame:
+    """Rides and mean trip duration per start day and hour of day (0-23), from clean trips."""
+    trips = daily.trip_facts(_trips(spark, tables), fn.start_hour_of_valid("starttime").alias("start_hour"))
+    return trips.groupBy("weather_date", "start_hour").agg(
+        F.count(F.lit(1)).alias("ride_count"),
+        F.avg("duration").alias("avg_trip_duration"),
+    )
+
+
 def start_station_daily(spark: SparkSession, tables: str) -> DataFrame:
     """Rides and mean duration per start station and day."""
     trips = daily.trip_facts(_trips(spark, tables), "start_station_id")

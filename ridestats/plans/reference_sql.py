@@ -473,3 +473,10 @@ SELECT n AS days,
        CASE WHEN ok THEN b2 END AS coef_prcp
 FROM c
 """
+
+HOURLY_RIDES_SQL = _BASE + """
+SELECT weather_date,
+       CAST(regexp_extract(starttime, '\\s([0-9]{1,2}):[0-9]{1,2}:[0-9]{1,2}\\z', 1) AS INTEGER) AS start_hour,
+       count(*) AS ride_count, avg(duration) AS avg_trip_duration
+FROM prepared GROUP BY 1, 2
+"""

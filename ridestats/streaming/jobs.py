@@ -22,12 +22,11 @@ checkpointed changelogs instead of on the heap.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridestats.functions import is_trip_time, numeric, row_id, start_day_of_valid
 from ridestats.operators import daily, upsert
-from ridestats.schema import ROW_KEY, TRIP_COLUMNS, WEATHER_COLUMNS
+from ridestats.schema import ROW_KEY, TRIP_COLUMNS
 from ridestats.sources.snapshots import SnapshotTable
 from ridestats.sources.tables import TableStore
 from ridestats.tasks import ship_by_value
@@ -169,7 +168,6 @@ ship_by_value(__name__)
 __all__ = [
     "TRIP_SCHEMA",
     "RESPONSE_SCHEMA",
-    "WEATHER_COLUMNS",
     "read_stream",
     "start_trip_ingest",
     "start_daily_summary",

@@ -52,6 +52,7 @@ CASES = {
     "refresh_days": (jobs.refresh_days, ref.REFRESH_DAYS_SQL),
     "start_station_daily": (jobs.start_station_daily, ref.START_STATION_DAILY_SQL),
     "top_start_stations": (jobs.top_start_stations, ref.TOP_START_STATIONS_SQL),
+    "hourly_rides": (jobs.hourly_rides, ref.HOURLY_RIDES_SQL),
     "landing_names": (landing.landing_names, ref.LANDING_NAMES_SQL),
     "pending_inputs": (landing.pending_inputs, ref.PENDING_INPUTS_SQL),
     "csv_landing": (landing.csv_landing, ref.CSV_LANDING_SQL),
@@ -107,6 +108,7 @@ ODD_CASES = [
     "pending_inputs",
     "monthly_summary",
     "daily_summary_by_user_type",
+    "hourly_rides",
 ]
 
 

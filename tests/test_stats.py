@@ -70,3 +70,10 @@ def test_degenerate_fits_are_null(spark):
     assert stats.correlation(df, "x1", "y").first().pearson_r is None
     dependent = spark.createDataFrame([(float(i), 2.0 * i, float(i * i)) for i in range(5)], "x1 double, x2 double, y double")
     assert stats.plane_fit(dependent, "y", "x1", "x2").first().intercept is None
+
+
+def test_hourly_rides_add_up_to_daily_rides(spark, sf001):
+    hourly = jobs.hourly_rides(spark, sf001)
+    assert hourly.where(~F.col("start_hour").between(0, 23) | F.col("start_hour").isNull()).count() == 0
+    per_day = hourly.groupBy("weather_date").agg(F.sum("ride_count").alias("ride_count"))
+    assert sorted(per_day.collect()) == sorted(jobs.daily_rides(spark, sf001).collect())
