@@ -70,3 +70,14 @@ def test_weather_upsert_rerun_changes_nothing(spark, sf001, scratch):
     assert first == second
     keys = [(r.station, r.day) for r in first]
     assert len(keys) == len(set(keys))
+
+
+def test_summary_run_log_agrees_with_join_audit(spark, sf001):
+    from ridestats.plans.runlog import RUN_LOG
+
+    summary = jobs.daily_summary(spark, sf001)
+    folder = summary.inputFiles()[0].rsplit("/daily_summary/", 1)[0]
+    logged = {r.metric: r.value for r in TableStore(spark, folder).scan(RUN_LOG).collect()}
+    audit = jobs.join_audit(spark, sf001).first()
+    assert logged == {"trips": audit.trips, "readings": audit.readings, "joined_rows": audit.joined_rows}
+    assert summary.agg(F.sum("ride_count")).first()[0] == audit.trips - audit.unjoined_trips
