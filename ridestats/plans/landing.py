@@ -147,95 +147,75 @@ def _number_text(c: str):
     return F.col(c).cast("string")
 
 
-def land_sources(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
-    """Land every pending input into ``target`` and report each outcome.
-
-    Trips: the latest archive named like the landing name with .zip is
-    unzipped when it holds the member. Weather: the latest usable response
-    for the station and range is flattened. outcome is 'landed', 'failed'
-    (sources exist, none usable) or 'missing'; rows_landed counts records.
-    """
-    run = run_folder(spark, "land_sources")
-    work = TableStore(spark, run)
-    target = target or run + "/landed"
-    files.mkdirs(spark, target)
-    pending = work.materialize(_pending(spark, tables, target), "pending")
-
-    # Trips: the latest archive of each pending trip name.
-    trip_names = pending.where(F.col("kind") == "trips").select(
+def _land_trips(spark: SparkSession, tables: str, pending: DataFrame, target: str, work: TableStore) -> DataFrame:
+    """Unzip the latest archive of each pending trip name into ``target``; one outcome row per name."""
+    names = pending.where(F.col("kind") == "trips").select(
         "landing_name", arch.archive_for(F.col("landing_name")).alias("archive_name")
     )
     archives = read_input(spark, tables, TRIP_ARCHIVES).join(
-        _small(trip_names.select("archive_name")), "archive_name", "left_semi"
+        _small(names.select("archive_name")), "archive_name", "left_semi"
     )
     latest = arch.latest_archives(archives)
     audit = work.materialize(arch.audit_archives(latest), "archive_audit")
     for row in audit.where(F.col("outcome") != "ok").limit(1000).collect():
         log.warning("archive %s not usable: %s", row.archive_name, row.outcome)
     ok = audit.where(F.col("outcome") == "ok").select("archive_name")
+    ok_names = [arch.member_name(r.archive_name) for r in ok.collect()]
     usable = latest.join(_small(ok), "archive_name", "left_semi")
-    tasks = min(max(ok.count(), 1), MAX_ARCHIVE_TASKS)
-    trip_rows = arch.read_archives(usable, tasks)
-    land_csv(spark, trip_rows, target, TRIP_FIELDS, colocated=True)
-
-    # Weather: the latest usable response of each pending weather range.
-    key = ["station", "period_start", "period_end"]
-    weather_names = pending.where(F.col("kind") == "weather").select("landing_name", *key)
-    responses = read_input(spark, tables, WEATHER_RESPONSES).join(_small(weather_names), key, "left_semi")
-    chosen = resp.latest_usable(responses).join(_small(weather_names), key)
-    sizes = work.materialize(chosen.select("landing_name", F.size(resp.data_array("body")).alias("n")), "records")
-    recs = resp.records(chosen, "landing_name", "station")
-    weather_rows = recs.select(
-        F.col("landing_name").alias("source_file"),
-        F.col("position").cast("string").alias("_c0"),
-        "station",
-        "date",
-        *[_number_text(f).alias(f) for f in WEATHER_FIELDS],
-    )
-    empty = [r.landing_name for r in sizes.where(F.col("n") == 0).collect()]
-    land_csv(spark, weather_rows, target, WEATHER_FILE_FIELDS, empty_names=empty)
-    for row in (
-        responses.join(_small(weather_names), key)
-        .join(sizes.select("landing_name"), "landing_name", "left_anti")
-        .select("landing_name", "response_id")
-        .limit(1000)
-        .collect()
-    ):
-        log.warning("response %s for %s not usable", row.response_id, row.landing_name)
+    rows = arch.read_archives(usable, min(max(len(ok_names), 1), MAX_ARCHIVE_TASKS))
+    land_csv(spark, rows, target, TRIP_FIELDS, colocated=True)
 
-    # Outcomes, with trip record counts read from the files landed in this run.
-    ok_names = [
-        arch.member_name(r.archive_name)
-        for r in audit.where(F.col("outcome") == "ok").select("archive_name").collect()
-    ]
+    # Record counts are read back from the files this run wrote.
     present = set(files.list_names(spark, target))
     written = [f"{target}/{n}" for n in ok_names if n in present]
+    counts = spark.createDataFrame([], "landing_name string, n bigint")
     if written:
-        landed_trip_counts = (
+        counts = (
             scan_landed_csv(spark, written, TRIP_FIELDS)
             .groupBy(F.col("source_file").alias("landing_name"))
-            .agg(F.count(F.lit(1)).alias("trip_rows"))
+            .agg(F.count(F.lit(1)).alias("n"))
         )
-    else:
-        landed_trip_counts = spark.createDataFrame([], "landing_name string, trip_rows bigint")
-    tried_trips = archives.select("archive_name").distinct()
-    trip_outcomes = (
-        trip_names.join(tried_trips.withColumn("has_archive", F.lit(True)), "archive_name", "left")
+    tried = archives.select("archive_name").distinct().withColumn("has_archive", F.lit(True))
+    landed = F.col("outcome") == "ok"
+    return (
+        names.join(tried, "archive_name", "left")
         .join(audit.select("archive_name", "outcome"), "archive_name", "left")
-        .join(landed_trip_counts, "landing_name", "left")
+        .join(counts, "landing_name", "left")
         .select(
             "landing_name",
             F.lit("trips").alias("kind"),
-            F.when(F.col("outcome") == "ok", "landed")
-            .when(F.col("has_archive"), "failed")
-            .otherwise("missing")
-            .alias("outcome"),
-            F.when(F.col("outcome") == "ok", F.coalesce("trip_rows", F.lit(0))).otherwise(0).cast("bigint").alias("rows_landed"),
+            F.when(landed, "landed").when(F.col("has_archive"), "failed").otherwise("missing").alias("outcome"),
+            F.when(landed, F.coalesce("n", F.lit(0))).otherwise(0).cast("bigint").alias("rows_landed"),
         )
     )
-    tried_weather = responses.select(*key).distinct().withColumn("has_response", F.lit(True))
-    weather_outcomes = (
-        weather_names.join(tried_weather, key, "left")
+
+
+def _land_weather(spark: SparkSession, tables: str, pending: DataFrame, target: str, work: TableStore) -> DataFrame:
+    """Flatten the latest usable response of each pending weather range into ``target``."""
+    key = ["station", "period_start", "period_end"]
+    names = pending.where(F.col("kind") == "weather").select("landing_name", *key)
+    responses = read_input(spark, tables, WEATHER_RESPONSES).join(_small(names), key, "left_semi")
+    chosen = resp.latest_usable(responses).join(_small(names), key)
+    sizes = work.materialize(chosen.select("landing_name", F.size(resp.data_array("body")).alias("n")), "records")
+    rows = resp.records(chosen, "landing_name", "station").select(
+        F.col("landing_name").alias("source_file"),
+        F.col("position").cast("string").alias("_c0"),
+        "station",
+        "date",
+        *[_number_text(f).alias(f) for f in WEATHER_FIELDS],
+    )
+    empty = [r.landing_name for r in sizes.where(F.col("n") == 0).collect()]
+    land_csv(spark, rows, target, WEATHER_FILE_FIELDS, empty_names=empty)
+    unusable = (
+        responses.join(_small(names), key)
+        .join(sizes.select("landing_name"), "landing_name", "left_anti")
+        .select("landing_name", "response_id")
+    )
+    for row in unusable.limit(1000).collect():
+        log.warning("response %s for %s not usable", row.response_id, row.landing_name)
+    tried = responses.select(*key).distinct().withColumn("has_response", F.lit(True))
+    return (
+        names.join(tried, key, "left")
         .join(sizes, "landing_name", "left")
         .select(
             "landing_name",
@@ -247,8 +227,25 @@ def land_sources(spark: SparkSession, tables: str, target: str | None = None) ->
             F.coalesce("n", F.lit(0)).cast("bigint").alias("rows_landed"),
         )
     )
-    outcomes = trip_outcomes.unionByName(weather_outcomes)
-    return work.materialize(outcomes, "landing_outcomes")
+
+
+def land_sources(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
+    """Land every pending input into ``target`` and report each outcome.
+
+    Trips: the latest archive named like the landing name with .zip is
+    unzipped when it holds the member. Weather: the latest usable response
+    for the station and range is flattened. outcome is 'landed', 'failed'
+    (sources exist, none usable) or 'missing'; rows_landed counts records.
+    Names already landed in ``target`` are not pending, so a rerun lands nothing.
+    """
+    run = run_folder(spark, "land_sources")
+    work = TableStore(spark, run)
+    target = target or run + "/landed"
+    files.mkdirs(spark, target)
+    pending = work.materialize(_pending(spark, tables, target), "pending")
+    trips = _land_trips(spark, tables, pending, target, work)
+    weather = _land_weather(spark, tables, pending, target, work)
+    return work.materialize(trips.unionByName(weather), "landing_outcomes")
 
 
 def end_to_end_run(spark: SparkSession, tables: str, station: str = "KTQ01") -> DataFrame:
