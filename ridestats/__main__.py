@@ -14,9 +14,8 @@ import argparse
 import inspect
 import sys
 
-from pyspark.sql import SparkSession
-
 from ridestats.plans import jobs, landing, remote, stored, streams
+from ridestats.session import build_session
 
 _MODULES = [jobs, landing, stored, streams, remote]
 
@@ -58,7 +57,7 @@ def main(argv: list[str] | None = None) -> int:
         default = signature[key].default if key in signature else None
         if isinstance(default, int):
             params[key] = int(value)
-    spark = SparkSession.builder.appName(f"ridestats-{args.job}").getOrCreate()
+    spark = build_session(f"ridestats-{args.job}")
     result = registry[args.job](spark, args.tables, **params)
     if args.out:
         writer = result.write.mode("overwrite").format(args.format)

@@ -17,6 +17,29 @@ WEATHER_RESPONSES = "weather_responses"
 FETCH_REQUESTS = "fetch_requests"
 
 
+# Settings the jobs are designed for: adaptive execution re-plans joins and
+# splits skewed shuffle partitions at run time, and the RocksDB state store
+# keeps streaming state off the JVM heap.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
+def build_session(app: str) -> SparkSession:
+    """A session with the recommended settings, unless the launcher already set them."""
+    builder = SparkSession.builder.appName(app)
+    active = SparkSession.getActiveSession()
+    for key, value in RECOMMENDED_CONF.items():
+        if active is None or active.conf.get(key, None) is None:
+            builder = builder.config(key, value)
+    return builder.getOrCreate()
+
+
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read input table ``name`` stored as Parquet under ``folder``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
