@@ -85,3 +85,45 @@ def test_weather_upsert_stream_ignores_arrival_order(spark, sf001, scratch):
     expected = sorted(stored.weather_upsert(spark, sf001, folder=os.path.join(scratch, "batch")).collect())
     assert got == expected
     assert history.current().where(F.col("origin") == "fetched").count() > 0
+
+
+class _FailOnce(streams.SummaryWriter):
+    """A summary writer that stops the query right after its first write."""
+
+    failed = False
+
+    def __call__(self, all_days, batch_id):
+        super().__call__(all_days, batch_id)
+        if not _FailOnce.failed:
+            _FailOnce.failed = True
+            raise RuntimeError("stopped in the middle of a batch")
+
+
+def test_daily_summary_stream_survives_a_stop_inside_a_batch(spark, sf001, scratch):
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    src = os.path.join(scratch, "incoming")
+    chunks = _arrivals(f"{sf001}/trip_rows.parquet", src, 3, 7)
+    _drop(chunks, src, 0, len(chunks))
+    readings = daily.reading_day_stats(daily.reading_facts(read_input(spark, sf001, "weather_landed"), "KTQ01"))
+    store = TableStore(spark, os.path.join(scratch, "tables"))
+    checkpoint = os.path.join(scratch, "cp")
+
+    rows = streams.read_stream(spark, src, streams.TRIP_SCHEMA, files_per_batch=2)
+    failing = (
+        streams.trip_day_state(rows)
+        .writeStream.outputMode("complete")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(_FailOnce(store, "summary", readings))
+        .trigger(availableNow=True)
+        .start()
+    )
+    with pytest.raises(StreamingQueryException):
+        failing.awaitTermination()
+
+    rows = streams.read_stream(spark, src, streams.TRIP_SCHEMA, files_per_batch=2)
+    streams.start_daily_summary(rows, readings, store, "summary", checkpoint).awaitTermination()
+    got = {r.weather_date: r.ride_count for r in store.scan("summary", stored.SUMMARY_SCHEMA).collect()}
+    expected = {r.weather_date: r.ride_count for r in jobs.daily_summary(spark, sf001).collect()}
+    assert got == expected
