@@ -127,3 +127,47 @@ def test_daily_summary_stream_survives_a_stop_inside_a_batch(spark, sf001, scrat
     got = {r.weather_date: r.ride_count for r in store.scan("summary", stored.SUMMARY_SCHEMA).collect()}
     expected = {r.weather_date: r.ride_count for r in jobs.daily_summary(spark, sf001).collect()}
     assert got == expected
+
+
+class _HistoryFailOnce(streams.HistoryWriter):
+    """A history writer that stops the query right after its first commit."""
+
+    failed = False
+
+    def __call__(self, changed, batch_id):
+        super().__call__(changed, batch_id)
+        if not _HistoryFailOnce.failed:
+            _HistoryFailOnce.failed = True
+            raise RuntimeError("stopped in the middle of a batch")
+
+
+def test_weather_upsert_stream_survives_a_stop_inside_a_batch(spark, sf001, scratch):
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    src = os.path.join(scratch, "incoming")
+    table = pq.read_table(f"{sf001}/weather_responses.parquet")
+    os.makedirs(src)
+    for i in range(table.num_rows):
+        pq.write_table(table.slice(i, 1), os.path.join(src, f"r-{i:03d}.parquet"))
+    history = SnapshotTable(spark, os.path.join(scratch, "history"))
+    history.commit(stored.landed_history(spark, sf001))
+    checkpoint = os.path.join(scratch, "cp")
+
+    rows = streams.read_stream(spark, src, streams.RESPONSE_SCHEMA, files_per_batch=4)
+    failing = (
+        streams.best_fetched_state(rows)
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(_HistoryFailOnce(history))
+        .trigger(availableNow=True)
+        .start()
+    )
+    with pytest.raises(StreamingQueryException):
+        failing.awaitTermination()
+
+    rows = streams.read_stream(spark, src, streams.RESPONSE_SCHEMA, files_per_batch=4)
+    streams.start_weather_upsert(rows, history, checkpoint).awaitTermination()
+    got = sorted(history.current(stored.HISTORY_SCHEMA).collect())
+    expected = sorted(stored.weather_upsert(spark, sf001, folder=os.path.join(scratch, "batch")).collect())
+    assert got == expected
