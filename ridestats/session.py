@@ -19,8 +19,9 @@ FETCH_REQUESTS = "fetch_requests"
 
 # Settings the jobs are designed for: adaptive execution re-plans joins and
 # splits skewed shuffle partitions at run time, and the RocksDB state store
-# keeps streaming state off the JVM heap.
+# keeps streaming state off the JVM heap. Batch runs need no web UI.
 RECOMMENDED_CONF = {
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
