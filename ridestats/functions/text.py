@@ -30,6 +30,16 @@ _DAYS_28 = r"(?:2[0-8]|1[0-9]|0?[1-9]| [1-9])"
 # 100, and those divisible by 400.
 _YEAR = r"(?!0000)[0-9]{4}"
 _LEAP_YEAR = r"(?:[0-9]{2}(?:0[48]|[2468][048]|[13579][26])|(?:0[48]|[2468][048]|[13579][26])00)"
+# White space as Unicode defines it, the same 29 characters Python's string
+# methods and regular expressions treat as white space: tab, line feed,
+# vertical tab, form feed, carriage return, the four information separators,
+# space, next line, no-break space, Ogham space mark, the spaces U+2000 to
+# U+200A, line and paragraph separators, narrow no-break space, medium
+# mathematical space and ideographic space.
+WHITE_SPACE = (
+    r"[\t\n\x0B\f\r\x1C-\x1F \x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}"
+    r"\x{202F}\x{205F}\x{3000}]"
+)
 # Hours 0-23, minutes and seconds 0-59, one or two digits.
 _CLOCK = r"(?:2[0-3]|[01]?[0-9]):[0-5]?[0-9]:[0-5]?[0-9]"
 
@@ -47,7 +57,7 @@ _YEAR_MONTH_DAY = (
 )
 
 # A real time: month/day/year, one or more white-space characters, h:m:s.
-TRIP_TIME_PATTERN = rf"\A{_MONTH_DAY_YEAR}\s+{_CLOCK}\z"
+TRIP_TIME_PATTERN = rf"\A{_MONTH_DAY_YEAR}{WHITE_SPACE}+{_CLOCK}\z"
 
 # A real date: year-month-day.
 WEATHER_DATE_PATTERN = rf"\A{_YEAR_MONTH_DAY}\z"
@@ -55,7 +65,7 @@ WEATHER_DATE_PATTERN = rf"\A{_YEAR_MONTH_DAY}\z"
 # An optional sign, digits with an optional point and fraction or a point and
 # fraction alone, an optional exponent; white space allowed at both ends.
 # Group 1 is the number without the surrounding white space.
-NUMBER_PATTERN = r"\A\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*\z"
+NUMBER_PATTERN = rf"\A{WHITE_SPACE}*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?){WHITE_SPACE}*\z"
 
 
 
@@ -90,7 +100,7 @@ def start_day_of_valid(c: Column | str) -> Column:
 
 def start_hour_of_valid(c: Column | str) -> Column:
     """Hour of day (0-23) of a trip time text already known to be valid."""
-    return F.regexp_extract(_as_col(c), r"\s([0-9]{1,2}):[0-9]{1,2}:[0-9]{1,2}\z", 1).cast("int")
+    return F.regexp_extract(_as_col(c), rf"{WHITE_SPACE}([0-9]{{1,2}}):[0-9]{{1,2}}:[0-9]{{1,2}}\z", 1).cast("int")
 
 
 def iso_day(c: Column | str) -> Column:

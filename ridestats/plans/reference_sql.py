@@ -8,14 +8,14 @@ whole rows with DISTINCT and aggregates after the day join, where the jobs
 aggregate each side first.
 """
 
-from ridestats.functions.text import NUMBER_PATTERN
+from ridestats.functions.text import NUMBER_PATTERN, WHITE_SPACE
 
 STATION = "KTQ01"
 
 # The accepted shapes with the date fields as groups; whether the day exists
 # is then checked with date arithmetic. Trip times: 1 month, 2 day, 3 year.
 TRIP_TIME_PATTERN = (
-    r"\A(1[0-2]|0?[1-9])/(3[01]|[12][0-9]|0?[1-9]| [1-9])/([0-9]{4})\s+"
+    r"\A(1[0-2]|0?[1-9])/(3[01]|[12][0-9]|0?[1-9]| [1-9])/([0-9]{4})" + WHITE_SPACE + "+"
     r"(?:2[0-3]|[01]?[0-9]):(?:[0-5]?[0-9]):(?:[0-5]?[0-9])\z"
 )
 # Weather dates: 1 year, 2 month, 3 day.
@@ -476,7 +476,7 @@ FROM c
 
 HOURLY_RIDES_SQL = _BASE + """
 SELECT weather_date,
-       CAST(regexp_extract(starttime, '\\s([0-9]{1,2}):[0-9]{1,2}:[0-9]{1,2}\\z', 1) AS INTEGER) AS start_hour,
+       CAST(regexp_extract(starttime, '""" + WHITE_SPACE + """([0-9]{1,2}):[0-9]{1,2}:[0-9]{1,2}\\z', 1) AS INTEGER) AS start_hour,
        count(*) AS ride_count, avg(duration) AS avg_trip_duration
 FROM prepared GROUP BY 1, 2
 """

@@ -21,6 +21,8 @@ VALID_TIMES = [
     "3/13/2016 02:30:00",
     "5/1/2016 8:5:0",
     "12/31/2015 23:59:59",
+    "5/1/2016\u00a000:00:03",
+    "5/1/2016\u3000\x1c 00:00:03",
 ]
 INVALID_TIMES = [
     " 5/1/2016 00:00:03",
@@ -77,14 +79,15 @@ def test_iso_day_takes_the_text_as_written(spark):
 
 
 def test_numeric_text(spark):
-    values = ["461", "461.0", "-432", " 12 ", "", "n/a", "1,000", "1e3", ".5", "5.", "+7", "NaN", "1d", None]
+    values = ["461", "461.0", "-432", " 12 ", "", "n/a", "1,000", "1e3", ".5", "5.", "+7", "NaN", "1d", None, "\u00a09\t"]
     assert _eval(spark, values, numeric) == [
-        461.0, 461.0, -432.0, 12.0, None, None, None, 1000.0, 0.5, 5.0, 7.0, None, None, None
+        461.0, 461.0, -432.0, 12.0, None, None, None, 1000.0, 0.5, 5.0, 7.0, None, None, None, 9.0
     ]
 
 
 def _strptime_ok(text, fmt):
-    if not text.isascii():
+    # strptime also takes non-ASCII digits; only white space may be non-ASCII.
+    if any(not c.isascii() and not c.isspace() for c in text):
         return False
     try:
         datetime.strptime(text, fmt)
@@ -95,7 +98,7 @@ def _strptime_ok(text, fmt):
 
 # Short texts built from the characters the two forms use, so that near misses
 # (bad ranges, missing fields, stray spaces) are common.
-_time_texts = st.text(alphabet="0123456789/: \t", min_size=0, max_size=22)
+_time_texts = st.text(alphabet="0123456789/: \t\u00a0\u3000\x1c\u2009", min_size=0, max_size=22)
 _time_like = st.builds(
     lambda m, d, y, h, mi, s, sep: f"{m}/{d}/{y}{sep}{h}:{mi}:{s}",
     st.sampled_from(["1", "01", "2", "02", "9", "12", "13", "0", "00", " 5"]),
@@ -104,7 +107,7 @@ _time_like = st.builds(
     st.sampled_from(["0", "00", "9", "23", "24", "019"]),
     st.sampled_from(["0", "00", "59", "60", "5"]),
     st.sampled_from(["0", "00", "59", "60", "61", "7"]),
-    st.sampled_from([" ", "  ", "\t", "", " \t "]),
+    st.sampled_from([" ", "  ", "\t", "", " \t ", "\u00a0", "\u2028", "\x1f", "\u200b"]),
 )
 
 
@@ -131,12 +134,12 @@ def test_weather_date_matches_strptime(spark, texts):
 
 
 @settings(max_examples=15, deadline=None)
-@given(st.lists(st.text(alphabet="0123456789+-.eE ,a", max_size=10), min_size=1, max_size=50))
+@given(st.lists(st.text(alphabet="0123456789+-.eE ,a\u00a0\t", max_size=10), min_size=1, max_size=50))
 def test_numeric_matches_python_float(spark, texts):
     pattern = re.compile(r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?", re.ASCII)
 
     def expected(t):
-        s = t.strip(" \t\n\r\f\v")
+        s = t.strip()
         return float(s) if pattern.fullmatch(s) else None
 
     assert _eval(spark, texts, numeric) == [expected(t) for t in texts]
