@@ -3,6 +3,7 @@
 from ridestats.functions.text import (
     start_day_of_valid,
     start_hour_of_valid,
+    seconds_of_valid,
     NUMBER_PATTERN,
     TRIP_TIME_PATTERN,
     WEATHER_DATE_PATTERN,
@@ -25,6 +26,7 @@ __all__ = [
     "weather_day",
     "start_day_of_valid",
     "start_hour_of_valid",
+    "seconds_of_valid",
     "row_id",
     "trip_landing_name",
     "weather_landing_name",

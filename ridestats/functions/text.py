@@ -103,6 +103,28 @@ def start_hour_of_valid(c: Column | str) -> Column:
     return F.regexp_extract(_as_col(c), rf"{WHITE_SPACE}([0-9]{{1,2}}):[0-9]{{1,2}}:[0-9]{{1,2}}\z", 1).cast("int")
 
 
+def seconds_of_valid(c: Column | str) -> Column:
+    """Seconds since 1970-01-01 00:00:00 of a trip time text already known to be valid.
+
+    The text is read as written, with no time zone: date fields are cut at the
+    slashes, the clock is the last ``h:m:s`` group, and the count is day
+    number times 86,400 plus the clock, so no daylight-saving gap can shift it.
+    """
+    text = _as_col(c)
+    clock = F.regexp_extract(text, r"([0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})\z", 1)
+    day = F.make_date(
+        F.substring(_field(text, "/", 3), 1, 4).try_cast("int"),
+        _field(text, "/", 1).try_cast("int"),
+        F.ltrim(_field(text, "/", 2)).try_cast("int"),
+    )
+    return (
+        F.unix_date(day).cast("bigint") * 86400
+        + F.substring_index(clock, ":", 1).try_cast("int") * 3600
+        + _field(clock, ":", 2).try_cast("int") * 60
+        + F.substring_index(clock, ":", -1).try_cast("int")
+    )
+
+
 def iso_day(c: Column | str) -> Column:
     """ISO ``yyyy-MM-dd`` day of a valid trip time text, as written; null otherwise."""
     return F.when(is_trip_time(c), start_day_of_valid(c))

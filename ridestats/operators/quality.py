@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridestats.functions import numeric, weather_day
+from ridestats.functions import numeric, seconds_of_valid, weather_day
 
 
 def weather_day_conflicts(prepared_weather: DataFrame) -> DataFrame:
@@ -56,3 +56,23 @@ def late_trip_rows(prepared_trips: DataFrame) -> DataFrame:
     return prepared_trips.select(
         "source_file", "_c0", "weather_date", file_month.alias("file_month")
     ).where(start_month < F.col("file_month"))
+
+
+def duration_mismatch(prepared_trips: DataFrame, tolerance: float) -> DataFrame:
+    """Prepared trips whose numeric duration differs from stop minus start by more than ``tolerance`` seconds.
+
+    elapsed_seconds is stop minus start as written (negative when the stop
+    precedes the start); difference is tripduration minus elapsed_seconds.
+    Trips without a numeric duration are not judged.
+    """
+    elapsed = seconds_of_valid("stoptime") - seconds_of_valid("starttime")
+    rows = prepared_trips.select(
+        "source_file",
+        "_c0",
+        "tripduration",
+        "starttime",
+        "stoptime",
+        elapsed.alias("elapsed_seconds"),
+        (numeric("tripduration") - elapsed).alias("difference"),
+    )
+    return rows.where(F.abs(F.col("difference")) > tolerance)

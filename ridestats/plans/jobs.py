@@ -375,6 +375,12 @@ def late_trip_rows(spark: SparkSession, tables: str) -> DataFrame:
     return quality.late_trip_rows(daily.trip_facts(_trips(spark, tables)))
 
 
+def duration_mismatch(spark: SparkSession, tables: str, tolerance: float = 60.0) -> DataFrame:
+    """Valid trips whose duration disagrees with stop minus start by more than ``tolerance`` seconds."""
+    trips = daily.trip_facts(_trips(spark, tables), "tripduration", "starttime", "stoptime").drop("duration")
+    return quality.duration_mismatch(trips, tolerance)
+
+
 def refresh_days(spark: SparkSession, tables: str, month: str = "201605") -> DataFrame:
     """Days to recompute after the files of ``month`` (yyyyMM) land, with their trips."""
     landed = _trips(spark, tables).where(F.col("source_file").startswith(month))

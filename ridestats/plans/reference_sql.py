@@ -480,3 +480,30 @@ SELECT weather_date,
        count(*) AS ride_count, avg(duration) AS avg_trip_duration
 FROM prepared GROUP BY 1, 2
 """
+
+# The clock of a trip time: hours, minutes and seconds as groups 1 to 3.
+_CLOCK = r"([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
+
+
+def _seconds(text: str) -> str:
+    day = (
+        f"make_date(TRY_CAST({_part(text, TRIP_TIME_PATTERN, 3)} AS BIGINT), "
+        f"TRY_CAST({_part(text, TRIP_TIME_PATTERN, 1)} AS BIGINT), "
+        f"TRY_CAST(ltrim({_part(text, TRIP_TIME_PATTERN, 2)}) AS BIGINT))"
+    )
+    clock = [f"TRY_CAST({_part(text, _CLOCK, g)} AS BIGINT)" for g in (1, 2, 3)]
+    return (
+        f"(date_diff('day', DATE '1970-01-01', {day}) * 86400 + {clock[0]} * 3600 "
+        f"+ {clock[1]} * 60 + {clock[2]})"
+    )
+
+
+DURATION_MISMATCH_SQL = _BASE + f"""
+, judged AS (
+  SELECT source_file, _c0, tripduration, starttime, stoptime,
+         {_seconds('stoptime')} - {_seconds('starttime')} AS elapsed_seconds
+  FROM prepared
+)
+SELECT *, {number('tripduration')} - elapsed_seconds AS difference FROM judged
+WHERE abs({number('tripduration')} - elapsed_seconds) > 60
+"""

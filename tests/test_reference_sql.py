@@ -53,6 +53,7 @@ CASES = {
     "start_station_daily": (jobs.start_station_daily, ref.START_STATION_DAILY_SQL),
     "top_start_stations": (jobs.top_start_stations, ref.TOP_START_STATIONS_SQL),
     "hourly_rides": (jobs.hourly_rides, ref.HOURLY_RIDES_SQL),
+    "duration_mismatch": (jobs.duration_mismatch, ref.DURATION_MISMATCH_SQL),
     "landing_names": (landing.landing_names, ref.LANDING_NAMES_SQL),
     "pending_inputs": (landing.pending_inputs, ref.PENDING_INPUTS_SQL),
     "csv_landing": (landing.csv_landing, ref.CSV_LANDING_SQL),
@@ -109,6 +110,7 @@ ODD_CASES = [
     "monthly_summary",
     "daily_summary_by_user_type",
     "hourly_rides",
+    "duration_mismatch",
 ]
 
 
