@@ -60,20 +60,22 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write their tables and streaming checkpoints below it, so every
-    executor can reach them and a lost executor loses nothing. A local-mode
-    session without the setting gets a fresh folder on this machine, which is
-    then set as the checkpoint folder; on a cluster the setting is required.
+    executor can reach them and a lost executor loses nothing. Without the
+    setting, the context's checkpoint folder (``setCheckpointDir``) is used.
+    A local-mode session with neither gets a fresh folder on this machine as
+    its checkpoint folder; on a cluster one of the two is required.
     """
     root = _session_conf(spark, "spark.checkpoint.dir")
     if root:
         return root.rstrip("/")
-    master = _session_conf(spark, "spark.master") or ""
+    context = spark.sparkContext
+    if context.getCheckpointDir():
+        return context.getCheckpointDir().rstrip("/")
+    master = _session_conf(spark, "spark.master") or context.master or ""
     if not master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="ridestats-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="ridestats-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
