@@ -13,15 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 from ridestats.operators import daily
 from ridestats.plans.stored import HISTORY_SCHEMA, SUMMARY_SCHEMA, landed_history
 from ridestats.session import WEATHER_LANDED, read_input, run_folder
+from ridestats.sources import files
 from ridestats.sources.snapshots import SnapshotTable
 from ridestats.sources.tables import TableStore
 from ridestats.streaming import jobs as streams
 
 
+def _table_stream(spark: SparkSession, tables: str, name: str, schema: str) -> DataFrame:
+    """Stream the table ``name`` of the input folder, stored as one Parquet file or as a folder of them."""
+    path = f"{tables.rstrip('/')}/{name}.parquet"
+    if files.is_folder(spark, path):
+        return streams.read_stream(spark, path, schema)
+    return streams.read_stream(spark, tables, schema, f"{name}.parquet")
+
+
 def streaming_trip_ingest(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Prepare streamed trip rows into the prepared-trips table without loss or repeats."""
     folder = folder or run_folder(spark, "streaming_trip_ingest")
-    rows = streams.read_stream(spark, tables, streams.TRIP_SCHEMA, "trip_rows*.parquet")
+    rows = _table_stream(spark, tables, "trip_rows", streams.TRIP_SCHEMA)
     query = streams.start_trip_ingest(rows, f"{folder}/prepared_trips", f"{folder}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{folder}/prepared_trips")
@@ -35,7 +44,7 @@ def streaming_daily_summary(
     readings = daily.reading_day_stats(daily.reading_facts(read_input(spark, tables, WEATHER_LANDED), station))
     store = TableStore(spark, folder)
     readings = store.materialize(readings, "reading_days")
-    rows = streams.read_stream(spark, tables, streams.TRIP_SCHEMA, "trip_rows*.parquet")
+    rows = _table_stream(spark, tables, "trip_rows", streams.TRIP_SCHEMA)
     streams.start_daily_summary(rows, readings, store, "daily_summary", f"{folder}/checkpoint").awaitTermination()
     if not store.exists("daily_summary"):
         return spark.createDataFrame([], SUMMARY_SCHEMA)
@@ -48,6 +57,6 @@ def streaming_weather_upsert(spark: SparkSession, tables: str, folder: str | Non
     table = SnapshotTable(spark, f"{folder}/weather_history")
     if table.current() is None:
         table.commit(landed_history(spark, tables))
-    rows = streams.read_stream(spark, tables, streams.RESPONSE_SCHEMA, "weather_responses*.parquet")
+    rows = _table_stream(spark, tables, "weather_responses", streams.RESPONSE_SCHEMA)
     streams.start_weather_upsert(rows, table, f"{folder}/checkpoint").awaitTermination()
     return table.current(HISTORY_SCHEMA)

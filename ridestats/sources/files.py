@@ -28,6 +28,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return _fs(spark, path).exists(_path(spark, path))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs = _fs(spark, path)
+    p = _path(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries directly inside ``folder``; empty when it does not exist."""
     fs = _fs(spark, folder)
