@@ -171,3 +171,15 @@ def test_weather_upsert_stream_survives_a_stop_inside_a_batch(spark, sf001, scra
     got = sorted(history.current(stored.HISTORY_SCHEMA).collect())
     expected = sorted(stored.weather_upsert(spark, sf001, folder=os.path.join(scratch, "batch")).collect())
     assert got == expected
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf001, scratch):
+    import shutil
+
+    from ridestats.plans import streams as stream_jobs
+
+    tables = os.path.join(scratch, "tables")
+    os.makedirs(os.path.join(tables, "trip_rows.parquet"))
+    shutil.copy(f"{sf001}/trip_rows.parquet", os.path.join(tables, "trip_rows.parquet", "part-0.parquet"))
+    got = stream_jobs.streaming_trip_ingest(spark, tables, folder=os.path.join(scratch, "run"))
+    assert got.count() == jobs.prepare_trips(spark, sf001).count()
