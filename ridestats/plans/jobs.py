@@ -141,12 +141,6 @@ def prepare_weather(spark: SparkSession, tables: str) -> DataFrame:
 # ---------------------------------------------------------------- the day join
 
 
-def _pairs(trip_rows: DataFrame, weather_rows: DataFrame, station: str) -> DataFrame:
-    trips = prepare.prepare_trips(trip_rows).drop("trip_id")
-    readings = prepare.prepare_weather(weather_rows.where(F.col("station") == station)).drop("reading_id")
-    return joins.join_by_key(trips, joins.prefixed(readings), "weather_date", "wx_date")
-
-
 def trips_with_weather(spark: SparkSession, tables: str, station: str = STATION) -> DataFrame:
     """Every prepared trip paired with every reading of ``station`` on its day, stored.
 
@@ -168,9 +162,16 @@ def trips_with_weather(spark: SparkSession, tables: str, station: str = STATION)
 
 
 def metric_columns(spark: SparkSession, tables: str, station: str = STATION) -> DataFrame:
-    """The trip-weather pairs narrowed to the columns the daily aggregates read."""
-    pairs = _pairs(_trips(spark, tables), _weather(spark, tables), station)
-    return pairs.select("source_file", "_c0", "weather_date", "tripduration", F.col("wx_tavg").alias("tavg"))
+    """The trip-weather pairs narrowed to the columns the daily aggregates read.
+
+    Only the narrow trip columns are de-duplicated (copies are equal in every
+    column), so the shuffle carries five columns instead of whole trip rows.
+    """
+    trips = daily.trip_facts(_trips(spark, tables), "tripduration").drop("duration")
+    readings = prepare.prepare_weather(_weather(spark, tables).where(F.col("station") == station))
+    readings = readings.select(F.col("date").alias("wx_date"), F.col("tavg").alias("tavg"))
+    pairs = joins.join_by_key(trips, readings, "weather_date", "wx_date")
+    return pairs.select("source_file", "_c0", "weather_date", "tripduration", "tavg")
 
 
 def _day_stats(spark: SparkSession, tables: str, station: str) -> DataFrame:
