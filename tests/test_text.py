@@ -150,3 +150,8 @@ def test_validity_stays_in_the_jvm(spark, text):
     df = spark.createDataFrame([(text,)], "v string").select(is_trip_time("v"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_weather_day_of_padded_and_spaced_forms(spark):
+    got = _eval(spark, ["2016-05- 1", "2016-5-04", "2016-12-31", "2016-02-29", "2015-02-29", None], weather_day)
+    assert got == ["2016-05-01", "2016-05-04", "2016-12-31", "2016-02-29", None, None]
