@@ -55,12 +55,15 @@ def expected_copies(
     most: float = 2,
     seed: int = 5,
     blocks: int | None = None,
+    keep: tuple[str, ...] = ("doc_id",),
 ) -> DataFrame:
-    """Columns of ``docs`` with ``size``, ``source_size``, ``target`` and ``copies``; such columns in ``docs`` are replaced."""
+    """Columns ``keep`` of ``docs`` with ``size``, ``source_size``, ``target`` and ``copies``.
+
+    ``docs`` needs doc_id, text and source; of these only what is kept moves between tasks.
+    """
     blocks = blocks or docs.count() // BLOCK_ROWS + 1
-    added = ("size", "source_size", "target", "copies")
     rows = docs.select(
-        F.struct(*(c for c in docs.columns if c.lower() not in added)).alias("payload"),
+        F.struct(*keep).alias("payload"),
         F.col("source").alias("source"),
         word_count(F.col("text")).alias("size"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("order"),
@@ -86,12 +89,12 @@ def expected_copies(
         rows.join(begins, "block_name")
         .withColumn("place", place)
         .withColumn("copies", F.floor(F.col("place") * rate + offset) - F.floor((F.col("place") - 1) * rate + offset))
-        .select("payload.*", *added)
+        .select("payload.*", "size", "source_size", "target", "copies")
     )
 
 
 def mixed(docs: DataFrame, **how) -> DataFrame:
     """The mix itself: each document of ``docs`` as often as it is taken, with its own columns only."""
     row = F.struct(*docs.columns).alias("document")
-    counted = expected_copies(docs.select(row, "doc_id", "text", "source"), **how)
+    counted = expected_copies(docs.select(row, "doc_id", "text", "source"), keep=("document",), **how)
     return counted.select(F.explode(F.array_repeat("document", F.col("copies").cast("int"))).alias("document")).select("document.*")

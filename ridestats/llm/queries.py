@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridestats.llm import decontamination, main_text, mixing, near_duplicates, quality, secrets, sharding
+from ridestats.llm import decontamination, katz_model, main_text, mixing, near_duplicates, quality, secrets, sharding
 from ridestats.session import read_input, run_folder
 from ridestats.sources.tables import TableStore
 
@@ -59,7 +59,8 @@ def shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard and the place in it of each document; shards differ by one row at most."""
     text = F.coalesce("text", F.lit(""))
     docs = read_input(spark, folder, "documents").select("doc_id", "text")
-    dealt = sharding.shard(docs.withColumns({"size": F.octet_length(text).cast("bigint") + 16, "text_crc32": F.crc32(text)}), SHARDS)
+    measured = docs.withColumns({"size": F.octet_length(text).cast("bigint") + 16, "text_crc32": F.crc32(text)})
+    dealt = sharding.shard(measured, SHARDS, keep=["doc_id", "size", "text_crc32"])
     return dealt.select(
         "doc_id",
         "size",
@@ -88,3 +89,16 @@ def page_text(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_input(spark, folder, "pages").select("page_id", "url", "html")
     text = main_text.main_text(main_text.train(pages))
     return pages.select("page_id", "url", text("html").alias("text")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of each document by word counts and by a model of word pairs.
+
+    A fifth of the documents, chosen by a checksum of the id, is held out from training.
+    """
+    docs = read_input(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 1
+    scores = katz_model.scored(docs, ~held_out, _stored(spark, "language_model"))
+    return scores.select(
+        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

@@ -79,10 +79,12 @@ def _dealt(docs: DataFrame, payload: Column, identity: list[Column], shards: int
     )
 
 
-def shard(docs: DataFrame, shards: int, seed: int = 11, blocks: int | None = None) -> DataFrame:
-    """Columns of ``docs`` with ``shard`` (0 to ``shards`` - 1) and ``slot``, the place in it without gaps.
+def shard(
+    docs: DataFrame, shards: int, seed: int = 11, blocks: int | None = None, keep: list[str] | None = None
+) -> DataFrame:
+    """Columns ``keep`` of ``docs`` (all, if not given) with ``shard`` (0 to ``shards`` - 1) and ``slot``.
 
-    Columns named ``shard`` and ``slot`` in ``docs`` are replaced.
+    ``slot`` is the place in the shard, without gaps. Columns of these two names in ``docs`` are replaced.
     """
     identity = [F.col("doc_id"), F.crc32(F.coalesce("text", F.lit(""))), F.length("text")]
     if blocks is None:
@@ -99,7 +101,7 @@ def shard(docs: DataFrame, shards: int, seed: int = 11, blocks: int | None = Non
     sizes = _dealt(docs, F.lit(None), identity, shards, blocks, seed, plan).groupBy("shard", "part").count()
     before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     begins = sizes.select("shard", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("begin"))
-    kept = [c for c in docs.columns if c.lower() not in ("shard", "slot")]
+    kept = [c for c in keep or docs.columns if c.lower() not in ("shard", "slot")]
     inside = F.row_number().over(Window.partitionBy("shard", "part").orderBy("order_in_shard", "order"))
     return (
         _dealt(docs, F.struct(*kept), identity, shards, blocks, seed, plan)
