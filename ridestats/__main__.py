@@ -55,8 +55,8 @@ def main(argv: list[str] | None = None) -> int:
     signature = inspect.signature(registry[args.job]).parameters
     for key, value in params.items():
         default = signature[key].default if key in signature else None
-        if isinstance(default, int):
-            params[key] = int(value)
+        if isinstance(default, (int, float)):
+            params[key] = type(default)(value)
     spark = build_session(f"ridestats-{args.job}")
     result = registry[args.job](spark, args.tables, **params)
     if args.out:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridestats.functions import is_trip_time, is_weather_date
@@ -29,14 +29,16 @@ def outer_join_counts(days: DataFrame) -> DataFrame:
     """The day-join counts of a full outer join of per-day trips and readings."""
     rides = F.coalesce(F.col("ride_count"), F.lit(0))
     reads = F.coalesce(F.col("readings"), F.lit(0))
+
+    def total(count: Column) -> Column:
+        return F.coalesce(F.sum(count), F.lit(0)).cast("bigint")
+
     return days.agg(
-        F.sum(rides).cast("bigint").alias("trips"),
-        F.sum(reads).cast("bigint").alias("readings"),
-        F.sum(rides * reads).cast("bigint").alias("joined_rows"),
-        F.sum(F.when(F.col("date").isNull(), rides).otherwise(0)).cast("bigint").alias("unjoined_trips"),
-        F.sum(F.when(F.col("weather_date").isNull(), reads).otherwise(0))
-        .cast("bigint")
-        .alias("unjoined_readings"),
+        total(rides).alias("trips"),
+        total(reads).alias("readings"),
+        total(rides * reads).alias("joined_rows"),
+        total(F.when(F.col("date").isNull(), rides)).alias("unjoined_trips"),
+        total(F.when(F.col("weather_date").isNull(), reads)).alias("unjoined_readings"),
     )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridestats.functions import is_trip_time, is_weather_date, numeric, start_day_of_valid
+from ridestats.functions.text import WHITE_SPACE
 
 SUMMARY_COLUMNS = ["weather_date", "avg_trip_duration", "avg_temperature", "ride_count"]
 
@@ -23,8 +24,8 @@ def _mean(total: str, n: str):
     return F.when(F.col(n) > 0, F.col(total) / F.col(n))
 
 
-def trip_facts(trip_rows: DataFrame, *extra: str) -> DataFrame:
-    """One narrow row per valid trip: key, start day, numeric duration and ``extra`` columns.
+def trip_facts(trip_rows: DataFrame, *extra: str, duration: bool = True) -> DataFrame:
+    """One narrow row per valid trip: key, start day, numeric duration (unless left out) and ``extra`` columns.
 
     Validity is checked before the copies are dropped, so the shuffle carries
     only valid trips and only the columns the aggregates read.
@@ -34,7 +35,7 @@ def trip_facts(trip_rows: DataFrame, *extra: str) -> DataFrame:
         "source_file",
         "_c0",
         start_day_of_valid("starttime").alias("weather_date"),
-        numeric("tripduration").alias("duration"),
+        *([numeric("tripduration").alias("duration")] if duration else []),
         *extra,
     )
     return facts.distinct()
@@ -109,7 +110,7 @@ def daily_summary(trip_rows: DataFrame, weather_rows: DataFrame, station: str) -
 
 def daily_rides(trip_rows: DataFrame) -> DataFrame:
     """Trips per start day, with or without weather."""
-    return trip_day_stats(trip_facts(trip_rows)).select("weather_date", "ride_count")
+    return trip_facts(trip_rows, duration=False).groupBy("weather_date").agg(F.count(F.lit(1)).alias("ride_count"))
 
 
 def trip_only_duration(trip_rows: DataFrame) -> DataFrame:
@@ -139,7 +140,7 @@ def summary_by_user_type(trip_rows: DataFrame, weather_rows: DataFrame, station:
     Empty or null rider types form the null group; the temperature is the day's.
     """
     facts = trip_facts(trip_rows, "usertype")
-    kind = F.lower(F.trim(F.col("usertype"), F.lit(" \t\n\r\f\u000b")))
+    kind = F.lower(F.regexp_replace("usertype", rf"\A{WHITE_SPACE}+|{WHITE_SPACE}+\z", ""))
     facts = facts.withColumn("user_type", F.when(kind != "", kind)).drop("usertype")
     trips = trip_day_stats(facts, "user_type")
     readings = reading_day_stats(reading_facts(weather_rows, station))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridestats import functions as fn
@@ -144,21 +144,17 @@ def prepare_weather(spark: SparkSession, tables: str) -> DataFrame:
 def trips_with_weather(spark: SparkSession, tables: str, station: str = STATION) -> DataFrame:
     """Every prepared trip paired with every reading of ``station`` on its day, stored.
 
-    Trips and pairs are counted by observation while the pairs are written,
-    in the same pass; the readings, a small table, are counted directly. The
-    counts go to the run log.
+    The readings, a small table, are stored once and then counted and joined.
+    The numbers of trips, readings and pairs go to the run log.
     """
     store = _store(spark, "trips_with_weather")
     trips = prepare.prepare_trips(_trips(spark, tables)).drop("trip_id")
     readings = prepare.prepare_weather(_weather(spark, tables).where(F.col("station") == station))
-    readings = joins.prefixed(readings.drop("reading_id"))
-    trip_count, pair_count = Observation("trips"), Observation("pairs")
-    observed = trips.observe(trip_count, F.count(F.lit(1)).alias("n"))
-    pairs = joins.join_by_key(observed, readings, "weather_date", "wx_date")
-    store.replace(pairs.observe(pair_count, F.count(F.lit(1)).alias("n")), "trips_with_weather")
-    counts = {"trips": trip_count.get["n"], "readings": readings.count(), "joined_rows": pair_count.get["n"]}
+    readings = store.materialize(joins.prefixed(readings.drop("reading_id")), "readings")
+    pairs = store.materialize(joins.join_by_key(trips, readings, "weather_date", "wx_date"), "trips_with_weather")
+    counts = {"trips": trips.count(), "readings": readings.count(), "joined_rows": pairs.count()}
     record(spark, store, "trips_with_weather", counts)
-    return store.scan("trips_with_weather")
+    return pairs
 
 
 def metric_columns(spark: SparkSession, tables: str, station: str = STATION) -> DataFrame:
@@ -167,7 +163,7 @@ def metric_columns(spark: SparkSession, tables: str, station: str = STATION) ->
     Only the narrow trip columns are de-duplicated (copies are equal in every
     column), so the shuffle carries five columns instead of whole trip rows.
     """
-    trips = daily.trip_facts(_trips(spark, tables), "tripduration").drop("duration")
+    trips = daily.trip_facts(_trips(spark, tables), "tripduration", duration=False)
     readings = prepare.prepare_weather(_weather(spark, tables).where(F.col("station") == station))
     readings = readings.select(F.col("date").alias("wx_date"), F.col("tavg").alias("tavg"))
     pairs = joins.join_by_key(trips, readings, "weather_date", "wx_date")
@@ -373,19 +369,19 @@ def weather_gaps(
 
 def late_trip_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Prepared trips that landed in a later month's file than their start month."""
-    return quality.late_trip_rows(daily.trip_facts(_trips(spark, tables)))
+    return quality.late_trip_rows(daily.trip_facts(_trips(spark, tables), duration=False))
 
 
 def duration_mismatch(spark: SparkSession, tables: str, tolerance: float = 60.0) -> DataFrame:
     """Valid trips whose duration disagrees with stop minus start by more than ``tolerance`` seconds."""
-    trips = daily.trip_facts(_trips(spark, tables), "tripduration", "starttime", "stoptime").drop("duration")
+    trips = daily.trip_facts(_trips(spark, tables), "tripduration", "starttime", "stoptime", duration=False)
     return quality.duration_mismatch(trips, tolerance)
 
 
 def refresh_days(spark: SparkSession, tables: str, month: str = "201605") -> DataFrame:
     """Days to recompute after the files of ``month`` (yyyyMM) land, with their trips."""
     landed = _trips(spark, tables).where(F.col("source_file").startswith(month))
-    trips = daily.trip_facts(landed)
+    trips = daily.trip_facts(landed, duration=False)
     return trips.groupBy("weather_date").agg(F.count(F.lit(1)).alias("trips"))
 
 
@@ -412,7 +408,7 @@ def start_station_daily(spark: SparkSession, tables: str) -> DataFrame:
 
 def top_start_stations(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     """The ``k`` start stations with the most prepared trips; ties to the smaller id."""
-    trips = daily.trip_facts(_trips(spark, tables), "start_station_id")
+    trips = daily.trip_facts(_trips(spark, tables), "start_station_id", duration=False)
     counts = (
         trips.where(F.col("start_station_id").isNotNull())
         .groupBy("start_station_id")
@@ -431,5 +427,5 @@ def daily_duration_quantiles_approx(spark: SparkSession, tables: str) -> DataFra
 
 def daily_distinct_bikes_approx(spark: SparkSession, tables: str) -> DataFrame:
     """Trips and an estimate of distinct bikes per day."""
-    trips = daily.trip_facts(_trips(spark, tables), "bikeid")
+    trips = daily.trip_facts(_trips(spark, tables), "bikeid", duration=False)
     return stats.daily_distinct(trips, "bikeid", "distinct_bikes")

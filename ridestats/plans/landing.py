@@ -8,14 +8,12 @@ landed, so a rerun over the same folder lands nothing.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridestats.operators import daily, landing, prepare
 from ridestats.operators.joins import fits_broadcast
-from ridestats.plans.runlog import record
+from ridestats.plans.runlog import record, report
 from ridestats.schema import TRIP_FIELDS, WEATHER_FIELDS
 from ridestats.session import (
     FETCH_REQUESTS,
@@ -31,8 +29,6 @@ from ridestats.sources import files, responses as resp
 from ridestats.sources.csv import land_csv, scan_landed_csv
 from ridestats.sources.tables import TableStore
 
-log = logging.getLogger("ridestats")
-
 # Columns of a landed weather file after the ordinal.
 WEATHER_FILE_FIELDS = ["station", "date", *WEATHER_FIELDS]
 
@@ -87,15 +83,11 @@ def _archive_tasks(spark: SparkSession, latest: DataFrame) -> int:
     return min(max(latest.select("archive_name").count(), 1), MAX_ARCHIVE_TASKS)
 
 
-def _log_unusable_archives(spark: SparkSession, latest: DataFrame) -> None:
-    bad = arch.audit_archives(latest).where(F.col("outcome") != "ok")
-    for row in bad.select("archive_name", "outcome").limit(1000).collect():
-        log.warning("archive %s not usable: %s", row.archive_name, row.outcome)
-
-
 def row_ordinal(spark: SparkSession, tables: str) -> DataFrame:
     """Each record of each latest usable archive's member, numbered from zero."""
-    latest = arch.latest_archives(read_input(spark, tables, TRIP_ARCHIVES))
+    archives = read_input(spark, tables, TRIP_ARCHIVES)
+    usable = arch.audit_archives(archives).where(F.col("outcome") == "ok")
+    latest = arch.latest_archives(archives, usable)
     rows = arch.read_archives(latest, _archive_tasks(spark, latest))
     return rows.select(F.col("source_file").alias("landing_name"), "_c0", "bikeid")
 
@@ -103,12 +95,14 @@ def row_ordinal(spark: SparkSession, tables: str) -> DataFrame:
 def zip_ingest(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
     """Read the trip member of each latest archive and land it as a CSV file named by the member.
 
-    Archives that do not open or lack the member are logged and yield no
-    rows. Returns the landed files read back.
+    Archives that do not open or lack the member yield no rows; all of them are
+    listed in the run folder. Returns the landed files read back.
     """
-    target = target or run_folder(spark, "zip_ingest") + "/landed"
+    run = run_folder(spark, "zip_ingest")
+    target = target or run + "/landed"
     latest = arch.latest_archives(read_input(spark, tables, TRIP_ARCHIVES))
-    _log_unusable_archives(spark, latest)
+    unusable = arch.audit_archives(latest).where(F.col("outcome") != "ok")
+    report(TableStore(spark, run), unusable, "unusable_archives", "archives are not usable")
     rows = arch.read_archives(latest, _archive_tasks(spark, latest))
     land_csv(spark, rows, target, TRIP_FIELDS, colocated=True)
     return scan_landed_csv(spark, target, TRIP_FIELDS)
@@ -118,8 +112,7 @@ def json_records(spark: SparkSession, tables: str) -> DataFrame:
     """Every element of every response's data array, one column per field."""
     responses = read_input(spark, tables, WEATHER_RESPONSES)
     lacking = responses.where(resp.data_array("body").isNull()).select("response_id")
-    for row in lacking.limit(1000).collect():
-        log.warning("response %s has no data array", row.response_id)
+    report(TableStore(spark, run_folder(spark, "json_records")), lacking, "without_data", "responses have no data array")
     return resp.records(responses, "response_id")
 
 
@@ -129,8 +122,8 @@ def observation_ingest(spark: SparkSession, tables: str) -> DataFrame:
     key = ["station", "period_start", "period_end"]
     latest = resp.latest_usable(responses)
     without = responses.select(*key).distinct().join(latest.select(*key), key, "left_anti")
-    for row in without.limit(1000).collect():
-        log.warning("no usable response for %s %s..%s", row.station, row.period_start, row.period_end)
+    store = TableStore(spark, run_folder(spark, "observation_ingest"))
+    report(store, without, "ranges_without_response", "requested ranges have no usable response")
     recs = resp.records(latest, *key)
     return recs.select(*key, F.col("position").cast("bigint").alias("_c0"), "date", *WEATHER_FIELDS)
 
@@ -156,36 +149,25 @@ def _land_trips(spark: SparkSession, tables: str, pending: DataFrame, target: st
         _small(names.select("archive_name")), "archive_name", "left_semi"
     )
     latest = arch.latest_archives(archives)
-    audit = work.materialize(arch.audit_archives(latest), "archive_audit")
-    for row in audit.where(F.col("outcome") != "ok").limit(1000).collect():
-        log.warning("archive %s not usable: %s", row.archive_name, row.outcome)
-    ok = audit.where(F.col("outcome") == "ok").select("archive_name")
-    ok_names = [arch.member_name(r.archive_name) for r in ok.collect()]
-    usable = latest.join(_small(ok), "archive_name", "left_semi")
-    rows = arch.read_archives(usable, min(max(len(ok_names), 1), MAX_ARCHIVE_TASKS))
-    land_csv(spark, rows, target, TRIP_FIELDS, colocated=True)
-
-    # Record counts are read back from the files this run wrote.
-    present = set(files.list_names(spark, target))
-    written = [f"{target}/{n}" for n in ok_names if n in present]
-    counts = spark.createDataFrame([], "landing_name string, n bigint")
-    if written:
-        counts = (
-            scan_landed_csv(spark, written, TRIP_FIELDS)
-            .groupBy(F.col("source_file").alias("landing_name"))
-            .agg(F.count(F.lit(1)).alias("n"))
-        )
+    tasks = _archive_tasks(spark, latest)
+    audit = work.materialize(arch.count_members(latest, tasks), "archive_audit")
+    report(work, audit.where(F.col("outcome") != "ok"), "unusable_archives", "archives are not usable")
+    ok = audit.where(F.col("outcome") == "ok")
+    usable = latest.join(_small(ok.select("archive_name")), "archive_name", "left_semi")
+    rows = arch.read_archives(usable, tasks)
+    # A member with a header alone becomes such a file.
+    empty = names.join(ok.where(F.col("records") == 0), "archive_name", "left_semi").select("landing_name")
+    land_csv(spark, rows, target, TRIP_FIELDS, empty_names=[r.landing_name for r in empty.collect()], colocated=True)
     tried = archives.select("archive_name").distinct().withColumn("has_archive", F.lit(True))
     landed = F.col("outcome") == "ok"
     return (
         names.join(tried, "archive_name", "left")
-        .join(audit.select("archive_name", "outcome"), "archive_name", "left")
-        .join(counts, "landing_name", "left")
+        .join(audit, "archive_name", "left")
         .select(
             "landing_name",
             F.lit("trips").alias("kind"),
             F.when(landed, "landed").when(F.col("has_archive"), "failed").otherwise("missing").alias("outcome"),
-            F.when(landed, F.coalesce("n", F.lit(0))).otherwise(0).cast("bigint").alias("rows_landed"),
+            F.coalesce("records", F.lit(0)).cast("bigint").alias("rows_landed"),
         )
     )
 
@@ -211,8 +193,7 @@ def _land_weather(spark: SparkSession, tables: str, pending: DataFrame, target:
         .join(sizes.select("landing_name"), "landing_name", "left_anti")
         .select("landing_name", "response_id")
     )
-    for row in unusable.limit(1000).collect():
-        log.warning("response %s for %s not usable", row.response_id, row.landing_name)
+    report(work, unusable, "unusable_responses", "responses are not usable")
     tried = responses.select(*key).distinct().withColumn("has_response", F.lit(True))
     return (
         names.join(tried, key, "left")
@@ -253,18 +234,15 @@ def end_to_end_run(spark: SparkSession, tables: str, station: str = "KTQ01") ->
     folder = run_folder(spark, "end_to_end_run")
     target = f"{folder}/landed"
     outcomes = land_sources(spark, tables, target)
-    landed = outcomes.where(F.col("outcome") == "landed")
-    trip_files = [r.landing_name for r in landed.where(F.col("kind") == "trips").collect()]
-    weather_files = [r.landing_name for r in landed.where(F.col("kind") == "weather").collect()]
+    landed = {r.kind: r["count"] for r in outcomes.where(F.col("outcome") == "landed").groupBy("kind").count().collect()}
 
+    # The new folder holds the files of this run alone, told apart by their names.
     trip_input = read_input(spark, tables, TRIP_ROWS)
-    if trip_files:
-        landed_trips = scan_landed_csv(spark, [f"{target}/{n}" for n in trip_files], TRIP_FIELDS)
-        trip_input = trip_input.unionByName(landed_trips)
+    if landed.get("trips"):
+        trip_input = trip_input.unionByName(scan_landed_csv(spark, f"{target}/*-bikeshare-tripdata-*.csv", TRIP_FIELDS))
     weather_input = read_input(spark, tables, WEATHER_LANDED)
-    if weather_files:
-        landed_weather = scan_landed_csv(spark, [f"{target}/{n}" for n in weather_files], WEATHER_FILE_FIELDS)
-        weather_input = weather_input.unionByName(landed_weather)
+    if landed.get("weather"):
+        weather_input = weather_input.unionByName(scan_landed_csv(spark, f"{target}/weather_*.csv", WEATHER_FILE_FIELDS))
 
     store = TableStore(spark, folder)
     store.replace(prepare.prepare_trips(trip_input), "prepared_trips")
@@ -274,5 +252,5 @@ def end_to_end_run(spark: SparkSession, tables: str, station: str = "KTQ01") ->
     trip_days = daily.trip_day_stats(daily.prepared_trip_facts(trips))
     reading_days = daily.reading_day_stats(daily.reading_facts(weather, station))
     store.replace(daily.summary_columns(daily.day_join(trip_days, reading_days)), "daily_summary")
-    record(spark, store, "end_to_end_run", {"landed_files": len(trip_files) + len(weather_files)})
+    record(spark, store, "end_to_end_run", {"landed_files": sum(landed.values())})
     return store.scan("daily_summary")

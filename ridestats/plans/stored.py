@@ -34,17 +34,14 @@ def landed_history(spark: SparkSession, tables: str) -> DataFrame:
 def weather_upsert(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Merge fetched responses into the stored weather history by station and day.
 
-    The history starts as the landed readings; every run commits the merged
-    history as a new version, so rerunning with the same inputs changes
-    nothing.
+    Every run takes in what has landed since and commits the merged history as
+    a new version. Stored readings keep their fetch time, so an older response
+    that arrives later replaces nothing, and a rerun changes nothing.
     """
     table = SnapshotTable(spark, f"{folder or run_folder(spark, 'weather_upsert')}/weather_history")
-    history = table.current()
-    if history is None:
-        history = landed_history(spark, tables)
-    fetched = upsert.latest_fetched(upsert.fetched_candidates(read_input(spark, tables, WEATHER_RESPONSES)))
-    table.commit(upsert.merge(history, fetched))
-    return table.current()
+    candidates = upsert.fetched_candidates(read_input(spark, tables, WEATHER_RESPONSES))
+    table.commit(upsert.renew(table.current(), landed_history(spark, tables), candidates))
+    return table.current().select(*upsert.HISTORY_COLUMNS)
 
 
 def daily_refresh(
@@ -79,7 +76,7 @@ def report_export(
     summary = daily.daily_summary(
         read_input(spark, tables, TRIP_ROWS), read_input(spark, tables, WEATHER_LANDED), station
     )
-    ordered = report.daily_report(summary).coalesce(1)
+    ordered = report.daily_report(summary).repartition(1).sortWithinPartitions("weather_date")
     staging = f"{folder}/_staging-{uuid.uuid4().hex}"
     ordered.write.option("header", "true").csv(staging)
     parts = [n for n in files.list_names(spark, staging) if n.startswith("part-")]

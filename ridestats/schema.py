@@ -26,7 +26,6 @@ TRIP_COLUMNS = ["source_file", "_c0", *TRIP_FIELDS]
 WEATHER_FIELDS = ["tavg", "tmin", "tmax", "prcp", "snow", "wdir", "wspd", "wpgt", "pres", "tsun"]
 
 # Landed weather rows.
-WEATHER_COLUMNS = ["source_file", "_c0", "station", "date", *WEATHER_FIELDS]
 
 # A landed row is identified by its file and its ordinal within the file.
 ROW_KEY = ["source_file", "_c0"]

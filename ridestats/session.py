@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from datetime import datetime, timezone
 
+from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
 
 # Input tables a job may read from an input folder, one Parquet file or folder each.
@@ -34,9 +34,9 @@ RECOMMENDED_CONF = {
 def build_session(app: str) -> SparkSession:
     """A session with the recommended settings, unless the launcher already set them."""
     builder = SparkSession.builder.appName(app)
-    active = SparkSession.getActiveSession()
+    launched = SparkConf()
     for key, value in RECOMMENDED_CONF.items():
-        if active is None or active.conf.get(key, None) is None:
+        if not launched.contains(key):
             builder = builder.config(key, value)
     return builder.getOrCreate()
 
@@ -79,9 +79,6 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of ``job`` under the shared root."""
+    """The path of a new folder, made by the first write to it, for one run of ``job`` under the shared root."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
-    path = f"{shared_root(spark)}/ridestats/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{shared_root(spark)}/ridestats/{job}/{stamp}-{uuid.uuid4().hex[:12]}"

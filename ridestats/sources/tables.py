@@ -37,15 +37,6 @@ class TableStore:
         """Make the rows of ``df`` the whole content of table ``name``."""
         self._writer(df, "overwrite").save(self.location(name))
 
-    def replace_partitions(self, df: DataFrame, name: str, by: str) -> None:
-        """Replace only the ``by`` partitions that ``df`` holds rows for."""
-        (
-            self._writer(df, "overwrite")
-            .partitionBy(by)
-            .option("partitionOverwriteMode", "dynamic")
-            .save(self.location(name))
-        )
-
     def materialize(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as table ``name`` and return it read back.
 
