@@ -28,7 +28,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
@@ -46,6 +46,8 @@ SMALL_BUCKET = 16
 BLOCK_MEMBERS = 1000
 # Signatures agreeing less than this belong to sets below the limit: it is five standard deviations away.
 MIN_AGREEMENT = 0.6
+# Bits of the filter for texts whose full sets are needed: half a megabyte.
+FILTER_BITS = 22
 
 _RANK_BITS = np.uint64(56)
 
@@ -218,6 +220,26 @@ def groups(edges: DataFrame, store: TableStore) -> DataFrame:
             return edges.union(edges.select("b", "b").distinct()).toDF("node", "root")
 
 
+def _named(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose doc_id is, but for chance, among ``ids`` (first_id).
+
+    Hashes of the ids set bits of a bitmap of fixed size, which is sent to
+    every task; so most texts are passed over before any join moves them.
+    """
+
+    def slot(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(1 << FILTER_BITS))
+
+    set_bits = ids.groupBy(F.bitmap_bucket_number(slot("first_id")).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot("first_id"))).alias("bits")
+    )
+    bit = F.bitmap_bit_position(slot("doc_id"))
+    byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    inside = byte.bitwiseAND(F.pow(F.lit(2), bit % 8).cast("int")) != 0
+    parts = docs.withColumn("part", F.bitmap_bucket_number(slot("doc_id")))
+    return parts.join(F.broadcast(set_bits), "part").where(inside).select(*docs.columns)
+
+
 def near_duplicates(docs: DataFrame, store: TableStore) -> DataFrame:
     """Rows (doc_id, n_shingles, component_id, kept) for every row of ``docs`` (doc_id, text).
 
@@ -236,7 +258,9 @@ def near_duplicates(docs: DataFrame, store: TableStore) -> DataFrame:
 
     ids = classes.select("node", "first_id")
     chosen = store.materialize(ids.join(members, "node", "left_semi"), "chosen")
-    texts = docs.select("doc_id", "text").join(chosen, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
+    # An inner join stays above the bitmap filter; a semi join would be moved below it.
+    texts = _named(docs.select("doc_id", "text"), chosen)
+    texts = texts.join(chosen.select("first_id").distinct(), F.col("doc_id").eqNullSafe(F.col("first_id")))
     sets = texts.select(full_set("text").alias("s")).select(F.xxhash64("s.low", "s.high").alias("node"), "s.elements")
     sets = store.materialize(sets.join(chosen, "node", "left_semi").dropDuplicates(["node"]), "sets")
 
