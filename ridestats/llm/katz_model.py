@@ -5,11 +5,12 @@ there in the training texts (Good-Turing discounts for rare pairs). The rest of
 the probability goes to the words never seen there, in proportion to their
 probability without context, by a weight that makes everything sum to one.
 
-Counts of all words and pairs are tables that grow with the corpus. Pairs are
-counted among the words of a vocabulary; any other word is predicted without
-context. The vocabulary and the commonest pairs have a fixed size and go to
-every task. Only rarer words and pairs are looked up by a join, which therefore
-has no hot keys.
+Counts of all words and pairs are tables that grow with the corpus. A word is
+common if it makes up more than a millionth of all tokens, a pair from a quarter
+of that; so there are a million words and four million pairs at most, and every
+task gets them. Only rarer ones are looked up by a join, which therefore has no
+hot keys. Pairs are counted among common words; any other word is predicted
+without context.
 
 Letters A-Z count as a-z. Each text ends with an end token, which also stands
 before its first word. A null text has only that token. Rows equal in id and
@@ -30,8 +31,8 @@ from ridestats.llm import words
 from ridestats.sources.tables import TableStore
 from ridestats.tasks import ship_by_value
 
-VOCABULARY_BITS = 17
-COMMON_PAIRS = 1 << 20
+COMMON_BITS = 20
+COMMON_PAIR_BITS = 22
 DISCOUNTED = 5  # pairs seen more often keep their counts
 UNSEEN = 0.5  # count that is set aside for what was not seen
 
@@ -48,11 +49,11 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _counted(of_slice: Callable[[pa.Array], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task that counts the keys of its texts, some megabytes of text at a time."""
+    """A task that counts the keys of its texts, slice by slice; Spark adds the counts up before it moves them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in words.slices(batch.column(0), 4 * words.SLICE_BYTES):
+            for _, texts in words.slices(batch.column(0)):
                 keys, n = np.unique(of_slice(texts), return_counts=True)
                 yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
 
@@ -73,10 +74,10 @@ class Lookup:
 
 
 def _lookup(rows: DataFrame) -> Lookup:
-    found = rows.toPandas()
-    keys = found.pop("key").to_numpy(np.int64).view(np.uint64)
+    found = rows.toArrow()
+    keys = found["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    return Lookup(keys[order], {c: found[c].to_numpy()[order] for c in found})
+    return Lookup(keys[order], {c: found[c].to_numpy()[order] for c in found.column_names if c != "key"})
 
 
 def _pairs(keys: np.ndarray, vocabulary: Lookup) -> tuple[np.ndarray, np.ndarray]:
@@ -84,7 +85,7 @@ def _pairs(keys: np.ndarray, vocabulary: Lookup) -> tuple[np.ndarray, np.ndarray
     at, known = vocabulary.places(keys)
     before, was_known = np.roll(at, 1), np.roll(known, 1)  # an end token stands before each text, also before the first
     both = np.flatnonzero(known & was_known)
-    return (before[both].astype(np.uint64) << np.uint64(VOCABULARY_BITS)) | at[both].astype(np.uint64), both
+    return (before[both].astype(np.uint64) << np.uint64(COMMON_BITS)) | at[both].astype(np.uint64), both
 
 
 def discounts(seen: dict[int, int]) -> list[float]:
@@ -111,7 +112,7 @@ def scored(docs: DataFrame, training: Column, store: TableStore) -> DataFrame:
     counts = store.materialize(counted.groupBy("key").agg(F.sum("n").alias("n")), "words")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     room = total + UNSEEN * (distinct + 1)
-    vocabulary = _lookup(counts.orderBy(F.desc("n"), "key").limit(1 << VOCABULARY_BITS))
+    vocabulary = _lookup(counts.where(F.col("n") > total >> COMMON_BITS))
 
     counted = texts.mapInArrow(_counted(lambda t: _pairs(_tokens(t)[0], vocabulary)[0]), "key bigint, n bigint")
     pairs = store.materialize(counted.groupBy("key").agg(F.sum("n").alias("n")), "pairs")
@@ -119,12 +120,12 @@ def scored(docs: DataFrame, training: Column, store: TableStore) -> DataFrame:
 
     # Probabilities of seen pairs, and the weight of each context for all others.
     ids = np.arange(len(vocabulary.keys))
-    chance = (vocabulary.values.get("n", ids) + UNSEEN) / room
+    chance = (vocabulary.values["n"] + UNSEEN) / room
     contexts = docs.sparkSession.createDataFrame(
-        pa.table({"word": ids, "n_word": np.asarray(vocabulary.values["n"], np.int64), "alone": np.asarray(chance, float)})
+        pa.table({"word": ids, "n_word": vocabulary.values["n"], "alone": chance})
     )
-    first = F.shiftright("key", VOCABULARY_BITS)
-    second = F.col("key").bitwiseAND((1 << VOCABULARY_BITS) - 1)
+    first = F.shiftright("key", COMMON_BITS)
+    second = F.col("key").bitwiseAND((1 << COMMON_BITS) - 1)
     factor = F.coalesce(F.get(F.array(*map(F.lit, factors)), F.least("n", F.lit(DISCOUNTED + 1)).cast("int")), F.lit(1.0))
     seen = (
         pairs.withColumns({"before": first, "word": second})
@@ -135,11 +136,11 @@ def scored(docs: DataFrame, training: Column, store: TableStore) -> DataFrame:
     left = seen.groupBy(F.col("before").alias("key")).agg(((1 - F.sum("p")) / (1 - F.sum("alone"))).alias("weight"))
     weights = _lookup(left)
     back_off = np.zeros(len(ids))
-    back_off[weights.keys.astype(np.int64)] = np.log10(np.asarray(weights.values["weight"], float))
+    back_off[weights.keys.astype(np.int64)] = np.log10(weights.values["weight"])
     weight_of = docs.sparkSession.createDataFrame(pa.table({"before": ids, "back_off": back_off}))
     gain = F.log10("p") - F.log10("alone") - F.col("back_off")
     model = store.materialize(seen.join(F.broadcast(weight_of), "before").select("key", "n", gain.alias("gain")), "model")
-    common = _lookup(model.orderBy(F.desc("n"), "key").limit(COMMON_PAIRS).select("key", "gain"))
+    common = _lookup(model.where(F.col("n") > total >> COMMON_PAIR_BITS).select("key", "gain"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row of sums for each text, and one for each word or pair that has to be looked up."""
