@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 
 from ridestats.tasks import ship_by_value
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
