@@ -45,7 +45,7 @@ BANDS = 32
 SMALL_BUCKET = 16
 BLOCK_MEMBERS = 1000
 # Signatures agreeing less than this belong to sets below the limit: it is five standard deviations away.
-MIN_AGREEMENT = 0.6
+MIN_AGREEMENT = 0.55
 # Bits of the filter for texts whose full sets are needed: half a megabyte.
 FILTER_BITS = 22
 
