@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ridestats import functions as fn
 from ridestats.operators import audit, daily, joins, prepare, quality, report, stats
+from ridestats.plans import inputs
 from ridestats.plans.runlog import record
 from ridestats.session import (
     TRIP_ROWS,
@@ -124,18 +125,22 @@ def weather_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     return store.scan("weather_quarantine")
 
 
-def prepare_trips(spark: SparkSession, tables: str) -> DataFrame:
-    """Valid trips, once each, with day key and trip id, stored as prepared trips."""
-    store = _store(spark, "prepare_trips")
-    store.replace(prepare.prepare_trips(_trips(spark, tables)), "prepared_trips")
-    return store.scan("prepared_trips")
+def prepare_trips(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """Valid trips, once each, with day key and trip id, stored as prepared trips.
+
+    With a work ``folder``, trips landed there count as well, and the table is stored there.
+    """
+    trips = prepare.prepare_trips(inputs.trip_rows(spark, tables, folder))
+    return inputs.store(spark, trips, folder or run_folder(spark, "prepare_trips"), inputs.PREPARED_TRIPS)
 
 
-def prepare_weather(spark: SparkSession, tables: str) -> DataFrame:
-    """Valid weather rows, once each, with reading id, stored as prepared weather."""
-    store = _store(spark, "prepare_weather")
-    store.replace(prepare.prepare_weather(_weather(spark, tables)), "prepared_weather")
-    return store.scan("prepared_weather")
+def prepare_weather(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """Valid weather rows, once each, with reading id, stored as prepared weather.
+
+    With a work ``folder``, weather landed there counts as well, and the table is stored there.
+    """
+    readings = prepare.prepare_weather(inputs.weather_rows(spark, tables, folder))
+    return inputs.store(spark, readings, folder or run_folder(spark, "prepare_weather"), inputs.PREPARED_WEATHER)
 
 
 # ---------------------------------------------------------------- the day join
@@ -180,24 +185,36 @@ def _summary(spark: SparkSession, tables: str, station: str) -> DataFrame:
     return daily.summary_columns(_day_stats(spark, tables, station))
 
 
-def daily_summary(spark: SparkSession, tables: str, station: str = STATION) -> DataFrame:
+def daily_summary(
+    spark: SparkSession, tables: str, station: str = STATION, folder: str | None = None
+) -> DataFrame:
     """Per day: mean duration, mean temperature and rides, stored; join counts recorded.
 
     Both sides are reduced to one row per day and outer-joined once; that
     small table is stored, and both the stored summary (days on both
     sides) and the counts of trips, readings and joined rows come from it.
+    With a work ``folder``, the trips and readings that were prepared there are
+    used as they are, and the summary is stored there.
     """
     store = _store(spark, "daily_summary")
-    trips = daily.trip_day_stats(daily.trip_facts(_trips(spark, tables)))
-    readings = daily.reading_day_stats(daily.reading_facts(_weather(spark, tables), station))
+    prepared = inputs.stored(spark, folder, inputs.PREPARED_TRIPS)
+    if prepared is None:
+        facts = daily.trip_facts(inputs.trip_rows(spark, tables, folder))
+    else:
+        facts = daily.prepared_trip_facts(prepared)
+    weather = inputs.stored(spark, folder, inputs.PREPARED_WEATHER)
+    if weather is None:
+        weather = inputs.weather_rows(spark, tables, folder)
+    trips = daily.trip_day_stats(facts)
+    readings = daily.reading_day_stats(daily.reading_facts(weather, station))
     days = store.materialize(
         trips.join(readings, trips["weather_date"] == readings["date"], "full_outer"), "day_totals"
     )
     matched = days.where(F.col("weather_date").isNotNull() & F.col("date").isNotNull())
-    store.replace(daily.summary_columns(matched), "daily_summary")
+    summary = inputs.store(spark, daily.summary_columns(matched), folder or store.root, "daily_summary")
     counts = audit.outer_join_counts(days).first().asDict()
     record(spark, store, "daily_summary", {k: counts[k] for k in ("trips", "readings", "joined_rows")})
-    return store.scan("daily_summary")
+    return summary
 
 
 def daily_duration(spark: SparkSession, tables: str, station: str = STATION) -> DataFrame:
@@ -326,8 +343,16 @@ def emptiness(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def preview(spark: SparkSession, tables: str, n: int = 2) -> DataFrame:
-    """The first ``n`` prepared trips by file and ordinal, the same on every run."""
-    trips = daily.trip_facts(_trips(spark, tables), "tripduration", "starttime", "stoptime")
+    """The first ``n`` prepared trips by file and ordinal, the same on every run.
+
+    The first ``n`` files with a valid trip hold them all, so only those files are prepared.
+    """
+    valid = prepare.clean_trips(_trips(spark, tables))
+    names = valid.select("source_file").distinct().orderBy(F.asc_nulls_last("source_file")).limit(n).collect()
+    first = F.col("source_file").isin([r.source_file for r in names if r.source_file is not None])
+    if any(r.source_file is None for r in names):
+        first = first | F.col("source_file").isNull()
+    trips = daily.trip_facts(valid.where(first), "tripduration", "starttime", "stoptime", duration=False)
     return audit.preview(trips, n)
 
 

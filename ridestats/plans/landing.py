@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridestats.operators import daily, landing, prepare
+from ridestats.operators import landing, prepare
 from ridestats.operators.joins import fits_broadcast
+from ridestats.plans import inputs, jobs
+from ridestats.plans.inputs import WEATHER_FILE_FIELDS
 from ridestats.plans.runlog import record, report
 from ridestats.schema import TRIP_FIELDS, WEATHER_FIELDS
 from ridestats.session import (
@@ -29,9 +31,6 @@ from ridestats.sources import files, responses as resp
 from ridestats.sources.csv import land_csv, scan_landed_csv
 from ridestats.sources.tables import TableStore
 
-# Columns of a landed weather file after the ordinal.
-WEATHER_FILE_FIELDS = ["station", "date", *WEATHER_FIELDS]
-
 # Most tasks used to open archives at once.
 MAX_ARCHIVE_TASKS = 4096
 
@@ -229,28 +228,18 @@ def land_sources(spark: SparkSession, tables: str, target: str | None = None) ->
     return work.materialize(trips.unionByName(weather), "landing_outcomes")
 
 
-def end_to_end_run(spark: SparkSession, tables: str, station: str = "KTQ01") -> DataFrame:
-    """Land pending sources, prepare trips and weather, join by day and store the summary."""
-    folder = run_folder(spark, "end_to_end_run")
-    target = f"{folder}/landed"
-    outcomes = land_sources(spark, tables, target)
-    landed = {r.kind: r["count"] for r in outcomes.where(F.col("outcome") == "landed").groupBy("kind").count().collect()}
-
-    # The new folder holds the files of this run alone, told apart by their names.
-    trip_input = read_input(spark, tables, TRIP_ROWS)
-    if landed.get("trips"):
-        trip_input = trip_input.unionByName(scan_landed_csv(spark, f"{target}/*-bikeshare-tripdata-*.csv", TRIP_FIELDS))
-    weather_input = read_input(spark, tables, WEATHER_LANDED)
-    if landed.get("weather"):
-        weather_input = weather_input.unionByName(scan_landed_csv(spark, f"{target}/weather_*.csv", WEATHER_FILE_FIELDS))
-
-    store = TableStore(spark, folder)
-    store.replace(prepare.prepare_trips(trip_input), "prepared_trips")
-    store.replace(prepare.prepare_weather(weather_input), "prepared_weather")
-    trips = store.scan("prepared_trips")
-    weather = store.scan("prepared_weather")
-    trip_days = daily.trip_day_stats(daily.prepared_trip_facts(trips))
-    reading_days = daily.reading_day_stats(daily.reading_facts(weather, station))
-    store.replace(daily.summary_columns(daily.day_join(trip_days, reading_days)), "daily_summary")
-    record(spark, store, "end_to_end_run", {"landed_files": sum(landed.values())})
-    return store.scan("daily_summary")
+def end_to_end_run(
+    spark: SparkSession, tables: str, station: str = jobs.STATION, folder: str | None = None
+) -> DataFrame:
+    """Land pending sources, prepare trips and weather, join by day and store the summary.
+
+    All four jobs work in one ``folder``; they can be called one by one to the same effect.
+    """
+    folder = folder or run_folder(spark, "end_to_end_run")
+    outcomes = land_sources(spark, tables, f"{folder}/{inputs.LANDED}")
+    jobs.prepare_trips(spark, tables, folder)
+    jobs.prepare_weather(spark, tables, folder)
+    summary = jobs.daily_summary(spark, tables, station, folder)
+    landed = outcomes.where(F.col("outcome") == "landed").count()
+    record(spark, TableStore(spark, folder), "end_to_end_run", {"landed_files": landed})
+    return summary

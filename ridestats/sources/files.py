@@ -44,22 +44,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def list_partition_files(spark: SparkSession, folder: str, column: str) -> dict[str, list[str]]:
-    """Data files of each ``column=value`` sub-folder of a partitioned write, by value."""
+    """Data files of each ``column=value`` sub-folder of a partitioned write, by value, from one listing."""
     fs = _fs(spark, folder)
     found: dict[str, list[str]] = {}
     if not fs.exists(_path(spark, folder)):
         return found
-    for status in fs.listStatus(_path(spark, folder)):
-        name = status.getPath().getName()
-        if not status.isDirectory() or not name.startswith(column + "="):
-            continue
-        value = unquote(name[len(column) + 1 :])
-        files = [
-            f.getPath().toString()
-            for f in fs.listStatus(status.getPath())
-            if f.isFile() and not f.getPath().getName().startswith(("_", "."))
-        ]
-        found[value] = files
+    listing = fs.listFiles(_path(spark, folder), True)
+    while listing.hasNext():
+        path = listing.next().getPath().toString()
+        parent, name = path.rsplit("/", 2)[1:]
+        if parent.startswith(column + "=") and not name.startswith(("_", ".")):
+            found.setdefault(unquote(parent[len(column) + 1 :]), []).append(path)
     return found
 
 

@@ -8,15 +8,15 @@ left off. Rows may arrive in any order, in any batching and more than once:
   de-duplication state and go to a file sink, whose commit log makes every
   batch land exactly once;
 * the daily summary keeps per-day trip aggregates as streaming state, and
-  each batch rewrites the small stored summary from the complete per-day
+  each batch commits the small summary anew from the complete per-day
   state joined to the readings, so late rows update earlier days;
 * the weather upsert keeps the best fetched reading per station and day as
   state, so a response fetched earlier but arriving later never wins, and
   each batch merges its changed keys into the stored history.
 
-The de-duplication state grows with the number of distinct trips; on a
-cluster the RocksDB state store provider keeps it on local disk with
-checkpointed changelogs instead of on the heap.
+The de-duplication state grows with the number of distinct trips, so the
+RocksDB state store keeps it on local disk, with its changes in the
+checkpoint, instead of on the heap.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ridestats.functions import is_trip_time, numeric, row_id, start_day_of_valid
 from ridestats.operators import daily, upsert
 from ridestats.schema import ROW_KEY, TRIP_COLUMNS
+from ridestats.session import RECOMMENDED_CONF
 from ridestats.sources.snapshots import SnapshotTable
-from ridestats.sources.tables import TableStore
 from ridestats.tasks import ship_by_value
 
 TRIP_SCHEMA = ", ".join(f"{c} string" for c in TRIP_COLUMNS)
@@ -38,20 +38,37 @@ RESPONSE_SCHEMA = (
 )
 
 
+# Files taken into one batch, so that a backlog is worked off in many batches of bounded size.
+FILES_PER_BATCH = 100
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
 def read_stream(
-    spark: SparkSession, folder: str, schema: str, file_filter: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    schema: str,
+    file_filter: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Parquet files arriving in ``folder`` as a stream (optionally only names matching ``file_filter``)."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     if file_filter:
         reader = reader.option("pathGlobFilter", file_filter)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
-def _run(writer, available_now: bool) -> StreamingQuery:
-    return writer.trigger(availableNow=True).start() if available_now else writer.start()
+def _run(spark: SparkSession, writer, available_now: bool) -> StreamingQuery:
+    """Start a query; its state lies on disk (RocksDB) unless the session names another state store."""
+    unset = _STATE_STORE not in spark.conf.getAll
+    if unset:
+        spark.conf.set(_STATE_STORE, RECOMMENDED_CONF[_STATE_STORE])
+    try:
+        # The query copies the session's settings when it starts.
+        return writer.trigger(availableNow=True).start() if available_now else writer.start()
+    finally:
+        if unset:
+            spark.conf.unset(_STATE_STORE)
 
 
 # ---------------------------------------------------------------- prepared trips
@@ -76,7 +93,7 @@ def start_trip_ingest(
         .option("path", sink)
         .outputMode("append")
     )
-    return _run(writer, available_now)
+    return _run(trip_rows.sparkSession, writer, available_now)
 
 
 # ---------------------------------------------------------------- live daily summary
@@ -92,33 +109,32 @@ def trip_day_state(trip_rows: DataFrame) -> DataFrame:
 
 
 class SummaryWriter:
-    """foreachBatch sink: rewrite the stored summary from the complete per-day state.
+    """foreachBatch sink: commit the summary anew from the complete per-day state.
 
     The query runs in complete output mode, so every batch carries the
     figures of every day seen so far (one row per day, a small table however
-    many trips arrive); joined to the readings they replace the stored
-    summary. Replaying a batch after a restart writes the same table again.
+    many trips arrive); joined to the readings they make the next version of
+    the stored summary, while readers keep the one before. Replaying a batch
+    after a restart commits the same rows again.
     """
 
-    def __init__(self, store: TableStore, name: str, reading_days: DataFrame):
-        self.store = store
-        self.name = name
+    def __init__(self, table: SnapshotTable, reading_days: DataFrame):
+        self.table = table
         self.reading_days = reading_days
 
     def __call__(self, all_days: DataFrame, batch_id: int) -> None:
         rows = daily.summary_columns(daily.day_join(all_days, self.reading_days))
-        self.store.replace(rows.coalesce(1), self.name)
+        self.table.commit(rows.coalesce(1))
 
 
 def start_daily_summary(
     trip_rows: DataFrame,
     reading_days: DataFrame,
-    store: TableStore,
-    name: str,
+    table: SnapshotTable,
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep the stored daily summary ``name`` current as trip rows stream in.
+    """Keep the daily summary stored in ``table`` current as trip rows stream in.
 
     ``reading_days`` holds the per-day readings of one station (from
     ``daily.reading_day_stats``) and is read whole.
@@ -127,9 +143,9 @@ def start_daily_summary(
         trip_day_state(trip_rows)
         .writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(SummaryWriter(store, name, reading_days))
+        .foreachBatch(SummaryWriter(table, reading_days))
     )
-    return _run(writer, available_now)
+    return _run(trip_rows.sparkSession, writer, available_now)
 
 
 # ---------------------------------------------------------------- weather upsert
@@ -160,7 +176,7 @@ def start_weather_upsert(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(HistoryWriter(table))
     )
-    return _run(writer, available_now)
+    return _run(responses.sparkSession, writer, available_now)
 
 
 ship_by_value(__name__)

@@ -3,9 +3,10 @@
 from pyspark.sql import functions as F
 
 from ridestats.operators import daily
-from ridestats.plans import landing
-from ridestats.schema import WEATHER_FIELDS
+from ridestats.plans import jobs, landing
+from ridestats.schema import TRIP_FIELDS, WEATHER_FIELDS
 from ridestats.session import read_input
+from ridestats.sources.csv import land_csv
 from tests.compare import same_rows
 
 
@@ -36,3 +37,23 @@ def test_end_to_end_equals_summary_over_landed_inputs(spark, sf001):
     assert len(got) > daily.daily_summary(
         read_input(spark, sf001, "trip_rows"), read_input(spark, sf001, "weather_landed"), "KTQ01"
     ).count()
+
+
+def test_jobs_called_one_by_one_hand_over_in_a_work_folder(spark, sf001, scratch):
+    landing.land_sources(spark, sf001, f"{scratch}/landed")
+    jobs.prepare_trips(spark, sf001, scratch)
+    jobs.prepare_weather(spark, sf001, scratch)
+    got = [tuple(r) for r in jobs.daily_summary(spark, sf001, folder=scratch).collect()]
+    ok, why = same_rows(got, [tuple(r) for r in landing.end_to_end_run(spark, sf001).collect()])
+    assert ok, why
+
+
+def test_landed_files_alone_are_an_input(spark, scratch):
+    names = ["201605-bikeshare-tripdata-a.csv", "weather_S1_2016-05-01_2016-05-02.csv"]
+    trip = {f: "1" for f in TRIP_FIELDS} | {"tripduration": "90", "starttime": "5/1/2016 08:00:00", "stoptime": "5/1/2016 08:01:30"}
+    reading = {f: "12" for f in WEATHER_FIELDS} | {"station": "S1", "date": "2016-05-01"}
+    for name, row in zip(names, (trip, reading)):
+        landed = spark.createDataFrame([{"source_file": name, "_c0": "0", **row}])
+        land_csv(spark, landed, f"{scratch}/landed", [f for f in [*TRIP_FIELDS, "station", "date", *WEATHER_FIELDS] if f in row])
+    found = jobs.daily_summary(spark, f"{scratch}/no_tables", station="S1", folder=scratch)
+    assert [tuple(r) for r in found.collect()] == [("2016-05-01", 90.0, 12.0, 1)]

@@ -10,7 +10,6 @@ from ridestats.operators import daily
 from ridestats.plans import jobs, stored
 from ridestats.session import read_input
 from ridestats.sources.snapshots import SnapshotTable
-from ridestats.sources.tables import TableStore
 from ridestats.streaming import jobs as streams
 
 
@@ -52,15 +51,17 @@ def test_daily_summary_stream_with_late_rows(spark, sf001, scratch):
     src = os.path.join(scratch, "incoming")
     chunks = _arrivals(f"{sf001}/trip_rows.parquet", src, 4, 104729)
     readings = daily.reading_day_stats(daily.reading_facts(read_input(spark, sf001, "weather_landed"), "KTQ01"))
-    store = TableStore(spark, os.path.join(scratch, "tables"))
+    table = SnapshotTable(spark, os.path.join(scratch, "summary"))
     checkpoint = os.path.join(scratch, "cp")
     _drop(chunks, src, 0, 2)
     rows = streams.read_stream(spark, src, streams.TRIP_SCHEMA, files_per_batch=1)
-    streams.start_daily_summary(rows, readings, store, "summary", checkpoint).awaitTermination()
+    streams.start_daily_summary(rows, readings, table, checkpoint).awaitTermination()
     _drop(chunks, src, 2, len(chunks))
     rows = streams.read_stream(spark, src, streams.TRIP_SCHEMA, files_per_batch=1)
-    streams.start_daily_summary(rows, readings, store, "summary", checkpoint).awaitTermination()
-    got = sorted(tuple(r) for r in store.scan("summary", stored.SUMMARY_SCHEMA).collect())
+    streams.start_daily_summary(rows, readings, table, checkpoint).awaitTermination()
+    # A backlog is worked off file by file, and each batch leaves a readable version.
+    assert len(table.committed()) >= len(chunks)
+    got = sorted(tuple(r) for r in table.current(stored.SUMMARY_SCHEMA).collect())
     expected = sorted(tuple(r) for r in jobs.daily_summary(spark, sf001).collect())
     assert len(got) == len(expected)
     for a, b in zip(got, expected):
@@ -107,7 +108,7 @@ def test_daily_summary_stream_survives_a_stop_inside_a_batch(spark, sf001, scrat
     chunks = _arrivals(f"{sf001}/trip_rows.parquet", src, 3, 7)
     _drop(chunks, src, 0, len(chunks))
     readings = daily.reading_day_stats(daily.reading_facts(read_input(spark, sf001, "weather_landed"), "KTQ01"))
-    store = TableStore(spark, os.path.join(scratch, "tables"))
+    table = SnapshotTable(spark, os.path.join(scratch, "summary"))
     checkpoint = os.path.join(scratch, "cp")
 
     rows = streams.read_stream(spark, src, streams.TRIP_SCHEMA, files_per_batch=2)
@@ -115,7 +116,7 @@ def test_daily_summary_stream_survives_a_stop_inside_a_batch(spark, sf001, scrat
         streams.trip_day_state(rows)
         .writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_FailOnce(store, "summary", readings))
+        .foreachBatch(_FailOnce(table, readings))
         .trigger(availableNow=True)
         .start()
     )
@@ -123,8 +124,8 @@ def test_daily_summary_stream_survives_a_stop_inside_a_batch(spark, sf001, scrat
         failing.awaitTermination()
 
     rows = streams.read_stream(spark, src, streams.TRIP_SCHEMA, files_per_batch=2)
-    streams.start_daily_summary(rows, readings, store, "summary", checkpoint).awaitTermination()
-    got = {r.weather_date: r.ride_count for r in store.scan("summary", stored.SUMMARY_SCHEMA).collect()}
+    streams.start_daily_summary(rows, readings, table, checkpoint).awaitTermination()
+    got = {r.weather_date: r.ride_count for r in table.current(stored.SUMMARY_SCHEMA).collect()}
     expected = {r.weather_date: r.ride_count for r in jobs.daily_summary(spark, sf001).collect()}
     assert got == expected
 
