@@ -68,17 +68,20 @@ def conversations(messages: DataFrame, store: TableStore) -> DataFrame:
     )
 
     # Each round doubles how far up a message knows its chain; origins are earlier, so there are no circles.
+    # Messages that know their first message only serve the others from then on.
     up = read.select("thread", "message_id").join(answers, ["thread", "message_id"], "left")
-    up = up.select("thread", "message_id", "reply_to", F.coalesce("reply_to", "message_id").alias("top"), F.when(F.isnotnull("reply_to"), 1).otherwise(0).alias("depth"))
+    first = F.isnull("reply_to")
+    up = up.select("thread", "message_id", "reply_to", F.coalesce("reply_to", "message_id").alias("top"), F.when(first, 0).otherwise(1).alias("depth"), first.alias("done"))
     step = 0
     while True:
         up = store.materialize(up, f"chains_{step}")
         step += 1
-        next_up = up.where("depth > 0").select("thread", F.col("message_id").alias("top"), F.col("top").alias("higher"), F.col("depth").alias("more"))
-        if up.join(next_up, ["thread", "top"], "left_semi").isEmpty():
+        if up.where("not done").isEmpty():
             break
-        joined = up.join(next_up, ["thread", "top"], "left")
-        up = joined.select("thread", "message_id", "reply_to", F.coalesce("higher", "top").alias("top"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))
+        above = up.select("thread", F.col("message_id").alias("top"), F.col("top").alias("higher"), F.col("depth").alias("more"), F.col("done").alias("ends"))
+        moved = up.where("not done").join(above, ["thread", "top"])
+        moved = moved.select("thread", "message_id", "reply_to", F.col("higher").alias("top"), (F.col("depth") + F.col("more")).alias("depth"), F.col("ends").alias("done"))
+        up = up.where("done").union(moved)
 
     own = F.array_join(F.transform(F.filter("passages", lambda p: p["level"] == 0), lambda p: p["said"]), "\n\n")
     said = read.select("thread", "message_id", "role", own.alias("text"))
