@@ -58,14 +58,29 @@ def _landed_names(spark: SparkSession, tables: str, folder: str | None = None) -
     return names.distinct()
 
 
-def _pending(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+def pending_requests(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """Wanted inputs, with kind and range, whose file is neither among the landed rows nor in ``folder``."""
     requests = read_input(spark, tables, FETCH_REQUESTS)
     return landing.pending(requests, _landed_names(spark, tables, folder))
 
 
+def lacking_sources(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """Pending inputs that no archive or response at hand can be landed from, so they have to be fetched."""
+    pending = pending_requests(spark, tables, folder and f"{folder}/{inputs.LANDED}")
+    pending = pending.withColumn("archive_name", arch.archive_for(F.col("landing_name")))
+    archives = inputs.trip_archives(spark, tables, folder)
+    archives = archives.join(_small(pending.select("archive_name")), "archive_name", "left_semi")
+    latest = arch.latest_archives(archives)
+    whole = arch.count_members(latest, _archive_tasks(spark, latest)).where(F.col("outcome") == "ok")
+    key = ["station", "period_start", "period_end"]
+    answered = resp.usable(inputs.weather_responses(spark, tables, folder)).select(*key, F.lit("weather").alias("kind")).distinct()
+    lacking = pending.join(whole, "archive_name", "left_anti").join(answered, ["kind", *key], "left_anti")
+    return lacking.drop("archive_name")
+
+
 def pending_inputs(spark: SparkSession, tables: str) -> DataFrame:
     """Wanted landing names whose file is not landed yet, with their kind."""
-    return _pending(spark, tables).select("landing_name", "kind")
+    return pending_requests(spark, tables).select("landing_name", "kind")
 
 
 def archive_audit(spark: SparkSession, tables: str) -> DataFrame:
@@ -139,14 +154,12 @@ def _number_text(c: str):
     return F.col(c).cast("string")
 
 
-def _land_trips(spark: SparkSession, tables: str, pending: DataFrame, target: str, work: TableStore) -> DataFrame:
+def _land_trips(spark: SparkSession, archives: DataFrame, pending: DataFrame, target: str, work: TableStore) -> DataFrame:
     """Unzip the latest archive of each pending trip name into ``target``; one outcome row per name."""
     names = pending.where(F.col("kind") == "trips").select(
         "landing_name", arch.archive_for(F.col("landing_name")).alias("archive_name")
     )
-    archives = read_input(spark, tables, TRIP_ARCHIVES).join(
-        _small(names.select("archive_name")), "archive_name", "left_semi"
-    )
+    archives = archives.join(_small(names.select("archive_name")), "archive_name", "left_semi")
     latest = arch.latest_archives(archives)
     tasks = _archive_tasks(spark, latest)
     audit = work.materialize(arch.count_members(latest, tasks), "archive_audit")
@@ -171,11 +184,11 @@ def _land_trips(spark: SparkSession, tables: str, pending: DataFrame, target: st
     )
 
 
-def _land_weather(spark: SparkSession, tables: str, pending: DataFrame, target: str, work: TableStore) -> DataFrame:
+def _land_weather(spark: SparkSession, responses: DataFrame, pending: DataFrame, target: str, work: TableStore) -> DataFrame:
     """Flatten the latest usable response of each pending weather range into ``target``."""
     key = ["station", "period_start", "period_end"]
     names = pending.where(F.col("kind") == "weather").select("landing_name", *key)
-    responses = read_input(spark, tables, WEATHER_RESPONSES).join(_small(names), key, "left_semi")
+    responses = responses.join(_small(names), key, "left_semi")
     chosen = resp.latest_usable(responses).join(_small(names), key)
     sizes = work.materialize(chosen.select("landing_name", F.size(resp.data_array("body")).alias("n")), "records")
     rows = resp.records(chosen, "landing_name", "station").select(
@@ -209,9 +222,14 @@ def _land_weather(spark: SparkSession, tables: str, pending: DataFrame, target:
     )
 
 
-def land_sources(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
+def land_sources(
+    spark: SparkSession, tables: str, target: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Land every pending input into ``target`` and report each outcome.
 
+    Given a work ``folder``, what was fetched into it counts as well, and
+    files land below it unless ``target`` says otherwise.
+
     Trips: the latest archive named like the landing name with .zip is
     unzipped when it holds the member. Weather: the latest usable response
     for the station and range is flattened. outcome is 'landed', 'failed'
@@ -220,11 +238,11 @@ def land_sources(spark: SparkSession, tables: str, target: str | None = None) ->
     """
     run = run_folder(spark, "land_sources")
     work = TableStore(spark, run)
-    target = target or run + "/landed"
+    target = target or f"{folder or run}/{inputs.LANDED}"
     files.mkdirs(spark, target)
-    pending = work.materialize(_pending(spark, tables, target), "pending")
-    trips = _land_trips(spark, tables, pending, target, work)
-    weather = _land_weather(spark, tables, pending, target, work)
+    pending = work.materialize(pending_requests(spark, tables, target), "pending")
+    trips = _land_trips(spark, inputs.trip_archives(spark, tables, folder), pending, target, work)
+    weather = _land_weather(spark, inputs.weather_responses(spark, tables, folder), pending, target, work)
     return work.materialize(trips.unionByName(weather), "landing_outcomes")
 
 
@@ -236,7 +254,7 @@ def end_to_end_run(
     All four jobs work in one ``folder``; they can be called one by one to the same effect.
     """
     folder = folder or run_folder(spark, "end_to_end_run")
-    outcomes = land_sources(spark, tables, f"{folder}/{inputs.LANDED}")
+    outcomes = land_sources(spark, tables, folder=folder)
     jobs.prepare_trips(spark, tables, folder)
     jobs.prepare_weather(spark, tables, folder)
     summary = jobs.daily_summary(spark, tables, station, folder)
