@@ -15,6 +15,7 @@ TRIP_ARCHIVES = "trip_archives"
 WEATHER_LANDED = "weather_landed"
 WEATHER_RESPONSES = "weather_responses"
 FETCH_REQUESTS = "fetch_requests"
+WEATHER_STATIONS = "weather_stations"
 
 
 # Settings the jobs are designed for: adaptive execution re-plans joins and
