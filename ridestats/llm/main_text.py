@@ -50,7 +50,7 @@ BEFORE = (
     '<div class="menu"><ul>{links}</ul></div>', '<div class="breadcrumbs">{links}</div>', '<div class="ad">{long}</div>',
     '<div class="advert banner">{long}</div>', '<div class="cookie-notice"><p>{long}</p><button>{short}</button></div>',
     '<div role="alert" class="notice">{long}</div>', '<form class="search"><label>{short}</label><input name="q"></form>',
-    '<aside><p>{long}</p></aside>', '<div id="sidebar"><h3>{short}</h3><ul>{links}</ul></div>', '<noscript>{long}</noscript>',
+    '<div class="promo popup"><p>{long}</p></div>', '<aside><p>{long}</p></aside>', '<div id="sidebar"><h3>{short}</h3><ul>{links}</ul></div>', '<noscript>{long}</noscript>',
 )
 AFTER = (
     '<footer>&copy; {short} &middot; {long}</footer>', '<footer><p>{long}</p></footer>', '<div class="footer">{long}</div>',
@@ -58,6 +58,7 @@ AFTER = (
     '<div class="newsletter subscribe"><p>{long}</p><form><label>{short}</label></form></div>', '<div class="share social">{links}</div>',
     '<section id="comments"><h2>{short}</h2><div class="comment"><p>{long}</p></div><div class="comment"><p>{long}</p></div></section>',
     '<div class="comments"><article class="comment"><p>{long}</p></article></div>', '<ol class="comment-list"><li><p>{long}</p></li></ol>',
+    '<div class="discussion replies"><p>{long}</p><p>{long}</p></div>', '<section class="responses"><div><p>{long}</p></div></section>',
     '<div class="sidebar widget"><p>{long}</p></div>', '<form action="/login"><p>{long}</p><button>{short}</button></form>',
 )
 INSIDE = (
