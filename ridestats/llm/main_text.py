@@ -185,8 +185,10 @@ def fit(pages: list[tuple[list[Block], list[bool]]], steps: int = 100, rate: flo
 
 def train(pages: DataFrame) -> Model:
     """A model from labelled layouts filled with the texts of a bounded sample of ``pages`` (page_id, html)."""
-    short = pages.where(F.length("html") <= SAMPLE_CHARS)
-    sample = short.orderBy(F.xxhash64("page_id", "html")).limit(SAMPLE_PAGES).select("html").toPandas()["html"]
+    short = pages.where(F.length("html") <= SAMPLE_CHARS).select(F.xxhash64("page_id", "html").alias("order"), "html")
+    # Which pages are in the sample follows from hashes alone; only their own text goes to the driver.
+    last = short.select("order").distinct().orderBy("order").limit(SAMPLE_PAGES).agg(F.max("order")).first()[0]
+    sample = short.where(F.col("order") <= F.lit(last)).distinct().toPandas().sort_values("order")["html"]
     return fit(labelled_pages([b.text for page in sample for b in leaf_blocks(page) if b.text.count(" ") > 1]))
 
 
