@@ -5,12 +5,12 @@ there in the training texts (Good-Turing discounts for rare pairs). The rest of
 the probability goes to the words never seen there, in proportion to their
 probability without context, by a weight that makes everything sum to one.
 
-Counts of all words and pairs are tables that grow with the corpus. A word is
-common if it makes up more than a millionth of all tokens, a pair from a quarter
-of that; so there are a million words and four million pairs at most, and every
-task gets them. Only rarer ones are looked up by a join, which therefore has no
-hot keys. Pairs are counted among common words; any other word is predicted
-without context.
+Words and pairs are named by 64-bit hashes, and the counts of all of them are
+tables that grow with the corpus. A word is common if it makes up more than a
+millionth of all tokens, a pair from a quarter of that; so there are a million
+words and four million pairs at most, and every task gets them. All others are
+looked up by joins, which therefore have no hot keys. Which way a word or pair
+takes does not change its score.
 
 Letters A-Z count as a-z. Each text ends with an end token, which also stands
 before its first word. A null text has only that token. Rows equal in id and
@@ -48,16 +48,12 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return keys, found.bounds + np.arange(len(found.bounds))
 
 
-def _counted(of_slice: Callable[[pa.Array], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task that counts the keys of its texts, slice by slice; Spark adds the counts up before it moves them."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, texts in words.slices(batch.column(0)):
-                keys, n = np.unique(of_slice(texts), return_counts=True)
-                yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
-
-    return run
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of the words of each slice of texts; Spark adds them up before it moves them."""
+    for batch in batches:
+        for _, texts in words.slices(batch.column(0)):
+            keys, n = np.unique(_tokens(texts)[0], return_counts=True)
+            yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
 
 
 @dataclass
@@ -80,12 +76,34 @@ def _lookup(rows: DataFrame) -> Lookup:
     return Lookup(keys[order], {c: found[c].to_numpy()[order] for c in found.column_names if c != "key"})
 
 
-def _pairs(keys: np.ndarray, vocabulary: Lookup) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of neighbouring vocabulary words, and the place of each second word."""
+def _pairs(keys: np.ndarray, vocabulary: Lookup) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word the key of the pair that it ends, and the names of both words.
+
+    A common word is named by its place in the vocabulary, which takes little
+    room in files, any other by its key.
+    """
     at, known = vocabulary.places(keys)
-    before, was_known = np.roll(at, 1), np.roll(known, 1)  # an end token stands before each text, also before the first
-    both = np.flatnonzero(known & was_known)
-    return (before[both].astype(np.uint64) << np.uint64(COMMON_BITS)) | at[both].astype(np.uint64), both
+    word = np.where(known, at.astype(np.uint64), keys)
+    before = np.roll(word, 1)  # an end token stands before each text, also before the first
+    turned = (word << np.uint64(21)) | (word >> np.uint64(43))
+    return (before ^ turned) & ~_WORD_BIT, before, word
+
+
+# The same key of a pair from columns.
+_PAIR_KEY = f"(before ^ (shiftleft(word, 21) | shiftrightunsigned(word, 43))) & {(1 << 63) - 1}"
+
+
+def _count_pairs(vocabulary: Lookup) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task that counts the word pairs of each slice of texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, texts in words.slices(batch.column(0)):
+                pairs, before, word = _pairs(_tokens(texts)[0], vocabulary)
+                _, at, n = np.unique(pairs, return_index=True, return_counts=True)
+                yield pa.record_batch([pa.array(before[at].view(np.int64)), pa.array(word[at].view(np.int64)), pa.array(n)], ["before", "word", "n"])
+
+    return run
 
 
 def discounts(seen: dict[int, int]) -> list[float]:
@@ -108,57 +126,69 @@ def scored(docs: DataFrame, training: Column, store: TableStore) -> DataFrame:
     ``store`` keeps the tables of counts and of the model.
     """
     texts = docs.where(training).select("text")
-    counted = texts.mapInArrow(_counted(lambda t: _tokens(t)[0]), "key bigint, n bigint")
+    counted = texts.mapInArrow(_count_words, "key bigint, n bigint")
     counts = store.materialize(counted.groupBy("key").agg(F.sum("n").alias("n")), "words")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     room = total + UNSEEN * (distinct + 1)
     vocabulary = _lookup(counts.where(F.col("n") > total >> COMMON_BITS))
 
-    counted = texts.mapInArrow(_counted(lambda t: _pairs(_tokens(t)[0], vocabulary)[0]), "key bigint, n bigint")
-    pairs = store.materialize(counted.groupBy("key").agg(F.sum("n").alias("n")), "pairs")
+    counted = texts.mapInArrow(_count_pairs(vocabulary), "before bigint, word bigint, n bigint")
+    pairs = store.materialize(counted.groupBy("before", "word").agg(F.sum("n").alias("n")), "pairs")
     factors = discounts({r["n"]: r["count"] for r in pairs.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()})
 
-    # Probabilities of seen pairs, and the weight of each context for all others.
-    ids = np.arange(len(vocabulary.keys))
-    chance = (vocabulary.values["n"] + UNSEEN) / room
-    contexts = docs.sparkSession.createDataFrame(
-        pa.table({"word": ids, "n_word": vocabulary.values["n"], "alone": chance})
-    )
-    first = F.shiftright("key", COMMON_BITS)
-    second = F.col("key").bitwiseAND((1 << COMMON_BITS) - 1)
+    # Each pair with its discounted count and the probability of its second word alone.
+    places = np.arange(len(vocabulary.keys))
+    common_words = docs.sparkSession.createDataFrame(pa.table({"word": places, "n_word": vocabulary.values["n"]}))
+    ends_common = pairs.where("word >= 0").join(F.broadcast(common_words), "word")
+    ends_rare = store.materialize(pairs.where("word < 0").join(counts.select(F.col("key").alias("word"), F.col("n").alias("n_word")), "word"), "rare_pairs")
+    priced = ends_common.unionByName(ends_rare)
     factor = F.coalesce(F.get(F.array(*map(F.lit, factors)), F.least("n", F.lit(DISCOUNTED + 1)).cast("int")), F.lit(1.0))
-    seen = (
-        pairs.withColumns({"before": first, "word": second})
-        .join(F.broadcast(contexts.select("word", "alone")), "word")
-        .join(F.broadcast(contexts.select(F.col("word").alias("before"), "n_word")), "before")
-        .withColumn("p", factor * F.col("n") / (F.col("n_word") + F.lit(UNSEEN)))
+    alone = (F.col("n_word") + F.lit(UNSEEN)) / F.lit(float(room))
+    priced = priced.select("before", F.expr(_PAIR_KEY).alias("key"), "n", (factor * F.col("n")).alias("kept"), alone.alias("alone"))
+
+    # What a context leaves to the words never seen there. Each of its occurrences is followed by some token.
+    sums = [F.sum("n").alias("n_before"), F.sum("kept").alias("all_kept"), F.sum("alone").alias("all_alone")]
+    room_before = F.col("n_before") + F.lit(UNSEEN)
+    weight = F.log10((1 - F.col("all_kept") / room_before) / (1 - F.col("all_alone")))
+    own = F.log10("kept") - F.log10("alone")
+    left = priced.where("before >= 0").groupBy("before").agg(*sums)
+    weights = _lookup(left.select(F.col("before").alias("key"), "n_before", weight.alias("back_off")))
+    back_off = weights.values["back_off"]  # in the order of the vocabulary, as each word is also a context
+    weight_of = docs.sparkSession.createDataFrame(
+        pa.table({"before": places, "n_before": weights.values["n_before"], "back_off": back_off})
+    )
+    gain = F.col("own") - F.log10(room_before) - F.col("back_off")
+    after_common = priced.join(F.broadcast(weight_of), "before").withColumn("own", own).select("key", "n", gain.alias("gain"))
+    # A rare context has few pairs, so they fit in one row; the context itself is looked up as a word.
+    after_rare = (
+        priced.where("before < 0")
+        .groupBy("before")
+        .agg(*sums, F.collect_list(F.struct("key", "n", own.alias("own"))).alias("pairs"))
+        .withColumn("back_off", weight)
     )
-    left = seen.groupBy(F.col("before").alias("key")).agg(((1 - F.sum("p")) / (1 - F.sum("alone"))).alias("weight"))
-    weights = _lookup(left)
-    back_off = np.zeros(len(ids))
-    back_off[weights.keys.astype(np.int64)] = np.log10(weights.values["weight"])
-    weight_of = docs.sparkSession.createDataFrame(pa.table({"before": ids, "back_off": back_off}))
-    gain = F.log10("p") - F.log10("alone") - F.col("back_off")
-    model = store.materialize(seen.join(F.broadcast(weight_of), "before").select("key", "n", gain.alias("gain")), "model")
-    common = _lookup(model.where(F.col("n") > total >> COMMON_PAIR_BITS).select("key", "gain"))
+    itself = F.array(F.struct(F.col("before").alias("key"), F.col("n_before").alias("n"), F.lit(0.0).alias("own")))
+    after_rare = after_rare.select("n_before", "back_off", F.explode(F.concat(itself, "pairs")).alias("p")).select("n_before", "back_off", "p.*")
+    after_rare = after_rare.select("key", "n", F.when(F.col("key") < 0, F.col("back_off")).otherwise(gain).alias("gain"))
+    model = store.materialize(after_common.union(after_rare), "model")
+    common = _lookup(model.where((F.col("key") >= 0) & (F.col("n") > total >> COMMON_PAIR_BITS)).select("key", "gain"))
+    chance = np.log10((vocabulary.values["n"] + UNSEEN) / room)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row of sums for each text, and one for each word or pair that has to be looked up."""
-        alone = np.log10(chance)
         for batch in batches:
             for start, piece in words.slices(batch.column("text")):
                 names = batch.column("row").slice(start, len(piece)).to_numpy(zero_copy_only=False)
                 keys, bounds = _tokens(piece)
                 text_of = np.repeat(np.arange(len(piece)), np.diff(bounds))
                 at, known = vocabulary.places(keys)
-                pair, places = _pairs(keys, vocabulary)
+                pair = _pairs(keys, vocabulary)[0]
                 near, is_common = common.places(pair)
-                base = np.bincount(text_of[known], alone[at[known]], len(piece))
+                base = np.bincount(text_of[known], chance[at[known]], len(piece))
                 more = np.bincount(text_of[known], back_off[at[known]], len(piece))
-                more += np.bincount(text_of[places[is_common]], common.values["gain"][near[is_common]], len(piece))
+                more += np.bincount(text_of[is_common], common.values["gain"][near[is_common]], len(piece))
                 rare, light = ~known, ~is_common
                 asked = np.concatenate([keys[rare], pair[light]]).view(np.int64)
-                asker = np.concatenate([text_of[rare], text_of[places[light]]])
+                asker = np.concatenate([text_of[rare], text_of[light]])
                 none = np.zeros(len(asked))
                 yield pa.record_batch(
                     [
@@ -178,15 +208,15 @@ def scored(docs: DataFrame, training: Column, store: TableStore) -> DataFrame:
     sums = parts.where("key is null").groupBy("row").agg(
         F.count("*").alias("rows"), *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "more"))
     )
-    table = counts.select("key", F.col("n").alias("n_word"), F.lit(0.0).alias("gain")).union(model.select("key", F.lit(0), "gain"))
-    word_chance = F.when(F.col("key") < 0, F.log10((F.coalesce("n_word", F.lit(0)) + UNSEEN) / F.lit(float(room))))
+    is_word = F.col("key") < 0
+    word_chance = F.when(is_word, F.log10((F.coalesce("n", F.lit(0)) + UNSEEN) / F.lit(float(room))))
     asked = (
         parts.where("key is not null")
         .select("row", "key")
-        .join(table, "key", "left")
+        .join(model, "key", "left")
         .groupBy("row")
         .agg(
-            F.sum(F.when(F.col("n_word") > 0, 1).otherwise(0)).alias("also_known"),
+            F.sum(F.when(is_word & (F.col("n") > 0), 1).otherwise(0)).alias("also_known"),
             F.sum(F.coalesce(word_chance, F.lit(0.0))).alias("also_base"),
             F.sum(F.coalesce("gain", F.lit(0.0))).alias("also_more"),
         )

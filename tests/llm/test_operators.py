@@ -158,7 +158,11 @@ def test_secrets(spark):
     assert secrets.trigram_query("[0-9a-f]+") == frozenset()
 
 
-def test_language_model_scores(spark, scratch):
+@pytest.mark.parametrize("common_bits", [20, 6, 0])
+def test_language_model_scores(spark, scratch, monkeypatch, common_bits):
+    """All words count as common, or only some, or none; the scores are the same."""
+    monkeypatch.setattr(katz_model, "COMMON_BITS", common_bits)
+    monkeypatch.setattr(katz_model, "COMMON_PAIR_BITS", common_bits + 2)
     rng = random.Random(6)
     rows = [(k, _text(rng, 40)) for k in range(80)] + [(900, None), (901, "unheard of")]
     docs = _docs(spark, rows)
