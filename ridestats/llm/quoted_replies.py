@@ -5,6 +5,8 @@ a line, once for each level. A run of lines of one level between empty lines is
 a passage. Passages are compared by a hash of their words, so line breaks and
 case don't matter. A message answers the earlier message of its thread that
 first wrote a passage it quotes at the first level; of several, the latest.
+A quote that is no whole passage of an earlier message, such as one sentence,
+belongs to the first message with a passage that holds these words in a row.
 
 From those links follows how deep in the conversation a message stands. Its
 text is what it says itself, without quotes. Messages without id or thread are
@@ -20,6 +22,10 @@ from pyspark.sql import functions as F
 from ridestats.sources.tables import TableStore
 
 _MARKS = r"^(?:[ \t]*>)+"
+# Signs, and letters of scripts that are written without spaces, count as words of their own.
+_SINGLE = r"[^\p{L}\p{M}\p{N}\s]|[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]"
+# Parts of passages are looked up by their first words, as many of these as they have.
+_RUNS = (8, 4, 2, 1)
 
 
 def _passages(text: Column) -> Column:
@@ -44,6 +50,39 @@ def _fingerprint(said: Column) -> Column:
     return F.xxhash64(F.lower(F.trim(F.regexp_replace(said, r"\s+", " "))))
 
 
+def _words(said: Column) -> Column:
+    return F.split(F.trim(F.regexp_replace(F.regexp_replace(F.lower(said), _SINGLE, " $0 "), r"\s+", " ")), " ")
+
+
+def _parts_of_passages(quotes: DataFrame, read: DataFrame) -> DataFrame:
+    """Rows (thread, print, origin): who first wrote a passage that holds the words of a quote.
+
+    ``quotes`` has thread, message_id and print. Each different quote and
+    passage of a thread is compared once, and only if the first words of the
+    quote stand in the passage.
+    """
+    said = read.select("thread", "message_id", "sent", F.explode("passages").alias("p"))
+    said = said.select("thread", "message_id", "sent", "p.level", "p.said", _fingerprint(F.col("p.said")).alias("print"))
+    asked = said.where("level = 1").join(quotes, ["thread", "message_id", "print"], "left_semi").groupBy("thread", "print")
+    asked = asked.agg(_words(F.min("said")).alias("quoted"))
+    first = F.coalesce(*(F.when(F.size("quoted") >= n, F.xxhash64(F.slice("quoted", 1, n))) for n in _RUNS))
+    asked = asked.withColumn("run", first)
+
+    passages = said.where("level = 0").join(quotes.select("thread").distinct(), "thread", "left_semi").groupBy("thread", F.col("print").alias("passage"))
+    passages = passages.agg(F.min(F.struct("sent", "message_id")).alias("origin"), _words(F.min("said")).alias("written"))
+
+    def runs(n: int) -> Column:
+        starts = F.when(F.size("written") >= n, F.sequence(F.lit(1), F.size("written") - (n - 1)))
+        return F.coalesce(F.transform(starts, lambda at: F.xxhash64(F.slice("written", at, n))), F.array().cast("array<bigint>"))
+
+    # The texts join again only where a run agrees.
+    near = passages.select("thread", "passage", F.explode(F.array_distinct(F.concat(*map(runs, _RUNS)))).alias("run"))
+    near = near.join(asked.select("thread", "run", "print"), ["thread", "run"]).select("thread", "passage", "print")
+    both = near.join(asked.select("thread", "print", "quoted"), ["thread", "print"]).join(passages, ["thread", "passage"])
+    inside = F.contains(F.concat(F.lit(" "), F.array_join("written", " "), F.lit(" ")), F.concat(F.lit(" "), F.array_join("quoted", " "), F.lit(" ")))
+    return both.where(inside).groupBy("thread", "print").agg(F.min("origin").alias("origin"))
+
+
 def conversations(messages: DataFrame, store: TableStore) -> DataFrame:
     """Rows (thread, first_id, depth, message_id, reply_to, role, text) from ``messages``.
 
@@ -59,13 +98,15 @@ def conversations(messages: DataFrame, store: TableStore) -> DataFrame:
     parts = parts.select("thread", "message_id", "sent", "p.level", _fingerprint(F.col("p.said")).alias("print"))
     # One first author for each passage: a passage that everybody writes joins each quote once.
     written = parts.where("level = 0").groupBy("thread", "print").agg(F.min(F.struct("sent", "message_id")).alias("origin"))
-    answers = (
-        parts.where("level = 1")
-        .join(written, ["thread", "print"])
-        .where(F.col("origin.sent") < F.col("sent"))
-        .groupBy("thread", "message_id")
-        .agg(F.max("origin").getField("message_id").alias("reply_to"))
-    )
+    earlier = F.when(F.col("origin.sent") < F.col("sent"), F.col("origin")).alias("origin")
+    quotes = parts.where("level = 1").join(written, ["thread", "print"], "left")
+    quotes = store.materialize(quotes.select("thread", "message_id", "sent", "print", earlier), "quotes")
+    unknown = quotes.where("origin is null").drop("origin")
+    quotes = quotes.where("origin is not null")
+    if not unknown.isEmpty():
+        partly = unknown.join(_parts_of_passages(unknown, read), ["thread", "print"])
+        quotes = quotes.unionByName(partly.select("thread", "message_id", "sent", "print", earlier).where("origin is not null"))
+    answers = quotes.groupBy("thread", "message_id").agg(F.max("origin").getField("message_id").alias("reply_to"))
 
     # Each round doubles how far up a message knows its chain; origins are earlier, so there are no circles.
     # Messages that know their first message only serve the others from then on.

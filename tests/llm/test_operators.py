@@ -250,3 +250,17 @@ def test_replies_are_ordered_by_their_quotes(spark, scratch):
     }
 
 
+def test_quotes_of_single_sentences_are_linked(spark, scratch):
+    # Made-up mail.
+    messages = [
+        ("t", 1, 1, "a", "The train was late. We waited, for an hour or more, at the old\nstation of the town! Then it came."),
+        ("t", 2, 2, "b", "> We waited, for an hour or more, at the old station\n> of the town!\n\nSo did we."),
+        ("t", 3, 3, "c", "> then it\n\nDid it?"),
+        ("t", 4, 4, "d", "> We waited, for an hour or more, at the old house\n\nNobody wrote that."),
+        ("t", 5, 5, "e", "> hen it came\n\nNor that."),
+        ("u", 6, 6, "f", "> Then it came.\n\nAnother thread."),
+        ("t", 7, 7, "g", "> did\n\nOne word."),
+    ]
+    rows = spark.createDataFrame(messages, "thread string, message_id bigint, sent int, role string, text string")
+    found = quoted_replies.conversations(rows, TableStore(spark, scratch)).collect()
+    assert {r.message_id: r.reply_to for r in found} == {1: None, 2: 1, 3: 1, 4: None, 5: None, 6: None, 7: 2}
