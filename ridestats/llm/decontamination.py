@@ -2,18 +2,21 @@
 
 A mask lies over twelve neighbouring words and ignores some of them. Hashes of
 the words that it keeps are equal wherever a passage recurs with changes only
-in the ignored places; several masks with different gaps find most changes.
+in the ignored places. For any two of the twelve places there is a mask that
+ignores both, so twelve words in a row are found whichever two are exchanged.
 Where a document and a benchmark item agree in such a seed, the words around
 it are compared one by one: a passage counts as found if at least 80% of up to
 twenty words are the same.
 
 Letters A-Z count as a-z, and ASCII punctuation is ignored. A null text is
-empty. Items with fewer words than a mask spans are never found. Documents
-sharing an id, null included, are reported together under it.
+empty. Items with fewer words than a mask spans are found where all their words
+recur unchanged. Documents sharing an id, null included, are reported together under it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,8 +26,9 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, Str
 from ridestats.llm import words
 from ridestats.tasks import ship_by_value
 
-MASKS = ("111011010101", "110101101011", "101101110011", "110010111101")
-SPAN = len(MASKS[0])
+SPAN = 12
+# Places that each mask ignores: the lines of the projective plane of 13 points, any two of which share one line, without its last point.
+MASKS = tuple(tuple(p for p in sorted((k + step) % 13 for k in (0, 1, 3, 9)) if p < SPAN) for step in range(13))
 # Words compared on either side of a seed, and the share of all compared words that must agree.
 AROUND = 4
 MIN_SAME_PERCENT = 80
@@ -55,22 +59,46 @@ def _plain(texts: pa.Array) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(ends[offsets]), pa.py_buffer(data[keep]))
 
 
-def _seeds(texts: pa.Array, known: np.ndarray | None) -> pa.Array:
+def _short_runs(found: words.Words, lengths: frozenset[int] | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes and places of all word runs of these lengths, all shorter than a mask; without ``lengths``, of whole texts that short."""
+    ends = np.repeat(found.bounds[1:], np.diff(found.bounds))
+    size = np.diff(found.bounds)
+    at = found.bounds[:-1][(size > 0) & (size < SPAN)] if lengths is None else np.arange(len(ends))
+    run = np.zeros(len(at), dtype=np.uint64)
+    for n in range(1, SPAN if lengths is None else max(lengths, default=0) + 1):
+        inside = at + n <= ends[at]
+        at = at[inside]
+        run = run[inside] * words.FACTOR + found.hashes[at + n - 1]
+        if lengths is None:
+            whole = at + n == ends[at]
+            yield words.mix(run[whole]), at[whole]
+        elif n in lengths:
+            yield words.mix(run), at
+
+
+def _seeds(texts: pa.Array, known: np.ndarray | None, lengths: frozenset[int] | None) -> pa.Array:
     """Seeds of each text with the words around them; with ``known``, only those whose slot is set there."""
     found = words.hashed_words(_plain(texts))
     hashes, bounds = found.hashes, found.bounds
     ends = np.repeat(bounds[1:], np.diff(bounds))
     starts = np.flatnonzero(np.arange(len(hashes)) + SPAN <= ends)
     seeds, places = [], []
-    for number, mask in enumerate(MASKS):
-        seed = np.full(len(starts), number + 1, dtype=np.uint64)
-        for k, kept in enumerate(mask):
-            if kept == "1":
-                seed = seed * words.FACTOR + hashes[starts + k]
-        seed = words.mix(seed)
+
+    def add(seed: np.ndarray, at: np.ndarray) -> None:
         hit = slice(None) if known is None else known[seed >> np.uint64(64 - FILTER_BITS)]
         seeds.append(seed[hit])
-        places.append(starts[hit])
+        places.append(at[hit])
+
+    # Each word times the factor of its place; a mask takes the ignored ones off the sum.
+    terms = [hashes[starts + k] * np.uint64(pow(int(words.FACTOR), k + 1, 1 << 64)) for k in range(SPAN)]
+    everything = np.sum(terms, axis=0, dtype=np.uint64)
+    for number, ignored in enumerate(MASKS):
+        seed = everything + np.uint64(number + 1)
+        for k in ignored:
+            seed -= terms[k]
+        add(words.mix(seed), starts)
+    for seed, at in _short_runs(found, lengths):
+        add(seed, at)
     seed, at = np.concatenate(seeds), np.concatenate(places)
     order = np.argsort(at, kind="stable")
     seed, at = seed[order], at[order]
@@ -89,10 +117,10 @@ def _seeds(texts: pa.Array, known: np.ndarray | None) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(text_of, np.arange(len(texts) + 1)), pa.int32()), rows)
 
 
-def _seeds_udf(known: np.ndarray | None):
+def _seeds_udf(known: np.ndarray | None = None, lengths: frozenset[int] | None = None):
     @F.arrow_udf(_SEEDS)
     def seeds(text: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_seeds(piece, known) for _, piece in words.slices(text)])
+        return pa.concat_arrays([_seeds(piece, known, lengths) for _, piece in words.slices(text)])
 
     return seeds
 
@@ -103,12 +131,14 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``first_word`` is the place of the first agreeing seed among the document's
     words, ``seeds`` how many agree.
     """
-    items = benchmark.select("item_id", F.explode(_seeds_udf(None)("text")).alias("s")).select("item_id", "s.seed", F.col("s.around").alias("item_around"))
-    slots = items.select(F.shiftrightunsigned("seed", 64 - FILTER_BITS).cast("int").alias("slot")).distinct().toPandas()["slot"]
+    items = benchmark.select("item_id", F.explode(_seeds_udf()("text")).alias("s")).select("item_id", "s.seed", F.col("s.around").alias("item_around"))
+    n_words = F.least(F.size(F.filter("item_around", lambda w: w != 0)), F.lit(SPAN))
+    slots = items.select(F.shiftrightunsigned("seed", 64 - FILTER_BITS).cast("int").alias("slot"), n_words.alias("n_words")).distinct().toPandas()
     known = np.zeros(1 << FILTER_BITS, dtype=bool)
-    known[slots.to_numpy(np.int64)] = True
+    known[slots["slot"].to_numpy(np.int64)] = True
+    lengths = frozenset(int(n) for n in slots["n_words"].unique() if n < SPAN)
 
-    hits = docs.select("doc_id", F.explode(_seeds_udf(known)("text")).alias("s")).select("doc_id", "s.*")
+    hits = docs.select("doc_id", F.explode(_seeds_udf(known, lengths)("text")).alias("s")).select("doc_id", "s.*")
     both = hits.join(items.distinct(), "seed")
     compared = F.size(F.filter(F.arrays_zip("around", "item_around"), lambda p: (p["around"] != 0) & (p["item_around"] != 0)))
     same = F.size(F.filter(F.arrays_zip("around", "item_around"), lambda p: (p["around"] != 0) & (p["around"] == p["item_around"])))

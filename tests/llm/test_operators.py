@@ -264,3 +264,25 @@ def test_quotes_of_single_sentences_are_linked(spark, scratch):
     rows = spark.createDataFrame(messages, "thread string, message_id bigint, sent int, role string, text string")
     found = quoted_replies.conversations(rows, TableStore(spark, scratch)).collect()
     assert {r.message_id: r.reply_to for r in found} == {1: None, 2: 1, 3: 1, 4: None, 5: None, 6: None, 7: 2}
+
+
+def test_short_and_evenly_changed_benchmark_items_are_found(spark):
+    rng = random.Random(9)
+    items = {1: _text(rng, 12), 2: _text(rng, 17), 3: _text(rng, 60), 4: _text(rng, 5), 5: "Single!", 6: _text(rng, 11)}
+    rows, planted = [], set()
+
+    def plant(item, changed=()):
+        text = " ".join("changed" if k in changed else w for k, w in enumerate(items[item].split()))
+        rows.append((len(rows), f"{_text(rng, 30)} {text} {_text(rng, 30)}" if item != 1 else text))
+        planted.add((len(rows) - 1, item))
+
+    for a in range(12):
+        for b in range(a):
+            plant(1, (a, b))
+    plant(2, (5, 11))
+    plant(3, range(5, 60, 6))
+    for item in (4, 5, 6):
+        plant(item)
+    rows.append((len(rows), " ".join(items[4].split()[:4])))
+    found = decontamination.benchmark_passages(_docs(spark, rows), spark.createDataFrame(list(items.items()), "item_id bigint, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == planted
