@@ -25,8 +25,10 @@ _BLOCKS = frozenset(
     " details summary dialog center noscript hr iframe".split()
 )
 _VOID = frozenset("hr input img br wbr meta link source col area base embed param track".split())
-# The content of these is never text of the page.
-_HIDDEN = frozenset("script style template title textarea svg math object audio video canvas".split())
+# The content of these is never text of the page. Annotations repeat a formula in another notation.
+_HIDDEN = frozenset("script style template title textarea svg annotation annotation-xml object audio video canvas".split())
+# Of these, the ones that "/>" closes at once; on others HTML ignores the slash.
+_SELF_CLOSING = frozenset("svg annotation annotation-xml".split())
 _CLOSED_BY_SAME = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 
 
@@ -86,6 +88,8 @@ def leaf_blocks(page: str) -> list[Block]:
         at = text_from = found.end()
         tag = (found[2] or "").lower()
         closing = found[1] == "/"
+        if tag in _SELF_CLOSING and found[3].endswith("/"):
+            continue
         if tag in _HIDDEN and not closing:
             end = re.compile(rf"</{tag}\b[^>]*>?", re.IGNORECASE).search(page, at)
             at = text_from = end.end() if end else len(page)

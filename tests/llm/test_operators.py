@@ -286,3 +286,11 @@ def test_short_and_evenly_changed_benchmark_items_are_found(spark):
     rows.append((len(rows), " ".join(items[4].split()[:4])))
     found = decontamination.benchmark_passages(_docs(spark, rows), spark.createDataFrame(list(items.items()), "item_id bigint, text string"))
     assert {(r.doc_id, r.item_id) for r in found.collect()} == planted
+
+
+def test_icons_hide_no_text_and_formulas_are_kept():
+    page = (
+        '<p>a <svg class="icon"/>b<svg/> c</p><p>d<svg><text>no</text></svg></p>'
+        "<p>so <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x = 2</annotation></math> holds</p><script/>no</script>"
+    )
+    assert [b.text for b in dom_blocks.leaf_blocks(page)] == ["a b c", "d", "so x=2 holds"]
