@@ -6,14 +6,27 @@ the table it is meant for.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridestats.llm import decontamination, katz_model, main_text, mixing, near_duplicates, quality, secrets, sharding
+from ridestats.llm import (
+    decontamination,
+    katz_model,
+    main_text,
+    mixing,
+    near_duplicates,
+    quality,
+    secrets,
+    sharding,
+    token_counts,
+)
 from ridestats.session import read_input, run_folder
 from ridestats.sources.tables import TableStore
 
 SHARDS = 40
+TOKEN_LIMIT = 4096  # tokens of a training sequence
 
 
 def _stored(spark: SparkSession, job: str) -> TableStore:
@@ -102,3 +115,17 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select(
         "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def token_counts_of_documents(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is longer than a training sequence.
+
+    The token counts of all prefixes are stored, so that texts can be cut to any length later.
+    ``model_path`` names a sentencepiece model, by default the one of 32,000 pieces in TOKENIZER_DIR.
+    """
+    pieces = token_counts.read_pieces(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = read_input(spark, folder, "documents").select("doc_id", "text")
+    size = F.octet_length(F.coalesce("text", F.lit(""))).cast("bigint")
+    counted = docs.select("doc_id", size.alias("n_bytes"), token_counts.token_counter(pieces)("text").alias("t"))
+    stored = _stored(spark, "token_counts").materialize(counted.select("doc_id", "n_bytes", "t.*"), "prefix_counts")
+    return stored.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
