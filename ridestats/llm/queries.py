@@ -21,11 +21,13 @@ from ridestats.llm import (
     secrets,
     sharding,
     token_counts,
+    whitening,
 )
 from ridestats.session import read_input, run_folder
 from ridestats.sources.tables import TableStore
 
 SHARDS = 40
+COMPONENTS = 8
 TOKEN_LIMIT = 4096  # tokens of a training sequence
 
 
@@ -129,3 +131,26 @@ def token_counts_of_documents(spark: SparkSession, folder: str, model_path: str
     counted = docs.select("doc_id", size.alias("n_bytes"), token_counts.token_counter(pieces)("text").alias("t"))
     stored = _stored(spark, "token_counts").materialize(counted.select("doc_id", "n_bytes", "t.*"), "prefix_counts")
     return stored.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding along its first principal components, scaled to unit variance, one row per component."""
+    rows = read_input(spark, folder, "embeddings").select("vec_id", "embedding")
+    rows = whitening.fitting_vectors(rows, "embedding")
+    model = whitening.fit(rows, "embedding", COMPONENTS)
+    columns = "vec_id bigint, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if model is None:
+        return spark.createDataFrame([], columns)
+    found = rows.select("vec_id", whitening.whitener(model)("embedding").alias("w")).select("vec_id", "w.*")
+    found = _stored(spark, "whitened_embeddings").materialize(found, "whitened")
+    error = whitening.identity_error(found, "whitened", model)
+    explained = F.array(*map(F.lit, model.explained.tolist()))
+    return found.select("vec_id", F.col("deviation").try_cast("bigint").alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        explained[F.col("at")].alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
