@@ -18,6 +18,7 @@ from ridestats.llm import (
     mixing,
     near_duplicates,
     quality,
+    ranked_search,
     secrets,
     sharding,
     token_counts,
@@ -27,6 +28,7 @@ from ridestats.session import read_input, run_folder
 from ridestats.sources.tables import TableStore
 
 SHARDS = 40
+BEST_DOCUMENTS = 10
 COMPONENTS = 8
 TOKEN_LIMIT = 4096  # tokens of a training sequence
 
@@ -154,3 +156,10 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
         explained[F.col("at")].alias("explained"),
         F.lit(error).alias("identity_error"),
     )
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by the terms they share."""
+    docs = read_input(spark, folder, "documents").select("doc_id", "text")
+    items = read_input(spark, folder, "benchmark").select("item_id", "text")
+    return ranked_search.best_documents(docs, items, BEST_DOCUMENTS, _stored(spark, "ranked_search"))
