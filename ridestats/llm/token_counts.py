@@ -16,10 +16,10 @@ other, so repeated rows, ties and other columns change nothing.
 
 from __future__ import annotations
 
+import math
 import re
 from array import array
 from collections.abc import Callable
-from dataclasses import dataclass
 
 import ahocorasick
 import numpy as np
@@ -31,7 +31,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, ShortType, Struc
 from ridestats.llm import words
 from ridestats.tasks import ship_by_value
 
-# Chunks a task remembers at once, and the longest of them in characters.
+# Chunks a task remembers at once, besides those of the text at hand, and the longest of them in characters.
 REMEMBERED = 500_000
 REMEMBERED_LENGTH = 64
 
@@ -54,78 +54,121 @@ def read_pieces(model_path: str) -> dict[str, float]:
     return pieces
 
 
-@dataclass
+class _Remembered(dict):
+    """Values by key, made when first asked for; those of long keys are made each time."""
+
+    def __init__(self, make: Callable):
+        super().__init__()
+        self._make = make
+
+    def __missing__(self, key):
+        value = self._make(key)
+        if len(key) <= REMEMBERED_LENGTH:
+            self[key] = value
+        return value
+
+
 class PrefixCounter:
     """Counts the tokens of all prefixes of chunks; remembers chunks and pairs of tokens it met."""
 
-    pieces: dict[str, float]
-
-    def __post_init__(self):
+    def __init__(self, pieces: dict[str, float]):
+        self._pieces = pieces
         self._endings = ahocorasick.Automaton()
-        for piece in self.pieces:
+        for piece in pieces:
             self._endings.add_word(piece, piece)
         self._endings.make_automaton()
-        self._fits: dict[tuple[str, str], bool] = {}
-        self._steps: dict[str, bytes] = {}
-
-    def _merged(self, text: str) -> list[str]:
-        """The tokens of a short text: the neighbours with the best common piece merge first."""
-        parts = list(text)
-        while True:
-            joined = [self.pieces.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
-            best = max(joined, default=-np.inf)
-            if best == -np.inf:
-                return parts
-            at = joined.index(best)
+        self._sides = _Remembered(self._merge_alone)
+        self._fits = _Remembered(self._fit)
+        self._steps = _Remembered(self._chunk_steps)
+
+    def _merge_alone(self, piece: str) -> tuple[list, list] | None:
+        """What stands at the left and at the right end of a piece while its characters merge.
+
+        Each with the lowest score among the merges until it is merged itself, as the
+        best merge comes first. None if the characters do not end up as one piece.
+        """
+        parts, score = list(piece), self._pieces.get
+        left, right = [], []
+        low_left = low_right = math.inf
+        while len(parts) > 1:
+            scores = [score(a + b, -math.inf) for a, b in zip(parts, parts[1:])]
+            best = max(scores)
+            if best == -math.inf:
+                return None
+            at = scores.index(best)
+            low_left, low_right = min(low_left, best), min(low_right, best)
+            if at == 0:
+                left.append((parts[0], low_left))
+                low_left = math.inf
+            if at == len(parts) - 2:
+                right.append((parts[-1], low_right))
+                low_right = math.inf
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-
-    def _fit(self, before: str, piece: str) -> bool:
-        key = (before, piece)
-        known = self._fits.get(key)
-        if known is None:
-            known = self._fits[key] = self._merged(before + piece) == ([before, piece] if before else [piece])
-        return known
+        return [*left, (piece, -math.inf)], [*right, (piece, -math.inf)]
+
+    def _fit(self, pair: tuple[str, str]) -> bool:
+        """Whether two tokens stay as they are when their characters merge side by side.
+
+        They do unless what stands at their border at some time merges first. Of equal scores the left one does.
+        """
+        before, piece = pair
+        sides = self._sides[piece]
+        if sides is None or not before:
+            return sides is not None
+        lefts, rights = iter(sides[0]), iter(self._sides[before][1])
+        (a, until_a), (b, until_b) = next(rights), next(lefts)
+        while True:
+            score = self._pieces.get(a + b)
+            if until_a >= until_b:
+                if score is not None and score > until_a:
+                    return False
+                if until_a == -math.inf:
+                    return True
+                a, until_a = next(rights)
+            else:
+                if score is not None and score >= until_b:
+                    return False
+                b, until_b = next(lefts)
 
     def chunk_counts(self, chunk: str) -> list[int]:
         """Tokens of the prefixes of ``chunk`` of length 0, 1 and so on."""
-        last, counts, done = [""] * (len(chunk) + 1), [0] * (len(chunk) + 1), 0
+        last, counts, done = [""], [0], 0
+        fits = self._fits
 
         def spell_out(until: int) -> None:
             """Characters outside the vocabulary take one token for each of their bytes."""
-            nonlocal done
-            while done < until:
-                done += 1
-                last[done], counts[done] = chunk[done - 1], counts[done - 1] + len(chunk[done - 1].encode())
+            for char in chunk[len(last) - 1 : until]:
+                last.append(char)
+                counts.append(counts[-1] + len(char.encode()))
 
         for end, piece in self._endings.iter(chunk):
             if end < done:
                 continue
-            spell_out(end)
+            if done < end:
+                spell_out(end)
             start = end + 1 - len(piece)
-            if self._fit(last[start], piece):
+            if fits[last[start], piece]:
                 done = end + 1
-                last[done], counts[done] = piece, counts[start] + 1
+                last.append(piece)
+                counts.append(counts[start] + 1)
+            else:
+                done = end
         spell_out(len(chunk))
         return counts
 
     def _chunk_steps(self, chunk: str) -> bytes:
-        steps = self._steps.get(chunk)
-        if steps is None:
-            counts = self.chunk_counts(chunk)
-            steps = array("h", [b - a for a, b in zip(counts, counts[1:])]).tobytes()
-            if len(chunk) <= REMEMBERED_LENGTH:
-                if len(self._steps) >= REMEMBERED:
-                    self._steps.clear()
-                    self._fits.clear()
-                self._steps[chunk] = steps
-        return steps
+        counts = self.chunk_counts(chunk)
+        return array("h", map(int.__sub__, counts[1:], counts)).tobytes()
 
     def steps(self, text: str) -> np.ndarray:
         """For each character of ``text`` how many tokens it adds to those of the characters before it."""
         if not text:
             return np.empty(0, dtype=np.int16)
         chunks = _CHUNK.findall(SPACE + text.replace(" ", SPACE))
-        steps = np.frombuffer(b"".join(map(self._chunk_steps, chunks)), dtype=np.int16)
+        if len(self._steps) + len(chunks) > REMEMBERED:
+            self._steps.clear()
+            self._fits.clear()
+        steps = np.frombuffer(b"".join(map(self._steps.__getitem__, chunks)), dtype=np.int16)
         first = steps[1:].copy()
         first[0] += steps[0]  # the space in front comes with the first character
         return first
