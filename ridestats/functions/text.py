@@ -2,10 +2,11 @@
 
 Trip times arrive as ``month/day/year hour:minute:second`` text and weather
 dates as ``year-month-day`` text, both with optional zero padding. A text is
-valid only when the whole of it has that form with ASCII digits and names a
-real calendar day.
+valid only when the whole of it has that form and names a real calendar day.
+Digits are ASCII, but times may hold other decimal digits, such as full-width
+ones, wherever any digit from 0 to 9 can stand; they count by their value.
 
-Each check is a single regular-expression match: the calendar itself (month
+Each check is a regular-expression match: the calendar itself (month
 lengths, and 29 February only in leap years) is part of the pattern, so no
 number is parsed and no timestamp is built to decide validity, and no time
 zone can shift a value. The ISO day of a valid text is rewritten from the
@@ -15,6 +16,9 @@ expression and stays inside whole-stage code generation.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,6 +63,15 @@ _YEAR_MONTH_DAY = (
 # A real time: month/day/year, one or more white-space characters, h:m:s.
 TRIP_TIME_PATTERN = rf"\A{_MONTH_DAY_YEAR}{WHITE_SPACE}+{_CLOCK}\z"
 
+# The form of such a time if other decimal digits stand where any digit can.
+_ANY_DIGITS_TIME_PATTERN = (
+    r"\A(?:1[0-2]|0?[1-9])/(?:3[01]|[12]\p{Nd}|0?[1-9]| [1-9])/\p{Nd}{4}"
+    rf"{WHITE_SPACE}+(?:2[0-3]|[01]?\p{{Nd}}):[0-5]?\p{{Nd}}:[0-5]?\p{{Nd}}\z"
+)
+# All other decimal digits, and the ASCII digits of the same values.
+_OTHER_DIGITS = "".join(c for c in map(chr, range(128, sys.maxunicode + 1)) if unicodedata.category(c) == "Nd")
+_THEIR_VALUES = "".join(str(unicodedata.decimal(c)) for c in _OTHER_DIGITS)
+
 # A real date: year-month-day.
 WEATHER_DATE_PATTERN = rf"\A{_YEAR_MONTH_DAY}\z"
 
@@ -83,9 +96,20 @@ def _field(text: Column, sep: str, position: int) -> Column:
     return F.substring_index(F.substring_index(text, sep, position), sep, -1)
 
 
+def _beyond_ascii(text: Column) -> Column:
+    return F.octet_length(text) > F.length(text)
+
+
+def _ascii_digits(text: Column) -> Column:
+    """The text with ASCII digits in place of other decimal digits."""
+    return F.when(_beyond_ascii(text), F.translate(text, _OTHER_DIGITS, _THEIR_VALUES)).otherwise(text)
+
+
 def is_trip_time(c: Column | str) -> Column:
     """True when a trip time text is a real ``M/D/Y h:m:s`` time; false for null."""
-    return F.coalesce(_as_col(c).rlike(TRIP_TIME_PATTERN), F.lit(False))
+    text = _as_col(c)
+    other = _beyond_ascii(text) & text.rlike(_ANY_DIGITS_TIME_PATTERN) & _ascii_digits(text).rlike(TRIP_TIME_PATTERN)
+    return F.coalesce(text.rlike(TRIP_TIME_PATTERN) | other, F.lit(False))
 
 
 def start_day_of_valid(c: Column | str) -> Column:
@@ -94,13 +118,13 @@ def start_day_of_valid(c: Column | str) -> Column:
     Use after filtering with ``is_trip_time``; the check is not repeated. The
     fields are cut at the slashes with plain string functions.
     """
-    text = _as_col(c)
+    text = _ascii_digits(_as_col(c))
     return _iso(F.substring(_field(text, "/", 3), 1, 4), _field(text, "/", 1), _field(text, "/", 2))
 
 
 def start_hour_of_valid(c: Column | str) -> Column:
     """Hour of day (0-23) of a trip time text already known to be valid."""
-    return F.regexp_extract(_as_col(c), rf"{WHITE_SPACE}([0-9]{{1,2}}):[0-9]{{1,2}}:[0-9]{{1,2}}\z", 1).cast("int")
+    return F.regexp_extract(_ascii_digits(_as_col(c)), rf"{WHITE_SPACE}([0-9]{{1,2}}):[0-9]{{1,2}}:[0-9]{{1,2}}\z", 1).cast("int")
 
 
 def seconds_of_valid(c: Column | str) -> Column:
@@ -110,7 +134,7 @@ def seconds_of_valid(c: Column | str) -> Column:
     slashes, the clock is the last ``h:m:s`` group, and the count is day
     number times 86,400 plus the clock, so no daylight-saving gap can shift it.
     """
-    text = _as_col(c)
+    text = _ascii_digits(_as_col(c))
     clock = F.regexp_extract(text, r"([0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})\z", 1)
     day = F.make_date(
         F.substring(_field(text, "/", 3), 1, 4).try_cast("int"),

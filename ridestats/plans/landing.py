@@ -79,7 +79,13 @@ def lacking_sources(spark: SparkSession, tables: str, folder: str | None = None)
 
 
 def pending_inputs(spark: SparkSession, tables: str) -> DataFrame:
-    """Wanted landing names whose file is not landed yet, with their kind."""
+    """Wanted landing names whose file is not landed yet, with their kind.
+
+    Requests without a landing name are listed in the run folder.
+    """
+    requests = read_input(spark, tables, FETCH_REQUESTS)
+    store = TableStore(spark, run_folder(spark, "pending_inputs"))
+    report(store, landing.nameless(requests), "nameless_requests", "requests lack a part of their landing name")
     return pending_requests(spark, tables).select("landing_name", "kind")
 
 
@@ -109,15 +115,16 @@ def row_ordinal(spark: SparkSession, tables: str) -> DataFrame:
 def zip_ingest(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
     """Read the trip member of each latest archive and land it as a CSV file named by the member.
 
-    Archives that do not open or lack the member yield no rows; all of them are
-    listed in the run folder. Returns the landed files read back.
+    Archives that do not open, lack the member or hold a damaged one yield no rows;
+    all of them are listed in the run folder. Returns the landed files read back.
     """
     run = run_folder(spark, "zip_ingest")
     target = target or run + "/landed"
     latest = arch.latest_archives(read_input(spark, tables, TRIP_ARCHIVES))
-    unusable = arch.audit_archives(latest).where(F.col("outcome") != "ok")
+    tasks = _archive_tasks(spark, latest)
+    unusable = arch.count_members(latest, tasks).where(F.col("outcome") != "ok")
     report(TableStore(spark, run), unusable, "unusable_archives", "archives are not usable")
-    rows = arch.read_archives(latest, _archive_tasks(spark, latest))
+    rows = arch.read_archives(latest, tasks)
     land_csv(spark, rows, target, TRIP_FIELDS, colocated=True)
     return scan_landed_csv(spark, target, TRIP_FIELDS)
 

@@ -73,8 +73,9 @@ def test_weather_dates(spark):
 
 
 def test_iso_day_takes_the_text_as_written(spark):
-    got = _eval(spark, ["3/13/2016 02:30:00", "12/31/2015 23:59:59", "5/ 1/2016 8:5:0", "2/30/2016 1:1:1"], iso_day)
-    assert got == ["2016-03-13", "2015-12-31", "2016-05-01", None]
+    texts = ["3/13/2016 02:30:00", "12/31/2015 23:59:59", "5/ 1/2016 8:5:0", "2/30/2016 1:1:1", "5/1２/２０１６ 8:5:0", "５/1/2016 8:5:0"]
+    got = _eval(spark, texts, iso_day)
+    assert got == ["2016-03-13", "2015-12-31", "2016-05-01", None, "2016-05-12", None]
     assert _eval(spark, ["2016-5-4", "2016-05-04", "05/04/2016"], weather_day) == ["2016-05-04", "2016-05-04", None]
 
 
@@ -86,9 +87,6 @@ def test_numeric_text(spark):
 
 
 def _strptime_ok(text, fmt):
-    # strptime also takes non-ASCII digits; only white space may be non-ASCII.
-    if any(not c.isascii() and not c.isspace() for c in text):
-        return False
     try:
         datetime.strptime(text, fmt)
         return True
@@ -102,11 +100,11 @@ _time_texts = st.text(alphabet="0123456789/: \t\u00a0\u3000\x1c\u2009", min_size
 _time_like = st.builds(
     lambda m, d, y, h, mi, s, sep: f"{m}/{d}/{y}{sep}{h}:{mi}:{s}",
     st.sampled_from(["1", "01", "2", "02", "9", "12", "13", "0", "00", " 5"]),
-    st.sampled_from(["1", "01", "28", "29", "30", "31", "32", "0", " 7", "00"]),
-    st.sampled_from(["2016", "2015", "1900", "2000", "0000", "0001", "16", "20160"]),
-    st.sampled_from(["0", "00", "9", "23", "24", "019"]),
-    st.sampled_from(["0", "00", "59", "60", "5"]),
-    st.sampled_from(["0", "00", "59", "60", "61", "7"]),
+    st.sampled_from(["1", "01", "28", "29", "30", "31", "32", "0", " 7", "00", "2９", "3１", "０1", "５"]),
+    st.sampled_from(["2016", "2015", "1900", "2000", "0000", "0001", "16", "20160", "２０１６", "19٠0", "𝟐𝟎15"]),
+    st.sampled_from(["0", "00", "9", "23", "24", "019", "1９", "2３", "９"]),
+    st.sampled_from(["0", "00", "59", "60", "5", "5９", "５", "５9"]),
+    st.sampled_from(["0", "00", "59", "60", "61", "7", "٣", "4٣"]),
     st.sampled_from([" ", "  ", "\t", "", " \t ", "\u00a0", "\u2028", "\x1f", "\u200b"]),
 )
 
