@@ -507,3 +507,32 @@ DURATION_MISMATCH_SQL = _BASE + f"""
 SELECT *, {number('tripduration')} - elapsed_seconds AS difference FROM judged
 WHERE abs({number('tripduration')} - elapsed_seconds) > 60
 """
+
+# Every month's trips added to those of the months before it.
+MONTHLY_LOADS_SQL = _BASE + """
+, days AS (
+  SELECT substr(source_file, 1, 6) AS load_month, weather_date, count(*) AS n, sum(duration) AS total, count(duration) AS timed
+  FROM prepared WHERE weather_date IN (SELECT date FROM readings) GROUP BY ALL
+), so_far AS (
+  SELECT load_month, weather_date, n, timed, total,
+         sum(n) OVER w AS all_n, sum(total) OVER w AS all_total, sum(timed) OVER w AS all_timed
+  FROM days WINDOW w AS (PARTITION BY weather_date ORDER BY load_month)
+)
+SELECT load_month, weather_date, CAST(all_n - n AS BIGINT) AS rides_before, CAST(all_n AS BIGINT) AS ride_count,
+       CASE WHEN all_timed > timed THEN (all_total - coalesce(total, 0)) / (all_timed - timed) END AS duration_before,
+       CASE WHEN all_timed > 0 THEN all_total / all_timed END AS avg_trip_duration
+FROM so_far
+"""
+
+WEATHER_REVISIONS_SQL = _BASE + f"""
+, history AS ({WEATHER_UPSERT_SQL}),
+revised AS (
+  SELECT weather_date, any_value(h.tavg) AS avg_temperature, count(*) AS ride_count, avg(duration) AS avg_trip_duration
+  FROM prepared JOIN history h ON h.station = '{STATION}' AND h.day = weather_date GROUP BY weather_date
+)
+SELECT r.weather_date, CASE WHEN s.weather_date IS NULL THEN 'added' ELSE 'revised' END AS change,
+       s.avg_temperature AS old_temperature, r.avg_temperature, r.ride_count, r.avg_trip_duration
+FROM revised r LEFT JOIN summary s USING (weather_date)
+WHERE s.weather_date IS NULL OR (s.avg_temperature IS NULL) <> (r.avg_temperature IS NULL)
+   OR abs(s.avg_temperature - r.avg_temperature) > 1e-9
+"""

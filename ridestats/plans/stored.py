@@ -1,4 +1,4 @@
-"""Jobs that maintain stored tables: weather history, refreshed summary, exports.
+"""Jobs that maintain stored tables: weather history, appended trips, exports.
 
 Stored tables live under a folder the caller names; when none is named, a
 new run folder below the session's shared ``spark.checkpoint.dir`` is used.
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ridestats.operators import daily, prepare, report, upsert
 from ridestats.session import TRIP_ROWS, WEATHER_LANDED, WEATHER_RESPONSES, read_input, run_folder
 from ridestats.sources import files
+from ridestats.sources.batches import BatchTable
 from ridestats.sources.snapshots import SnapshotTable
 from ridestats.sources.tables import TableStore
 
@@ -44,30 +45,6 @@ def weather_upsert(spark: SparkSession, tables: str, folder: str | None = None)
     return table.current().select(*upsert.HISTORY_COLUMNS)
 
 
-def daily_refresh(
-    spark: SparkSession,
-    tables: str,
-    station: str = "KTQ01",
-    first: str = "2016-05-01",
-    last: str = "2016-05-31",
-    folder: str | None = None,
-) -> DataFrame:
-    """Recompute the stored daily summary for days ``first`` to ``last`` only.
-
-    Days in range take their newly computed rows (a day with none is
-    removed); days outside keep their stored rows. Returns the stored rows in
-    range after the refresh.
-    """
-    table = SnapshotTable(spark, f"{folder or run_folder(spark, 'daily_refresh')}/daily_summary")
-    in_range = F.col("weather_date").between(first, last)
-    trips = read_input(spark, tables, TRIP_ROWS)
-    fresh = daily.daily_summary(trips, read_input(spark, tables, WEATHER_LANDED), station).where(in_range)
-    stored = table.current(SUMMARY_SCHEMA)
-    content = fresh if stored is None else stored.where(~in_range).unionByName(fresh)
-    table.commit(content)
-    return table.current(SUMMARY_SCHEMA).where(in_range)
-
-
 def report_export(
     spark: SparkSession, tables: str, station: str = "KTQ01", folder: str | None = None
 ) -> DataFrame:
@@ -93,6 +70,12 @@ def append_prepared_trips(spark: SparkSession, tables: str, store: TableStore, n
     store.append(prepare.prepare_trips(read_input(spark, tables, TRIP_ROWS)), name)
 
 
+def append_run(spark: SparkSession, tables: str, table: BatchTable, run: int) -> None:
+    """Append the prepared trips of each file as a batch of ``run``; repeating it adds only what is not complete."""
+    trips = prepare.prepare_trips(read_input(spark, tables, TRIP_ROWS)).withColumn("run", F.lit(run))
+    table.append(trips, F.concat_ws("/", "run", "source_file"))
+
+
 def store_prepared_weather(spark: SparkSession, tables: str, store: TableStore, name: str) -> None:
     """Store the prepared weather as the named table."""
     store.replace(prepare.prepare_weather(read_input(spark, tables, WEATHER_LANDED)), name)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from ridestats.plans import jobs, landing, stored, streams
+from ridestats.plans import jobs, landing, loads, stored, streams
 from ridestats.plans import reference_sql as ref
 from tests.compare import duckdb_rows, same_rows
 
@@ -61,7 +61,9 @@ CASES = {
     "response_audit": (landing.response_audit, ref.RESPONSE_AUDIT_SQL),
     "observation_ingest": (landing.observation_ingest, ref.OBSERVATION_INGEST_SQL),
     "weather_upsert": (stored.weather_upsert, ref.WEATHER_UPSERT_SQL),
-    "daily_refresh": (stored.daily_refresh, ref.DAILY_REFRESH_SQL),
+    "daily_refresh": (loads.daily_refresh, ref.DAILY_REFRESH_SQL),
+    "monthly_loads": (loads.monthly_loads, ref.MONTHLY_LOADS_SQL),
+    "weather_revisions": (loads.weather_revisions, ref.WEATHER_REVISIONS_SQL),
     "streaming_trip_ingest": (streams.streaming_trip_ingest, ref.PREPARE_TRIPS_SQL),
     "streaming_daily_summary": (streams.streaming_daily_summary, ref.DAILY_SUMMARY_SQL),
     "streaming_weather_upsert": (streams.streaming_weather_upsert, ref.WEATHER_UPSERT_SQL),
@@ -108,6 +110,7 @@ ODD_CASES = [
     "observation_ingest",
     "pending_inputs",
     "monthly_summary",
+    "weather_revisions",
     "daily_summary_by_user_type",
     "hourly_rides",
     "duration_mismatch",

@@ -31,30 +31,6 @@ def test_scan_without_schema_in_both_formats(spark, sf001, scratch):
         assert expected.exceptAll(back.select(*expected.columns)).count() == 0
 
 
-def test_daily_refresh_is_idempotent_and_local(spark, sf001, scratch):
-    first = sorted(stored.daily_refresh(spark, sf001, folder=scratch).collect())
-    again = sorted(stored.daily_refresh(spark, sf001, folder=scratch).collect())
-    assert first == again
-    june = sorted(stored.daily_refresh(spark, sf001, first="2016-06-01", last="2016-06-30", folder=scratch).collect())
-    table = SnapshotTable(spark, os.path.join(scratch, "daily_summary")).current(stored.SUMMARY_SCHEMA)
-    assert sorted(table.collect()) == sorted(first + june)
-    summary = jobs.daily_summary(spark, sf001)
-    in_may = summary.where(F.col("weather_date").between("2016-05-01", "2016-05-31"))
-    assert sorted(in_may.collect()) == first
-
-
-def test_refresh_removes_days_without_a_new_row(spark, sf001, scratch):
-    table = SnapshotTable(spark, os.path.join(scratch, "daily_summary"))
-    stale = spark.createDataFrame(
-        [("2016-05-15", 1.0, 1.0, 1), ("1999-01-01", 2.0, 2.0, 2)], stored.SUMMARY_SCHEMA
-    )
-    table.commit(stale)
-    # A range whose days have no trips: the stale day in it goes, the one outside stays.
-    rows = stored.daily_refresh(spark, sf001, station="NO_SUCH_STATION", folder=scratch).collect()
-    assert rows == []
-    assert [r.weather_date for r in table.current(stored.SUMMARY_SCHEMA).collect()] == ["1999-01-01"]
-
-
 def test_unfinished_version_is_never_read(spark, scratch):
     table = SnapshotTable(spark, os.path.join(scratch, "t"))
     table.commit(spark.createDataFrame([(1,)], "x int"))
