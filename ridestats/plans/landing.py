@@ -28,7 +28,8 @@ from ridestats.session import (
 )
 from ridestats.sources import archives as arch
 from ridestats.sources import files, responses as resp
-from ridestats.sources.csv import land_csv, scan_landed_csv
+from ridestats.sources.csv import land_csv
+from ridestats.sources.records import scan_landed, scan_records
 from ridestats.sources.tables import TableStore
 
 # Most tasks used to open archives at once.
@@ -126,7 +127,19 @@ def zip_ingest(spark: SparkSession, tables: str, target: str | None = None) -> D
     report(TableStore(spark, run), unusable, "unusable_archives", "archives are not usable")
     rows = arch.read_archives(latest, tasks)
     land_csv(spark, rows, target, TRIP_FIELDS, colocated=True)
-    return scan_landed_csv(spark, target, TRIP_FIELDS)
+    return scan_landed(spark, target, TRIP_FIELDS, TableStore(spark, run))
+
+
+def land_plain_csv(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Land the unzipped trip CSV files at ``source`` under their names, their records numbered from zero.
+
+    A large file is read by many tasks, also if values hold line breaks. Earlier
+    copies in ``target`` are replaced. Returns the landed files read back.
+    """
+    run = run_folder(spark, "land_plain_csv")
+    target = target or run + "/landed"
+    land_csv(spark, scan_records(spark, source, TRIP_FIELDS, TableStore(spark, run)), target, TRIP_FIELDS)
+    return scan_landed(spark, target, TRIP_FIELDS, TableStore(spark, run + "/read_back"))
 
 
 def json_records(spark: SparkSession, tables: str) -> DataFrame:
@@ -151,10 +164,11 @@ def observation_ingest(spark: SparkSession, tables: str) -> DataFrame:
 
 def csv_landing(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
     """Write the distinct landed weather rows back as one CSV file per source file."""
-    target = target or run_folder(spark, "csv_landing") + "/landed"
+    run = run_folder(spark, "csv_landing")
+    target = target or run + "/landed"
     rows = prepare.drop_copies(read_input(spark, tables, WEATHER_LANDED))
     land_csv(spark, rows, target, WEATHER_FILE_FIELDS)
-    return scan_landed_csv(spark, target, WEATHER_FILE_FIELDS)
+    return scan_landed(spark, target, WEATHER_FILE_FIELDS, TableStore(spark, run))
 
 
 def _number_text(c: str):
