@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridestats import functions as fn
@@ -146,18 +146,34 @@ def prepare_weather(spark: SparkSession, tables: str, folder: str | None = None)
 # ---------------------------------------------------------------- the day join
 
 
-def trips_with_weather(spark: SparkSession, tables: str, station: str = STATION) -> DataFrame:
+def trips_with_weather(
+    spark: SparkSession, tables: str, station: str = STATION, folder: str | None = None
+) -> DataFrame:
     """Every prepared trip paired with every reading of ``station`` on its day, stored.
 
     The readings, a small table, are stored once and then counted and joined.
-    The numbers of trips, readings and pairs go to the run log.
+    Trips and pairs are counted while the pairs are written; all three numbers
+    go to the run log. With a work ``folder``, the trips and readings prepared
+    there are used as they are, and the pairs are stored there.
     """
     store = _store(spark, "trips_with_weather")
-    trips = prepare.prepare_trips(_trips(spark, tables)).drop("trip_id")
-    readings = prepare.prepare_weather(_weather(spark, tables).where(F.col("station") == station))
+    trips = inputs.stored(spark, folder, inputs.PREPARED_TRIPS)
+    if trips is None:
+        trips = prepare.prepare_trips(inputs.trip_rows(spark, tables, folder))
+    readings = inputs.stored(spark, folder, inputs.PREPARED_WEATHER)
+    if readings is None:
+        readings = prepare.prepare_weather(inputs.weather_rows(spark, tables, folder))
+    readings = readings.where(F.col("station") == station)
     readings = store.materialize(joins.prefixed(readings.drop("reading_id")), "readings")
-    pairs = store.materialize(joins.join_by_key(trips, readings, "weather_date", "wx_date"), "trips_with_weather")
-    counts = {"trips": trips.count(), "readings": readings.count(), "joined_rows": pairs.count()}
+    seen, joined = Observation(), Observation()
+    counted = trips.drop("trip_id").observe(seen, F.count(F.lit(1)).alias("n"))
+    pairs = joins.join_by_key(counted, readings, "weather_date", "wx_date").observe(joined, F.count(F.lit(1)).alias("n"))
+    pairs = inputs.store(spark, pairs, folder or store.root, inputs.TRIPS_WITH_WEATHER)
+    counts = {"trips": None, "readings": readings.count(), "joined_rows": 0}
+    if counts["readings"]:
+        counts |= {"trips": seen.get["n"], "joined_rows": joined.get["n"]}
+    else:  # Spark leaves the trips unread if there is nothing to join them with
+        counts["trips"] = trips.count()
     record(spark, store, "trips_with_weather", counts)
     return pairs
 

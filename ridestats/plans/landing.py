@@ -175,7 +175,7 @@ def _number_text(c: str):
     return F.col(c).cast("string")
 
 
-def _land_trips(spark: SparkSession, archives: DataFrame, pending: DataFrame, target: str, work: TableStore) -> DataFrame:
+def land_trips(spark: SparkSession, archives: DataFrame, pending: DataFrame, target: str, work: TableStore) -> DataFrame:
     """Unzip the latest archive of each pending trip name into ``target``; one outcome row per name."""
     names = pending.where(F.col("kind") == "trips").select(
         "landing_name", arch.archive_for(F.col("landing_name")).alias("archive_name")
@@ -205,7 +205,7 @@ def _land_trips(spark: SparkSession, archives: DataFrame, pending: DataFrame, ta
     )
 
 
-def _land_weather(spark: SparkSession, responses: DataFrame, pending: DataFrame, target: str, work: TableStore) -> DataFrame:
+def land_weather(spark: SparkSession, responses: DataFrame, pending: DataFrame, target: str, work: TableStore) -> DataFrame:
     """Flatten the latest usable response of each pending weather range into ``target``."""
     key = ["station", "period_start", "period_end"]
     names = pending.where(F.col("kind") == "weather").select("landing_name", *key)
@@ -262,8 +262,8 @@ def land_sources(
     target = target or f"{folder or run}/{inputs.LANDED}"
     files.mkdirs(spark, target)
     pending = work.materialize(pending_requests(spark, tables, target), "pending")
-    trips = _land_trips(spark, inputs.trip_archives(spark, tables, folder), pending, target, work)
-    weather = _land_weather(spark, inputs.weather_responses(spark, tables, folder), pending, target, work)
+    trips = land_trips(spark, inputs.trip_archives(spark, tables, folder), pending, target, work)
+    weather = land_weather(spark, inputs.weather_responses(spark, tables, folder), pending, target, work)
     return work.materialize(trips.unionByName(weather), "landing_outcomes")
 
 

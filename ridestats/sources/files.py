@@ -75,7 +75,7 @@ def move_replacing(spark: SparkSession, src: str, dst: str) -> None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create or replace a small UTF-8 text file (used for header-only files)."""
+    """Create or replace a small UTF-8 text file (header-only files, notes on how a table is stored)."""
     out = _fs(spark, path).create(_path(spark, path), True)
     try:
         out.write(bytearray(text.encode("utf-8")))
@@ -83,6 +83,17 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small UTF-8 text file, or None if it does not exist."""
+    if not exists(spark, path):
+        return None
+    source = _fs(spark, path).open(_path(spark, path))
+    try:
+        return _jvm(spark).org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    finally:
+        source.close()
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a staging folder that the calling job created in this run."""
     _fs(spark, path).delete(_path(spark, path), True)

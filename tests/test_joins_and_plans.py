@@ -1,8 +1,10 @@
 """Join strategy, partition independence and the shape of the flagship plan."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from ridestats.operators import daily, joins, prepare
+from ridestats.plans import jobs
 from ridestats.session import read_input
 
 
@@ -51,3 +53,11 @@ def test_trip_landing_name_is_null_without_a_shard(spark):
     df = spark.createDataFrame([("2016-05-01", 3), ("2016-05-01", None), (None, 1)], "s string, k int")
     got = [r[0] for r in df.select(trip_landing_name("s", "k")).collect()]
     assert got == ["201605-bikeshare-tripdata-0003.csv", None, None]
+
+
+@pytest.mark.parametrize("station", ["KTQ01", "NO_SUCH_STATION"])
+def test_trips_and_pairs_are_counted_while_written(spark, sf001, caplog, station):
+    caplog.set_level("INFO", "ridestats")
+    pairs = jobs.trips_with_weather(spark, sf001, station)
+    trips = prepare.prepare_trips(read_input(spark, sf001, "trip_rows")).count()
+    assert f"trips={trips}," in caplog.text and caplog.text.rstrip().endswith(f"joined_rows={pairs.count()}")
