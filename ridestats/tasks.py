@@ -15,3 +15,7 @@ from pyspark import cloudpickle
 def ship_by_value(module_name: str) -> None:
     """Pickle the functions of ``module_name`` by value when Spark sends them to tasks."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+# Modules are shipped whole where a task refers to them, with the functions they import.
+ship_by_value(__name__)
