@@ -11,7 +11,6 @@ single text longer than the bound makes a slice of its own).
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -67,12 +66,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-@functools.lru_cache(maxsize=8)
+_KNOWN_POWERS: dict[int, np.ndarray] = {}
+
+
 def _powers(base: int, size: int) -> np.ndarray:
-    """1, base, base**2 and so on, modulo 2**64."""
-    powers = np.full(size, base, dtype=np.uint64)
-    powers[0] = 1
-    return np.multiply.accumulate(powers, out=powers)
+    """1, base, base**2 and so on, modulo 2**64, at least ``size`` of them."""
+    if len(_KNOWN_POWERS.get(base, ())) < size:
+        powers = np.full(size, base, dtype=np.uint64)
+        powers[0] = 1
+        _KNOWN_POWERS[base] = np.multiply.accumulate(powers, out=powers)
+    return _KNOWN_POWERS[base]
 
 
 class RunHasher:
