@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridestats.functions import weather_day
-from ridestats.operators import daily, planning, report
+from ridestats.operators import daily, fleet, planning, report
 from ridestats.plans.jobs import STATION
 from ridestats.plans.runlog import record
 from ridestats.session import TRIP_ROWS, WEATHER_LANDED, WEATHER_STATIONS, read_input, run_folder
@@ -40,6 +40,17 @@ def station_bike_needs(spark: SparkSession, tables: str) -> DataFrame:
     return planning.station_bike_needs(read_input(spark, tables, TRIP_ROWS))
 
 
+def bike_relocations(spark: SparkSession, tables: str) -> DataFrame:
+    """Every time a bike was moved between two rides: from where, to where, and when it stood still."""
+    return fleet.bike_relocations(read_input(spark, tables, TRIP_ROWS))
+
+
+def bike_drift(spark: SparkSession, tables: str, rides_per_bike: int = 30) -> DataFrame:
+    """Per station the share of all bikes that it would hold if riders alone moved them."""
+    store = TableStore(spark, run_folder(spark, "bike_drift"))
+    return fleet.bike_drift(read_input(spark, tables, TRIP_ROWS), rides_per_bike, store)
+
+
 def ride_forecast(
     spark: SparkSession, tables: str, station: str = STATION, first_day: str = "2017-01-01"
 ) -> DataFrame:

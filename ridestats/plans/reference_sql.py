@@ -508,6 +508,19 @@ SELECT *, {number('tripduration')} - elapsed_seconds AS difference FROM judged
 WHERE abs({number('tripduration')} - elapsed_seconds) > 60
 """
 
+BIKE_RELOCATIONS_SQL = _BASE + f"""
+, bike_rides AS (
+  SELECT source_file, _c0, bikeid, start_station_id, end_station_id,
+         make_timestamp({_seconds('starttime')} * 1000000) AS starts, make_timestamp({_seconds('stoptime')} * 1000000) AS stops
+  FROM prepared WHERE bikeid IS NOT NULL
+), pairs_of_rides AS (
+  SELECT *, lag(end_station_id) OVER w AS from_station, lag(stops) OVER w AS parked_at
+  FROM bike_rides WINDOW w AS (PARTITION BY bikeid ORDER BY starts, stops, source_file, _c0)
+)
+SELECT source_file, _c0, bikeid, from_station, start_station_id AS to_station, parked_at, starts AS next_ride_at
+FROM pairs_of_rides WHERE from_station <> start_station_id AND starts >= parked_at
+"""
+
 # Every month's trips added to those of the months before it.
 MONTHLY_LOADS_SQL = _BASE + """
 , days AS (

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from ridestats.operators import daily, prepare, report, upsert
 from ridestats.session import TRIP_ROWS, WEATHER_LANDED, WEATHER_RESPONSES, read_input, run_folder
 from ridestats.sources import files
-from ridestats.sources.batches import BatchTable
+from ridestats.sources import responses as resp
+from ridestats.sources.batches import BATCH, BatchTable
 from ridestats.sources.snapshots import SnapshotTable
 from ridestats.sources.tables import TableStore
 
@@ -45,6 +46,27 @@ def weather_upsert(spark: SparkSession, tables: str, folder: str | None = None)
     return table.current().select(*upsert.HISTORY_COLUMNS)
 
 
+def store_weather_records(responses: DataFrame, folder: str) -> DataFrame:
+    """Add the records of all responses not stored yet, with every field they have; returns the whole table.
+
+    The table gains a column when the service adds a field. If a field comes as
+    text after it was stored as numbers, or the other way round, its new values
+    go to a column of their own, named after the type.
+    """
+    table = BatchTable(responses.sparkSession, f"{folder}/weather_records", grows=True)
+    stored = table.read()
+    if stored is not None:
+        responses = responses.join(stored.select("response_id").distinct(), "response_id", "left_anti")
+    records = resp.all_records(responses.dropDuplicates(["response_id"]), "response_id")
+    if stored is not None:
+        before, now = dict(stored.dtypes), dict(records.dtypes)
+        clashes = {c: f"{c}_{kind}" for c, kind in now.items() if before.get(c, kind) != kind}
+        records = records.withColumnsRenamed(clashes)
+    table.append(records, f"run-{len(table.batches()) + 1}")
+    found = table.read()
+    return (records if found is None else found).drop(BATCH)
+
+
 def report_export(
     spark: SparkSession, tables: str, station: str = "KTQ01", folder: str | None = None
 ) -> DataFrame:

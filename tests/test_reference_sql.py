@@ -2,7 +2,7 @@
 
 import pytest
 
-from ridestats.plans import jobs, landing, loads, stored, streams
+from ridestats.plans import jobs, landing, loads, planning, stored, streams
 from ridestats.plans import reference_sql as ref
 from tests.compare import duckdb_rows, same_rows
 
@@ -61,6 +61,7 @@ CASES = {
     "response_audit": (landing.response_audit, ref.RESPONSE_AUDIT_SQL),
     "observation_ingest": (landing.observation_ingest, ref.OBSERVATION_INGEST_SQL),
     "weather_upsert": (stored.weather_upsert, ref.WEATHER_UPSERT_SQL),
+    "bike_relocations": (planning.bike_relocations, ref.BIKE_RELOCATIONS_SQL),
     "daily_refresh": (loads.daily_refresh, ref.DAILY_REFRESH_SQL),
     "monthly_loads": (loads.monthly_loads, ref.MONTHLY_LOADS_SQL),
     "weather_revisions": (loads.weather_revisions, ref.WEATHER_REVISIONS_SQL),
@@ -111,6 +112,7 @@ ODD_CASES = [
     "pending_inputs",
     "monthly_summary",
     "weather_revisions",
+    "bike_relocations",
     "daily_summary_by_user_type",
     "hourly_rides",
     "duration_mismatch",

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from ridestats.operators import upsert
+from ridestats.plans import stored
 from ridestats.sources import responses as resp
 
 # Made-up response bodies covering a good envelope, an empty array, an error
@@ -58,3 +59,23 @@ def test_latest_fetch_wins_and_last_element_within_it(spark):
     fetched = [datetime(2018, 1, 3), datetime(2018, 1, 2), datetime(2018, 1, 1)]
     best = upsert.latest_fetched(upsert.fetched_candidates(_responses(spark, bodies, fetched))).collect()
     assert [(r.station, r.day, r.tavg) for r in best] == [("S1", "2016-05-01", 2.0)]
+
+
+def test_new_fields_become_columns(spark, scratch):
+    def replies(rows):
+        return spark.createDataFrame(rows, "response_id bigint, body string")
+
+    first = replies([(1, '{"data": [{"date": "d", "tavg": 5}, {"date": null, "tavg": null, "rhum": 3}]}'), (2, "cut {"), (3, '{"data": []}')])
+    then = replies([(1, '{"data": [{"date": "again"}]}'), (4, '{"data": [{"tavg": 1.5, "rhum": 0.5, "remark": "n", "more": {"a": 1}}]}')])
+    last = replies([(5, '{"data": [{"rhum": "low", "tavg": 2}]}')])
+    assert stored.store_weather_records(first, scratch).count() == 2
+    stored.store_weather_records(then, scratch)
+    found = stored.store_weather_records(last, scratch)
+    assert dict(found.dtypes)["tsun"] == "double"
+    rows = found.select("response_id", "position", "date", "tavg", "rhum", "remark", "more", "rhum_string").collect()
+    assert sorted(map(tuple, rows)) == [
+        (1, 0, "d", 5.0, None, None, None, None),
+        (1, 1, None, None, 3.0, None, None, None),
+        (4, 0, None, 1.5, 0.5, "n", '{"a":1}', None),
+        (5, 0, None, 2.0, None, None, None, "low"),
+    ]
