@@ -14,10 +14,10 @@ import argparse
 import inspect
 import sys
 
-from ridestats.plans import jobs, landing, planning, remote, stored, streams
+from ridestats.plans import fetching, jobs, landing, loads, planning, remote, stored, streams
 from ridestats.session import build_session
 
-_MODULES = [jobs, landing, planning, stored, streams, remote]
+_MODULES = [jobs, landing, loads, planning, stored, streams, remote, fetching]
 
 
 def available_jobs() -> dict:
