@@ -66,23 +66,18 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-_KNOWN_POWERS: dict[int, np.ndarray] = {}
-
-
 def _powers(base: int, size: int) -> np.ndarray:
-    """1, base, base**2 and so on, modulo 2**64, at least ``size`` of them."""
-    if len(_KNOWN_POWERS.get(base, ())) < size:
-        powers = np.full(size, base, dtype=np.uint64)
-        powers[0] = 1
-        _KNOWN_POWERS[base] = np.multiply.accumulate(powers, out=powers)
-    return _KNOWN_POWERS[base]
+    """1, base, base**2 and so on, modulo 2**64. Made anew for each slice, as keeping them would cost more memory than time."""
+    powers = np.full(size, base, dtype=np.uint64)
+    powers[0] = 1
+    return np.multiply.accumulate(powers, out=powers)
 
 
 class RunHasher:
     """Hashes of any byte ranges of one buffer, from one running sum over it."""
 
     def __init__(self, data: np.ndarray):
-        size = max(SLICE_BYTES, 1 << len(data).bit_length()) + 1
+        size = len(data) + 1
         self._sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(_BYTE_VALUES[data] * _powers(_BASE, size)[: len(data)], out=self._sums[1:])
         self._shifts = _powers(_BASE_INVERSE, size)
