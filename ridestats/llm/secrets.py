@@ -52,7 +52,7 @@ TOKEN_RULES = (
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]+", shortest=20),
     Rule("maps_key", r"AIza[A-Za-z0-9_-]+", shortest=39),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
-    Rule("url_password", r"[a-z]+://[A-Za-z0-9._-]+:[^\x20\x09-\x0D/@:]+@[A-Za-z0-9.-]+"),
+    Rule("url_password", r"(?<![a-z])[a-z]+://[A-Za-z0-9._-]+:[^\x20\x09-\x0D/@:]+@[A-Za-z0-9.-]+"),
 )
 
 RULES = BASE_RULES + TOKEN_RULES
@@ -141,6 +141,9 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
 
 _NO_SPANS = "cast(array() as array<struct<start:int,kind:int,end:int>>)"
+# Each addition to an array copies it, so matches are added up in blocks of this size.
+# Time then grows with their number, not with its square.
+_BLOCK = 128
 
 
 def _spans(rule: Rule, number: int) -> Column:
@@ -149,22 +152,45 @@ def _spans(rule: Rule, number: int) -> Column:
     The texts between the matches and the matches themselves give the positions.
     """
     pattern = F.lit(rule.pattern)
-    pieces = F.arrays_zip(
+    texts = F.arrays_zip(
         F.split("text", rule.pattern, -1).alias("gap"),
         F.regexp_extract_all("text", pattern, F.lit(0)).alias("match"),
         F.regexp_extract_all("text", pattern, F.lit(rule.group)).alias("value"),
     )
+    sizes = F.transform(
+        texts,
+        lambda t: F.struct(
+            F.length(t["gap"]).alias("gap"),
+            F.coalesce(F.length(t["match"]), F.lit(0)).alias("match"),
+            F.coalesce(F.length(t["value"]) >= rule.shortest, F.lit(False)).alias("long_enough"),
+        ),
+    )
 
     def add(done: Column, piece: Column) -> Column:
-        start = done["at"] + F.length(piece["gap"])
-        end = start + F.coalesce(F.length(piece["match"]), F.lit(0))
+        start = done["at"] + piece["gap"]
+        end = start + piece["match"]
         span = F.struct(start.alias("start"), F.lit(number).alias("kind"), end.alias("end"))
-        long_enough = F.coalesce(F.length(piece["value"]) >= rule.shortest, F.lit(False))
-        spans = F.when(long_enough, F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
+        spans = F.when(piece["long_enough"], F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
         return F.struct(end.alias("at"), spans.alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), F.expr(_NO_SPANS).alias("spans"))
-    return F.aggregate(pieces, start, add, lambda done: done["spans"])
+    def all_spans(pieces: Column) -> Column:
+        def block(n: Column) -> Column:
+            return F.slice(pieces, n * _BLOCK + 1, F.lit(_BLOCK))
+
+        def next_start(starts: Column, n: Column) -> Column:
+            end = F.aggregate(block(n), F.element_at(starts, -1), lambda at, piece: at + piece["gap"] + piece["match"])
+            return F.concat(starts, F.array(end))
+
+        def block_spans(n: Column, at: Column) -> Column:
+            start = F.struct(at.alias("at"), F.expr(_NO_SPANS).alias("spans"))
+            return F.coalesce(F.aggregate(block(n), start, add, lambda done: done["spans"]), F.expr(_NO_SPANS))
+
+        blocks = F.sequence(F.lit(0), F.floor((F.size(pieces) - 1) / _BLOCK).cast("int"))
+        starts = F.aggregate(blocks, F.array(F.lit(0)), next_start)
+        return F.flatten(F.zip_with(blocks, starts, block_spans))
+
+    # As the variable of a function, the pieces are computed once and not for each block.
+    return F.get(F.transform(F.array(sizes), all_spans), F.lit(0))
 
 
 def find_secrets(docs: DataFrame, found: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
