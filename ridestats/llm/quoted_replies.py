@@ -24,26 +24,31 @@ from ridestats.sources.tables import TableStore
 _MARKS = r"^(?:[ \t]*>)+"
 # Signs, and letters of scripts that are written without spaces, count as words of their own.
 _SINGLE = r"[^\p{L}\p{M}\p{N}\s]|[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]"
-# Parts of passages are looked up by their first words, as many of these as they have.
-_RUNS = (8, 4, 2, 1)
+# Parts of passages are looked up by their first 8, 4, 2 or 1 words, as many as they have.
+_RUNS = ("run_8", "run_4", "run_2", "run_1")
 
 
 def _passages(text: Column) -> Column:
     """The passages of a text in order, as structs of level and text."""
 
-    def add(done: Column, line: Column) -> Column:
+    def read(line: Column) -> Column:
         marks = F.regexp_extract(line, _MARKS, 0)
-        level = F.length(F.regexp_replace(marks, "[^>]", ""))
         said = F.regexp_replace(F.regexp_replace(line, _MARKS, ""), r"^ |\r$", "")
-        last = F.element_at(done, -1)
-        goes_on = (last["level"] == level) & (F.trim(said) != "") & (F.trim(last["said"]) != "")
-        longer = F.struct(level.alias("level"), F.concat(last["said"], F.lit("\n"), said).alias("said"))
-        return F.when(goes_on, F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))).otherwise(
-            F.concat(done, F.array(F.struct(level.alias("level"), said.alias("said"))))
-        )
+        return F.struct(F.length(F.regexp_replace(marks, "[^>]", "")).alias("level"), said.alias("said"))
 
-    nothing = F.expr("array(named_struct('level', -1, 'said', ''))")
-    return F.filter(F.aggregate(F.split(F.coalesce(text, F.lit("")), "\n"), nothing, add), lambda p: F.trim(p["said"]) != "")
+    def write(line: Column, before: Column) -> Column:
+        """Lines of a passage are never empty, so an empty line can stand between passages."""
+        goes_on = (line["level"] == before["level"]) & (F.trim(before["said"]) != "")
+        start = F.when(goes_on, "\n").otherwise(F.concat(F.lit("\n\n"), line["level"].cast("string"), F.lit(":")))
+        return F.when(F.trim(line["said"]) != "", F.concat(start, line["said"]))
+
+    lines = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), read)
+    first = F.array(F.struct(F.lit(-1).alias("level"), F.lit("").alias("said")))
+    passages = F.split(F.array_join(F.zip_with(lines, F.concat(first, lines), write), ""), "\n\n")
+    return F.transform(
+        F.filter(passages, lambda p: p != ""),
+        lambda p: F.struct(F.substring_index(p, ":", 1).cast("int").alias("level"), F.substr(p, F.instr(p, ":") + 1).alias("said")),
+    )
 
 
 def _fingerprint(said: Column) -> Column:
@@ -54,6 +59,17 @@ def _words(said: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(F.regexp_replace(F.lower(said), _SINGLE, " $0 "), r"\s+", " ")), " ")
 
 
+def _with_runs(rows: DataFrame, said: str) -> DataFrame:
+    """``rows`` with the hashes of all runs of 1, 2, 4 and 8 words of the column ``said``, each from two of half the length."""
+    rows = rows.withColumn("run_1", F.transform(said, lambda w: F.xxhash64(w)))
+    for half in (1, 2, 4):
+        runs = F.col(f"run_{half}")
+        later = F.slice(runs, half + 1, F.size(runs))
+        both = F.zip_with(runs, later, lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
+        rows = rows.withColumn(f"run_{2 * half}", F.array_compact(both))
+    return rows
+
+
 def _parts_of_passages(quotes: DataFrame, read: DataFrame) -> DataFrame:
     """Rows (thread, print, origin): who first wrote a passage that holds the words of a quote.
 
@@ -65,18 +81,14 @@ def _parts_of_passages(quotes: DataFrame, read: DataFrame) -> DataFrame:
     said = said.select("thread", "message_id", "sent", "p.level", "p.said", _fingerprint(F.col("p.said")).alias("print"))
     asked = said.where("level = 1").join(quotes, ["thread", "message_id", "print"], "left_semi").groupBy("thread", "print")
     asked = asked.agg(_words(F.min("said")).alias("quoted"))
-    first = F.coalesce(*(F.when(F.size("quoted") >= n, F.xxhash64(F.slice("quoted", 1, n))) for n in _RUNS))
-    asked = asked.withColumn("run", first)
+    first = F.coalesce(*(F.get(runs, F.lit(0)) for runs in _RUNS))
+    asked = _with_runs(asked, "quoted").select("thread", "print", "quoted", first.alias("run"))
 
     passages = said.where("level = 0").join(quotes.select("thread").distinct(), "thread", "left_semi").groupBy("thread", F.col("print").alias("passage"))
     passages = passages.agg(F.min(F.struct("sent", "message_id")).alias("origin"), _words(F.min("said")).alias("written"))
 
-    def runs(n: int) -> Column:
-        starts = F.when(F.size("written") >= n, F.sequence(F.lit(1), F.size("written") - (n - 1)))
-        return F.coalesce(F.transform(starts, lambda at: F.xxhash64(F.slice("written", at, n))), F.array().cast("array<bigint>"))
-
     # The texts join again only where a run agrees.
-    near = passages.select("thread", "passage", F.explode(F.array_distinct(F.concat(*map(runs, _RUNS)))).alias("run"))
+    near = _with_runs(passages, "written").select("thread", "passage", F.explode(F.array_distinct(F.concat(*_RUNS))).alias("run"))
     near = near.join(asked.select("thread", "run", "print"), ["thread", "run"]).select("thread", "passage", "print")
     both = near.join(asked.select("thread", "print", "quoted"), ["thread", "print"]).join(passages, ["thread", "passage"])
     inside = F.contains(F.concat(F.lit(" "), F.array_join("written", " "), F.lit(" ")), F.concat(F.lit(" "), F.array_join("quoted", " "), F.lit(" ")))
