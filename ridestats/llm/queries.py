@@ -44,8 +44,9 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     found = _stored(spark, "secret_scan").materialize(secrets.candidates(docs), "candidates")
     spans = secrets.find_secrets(docs, found)
     base = F.filter("spans", lambda s: s["kind"] < len(secrets.BASE_RULES))
+    kinds = F.transform("spans", lambda s: s["kind"])
     counts = (
-        F.size(F.filter("spans", lambda s, n=n: s["kind"] == n)).cast("bigint").alias(f"n_{rule.name}")
+        (F.size(kinds) - F.size(F.array_remove(kinds, n))).cast("bigint").alias(f"n_{rule.name}")
         for n, rule in enumerate(secrets.BASE_RULES)
     )
     return spans.select(

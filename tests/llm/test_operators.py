@@ -17,6 +17,7 @@ from ridestats.llm import (
     mixing,
     near_duplicates,
     quality,
+    queries,
     quoted_replies,
     secrets,
     sharding,
@@ -158,6 +159,14 @@ def test_secrets(spark):
     assert secrets.trigram_query("[0-9a-f]+") == frozenset()
 
 
+def test_secrets_are_counted_by_kind(spark, scratch):
+    access, digest = "AKIA" + "B2" * 8, "0123456789abcdef" * 2
+    texts = [f"{access} {digest} {access}", f"{digest} {digest}g{digest} token=abcdefgh", f"token={digest} {access}", None]
+    _docs(spark, list(enumerate(texts))).write.parquet(f"{scratch}/documents.parquet")
+    found = {r.doc_id: (r.n_assign, r.n_access, r.n_hex) for r in queries.secret_scan(spark, scratch).collect()}
+    assert found == {0: (0, 2, 1), 1: (1, 0, 3), 2: (1, 1, 1), 3: (0, 0, 0)}
+
+
 @pytest.mark.parametrize("common_bits", [20, 6, 0])
 def test_language_model_scores(spark, scratch, monkeypatch, common_bits):
     """All words count as common, or only some, or none; the scores are the same."""
