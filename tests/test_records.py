@@ -4,6 +4,7 @@ import csv
 import os
 import random
 
+import pyarrow as pa
 import pytest
 
 from ridestats.plans import landing
@@ -78,3 +79,10 @@ def test_plain_files_land_with_their_positions(spark, scratch):
     for _ in range(2):
         found = landing.land_plain_csv(spark, f"{scratch}/in", f"{scratch}/landed").select("source_file", "_c0", *names)
     assert sorted(map(tuple, found.collect())) == [("201605-a.csv", str(k), *(v or None for v in r)) for k, r in enumerate(rows)]
+
+
+def test_values_of_many_records_equal_those_of_each():
+    written = ['1,"a\nb",,"say ""hi"", twice",é', '"",x,', ",", '"""","a,b"', "plain"]
+    odd = ['a"b,c', '"a"b,"c"']  # quotes that no CSV writer would put there
+    for texts in (written, written + odd, []):
+        assert records._values_of_all(pa.array(texts, pa.string())).to_pylist() == [records.values(t) for t in texts]
