@@ -49,3 +49,19 @@ def test_hot_station_is_combined_before_the_shuffle(spark):
     assert {r.start_station_id: r.n for r in per_station.collect()}["414"] == 450
     plan = per_station._jdf.queryExecution().executedPlan().toString()
     assert "partial_count" in plan and "SortAggregate" not in plan
+
+
+def test_rows_without_copies_are_not_shuffled(spark):
+    trips = _trips(spark)
+    single = trips.where("_c0 != '0'")
+    assert prepare.drop_copies(trips).count() == 600
+    assert prepare.drop_copies(single).count() == 599
+    # The rows were dealt out before; dropping copies adds no further exchange and no aggregation.
+    plan = prepare.drop_copies(single)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and "Aggregate" not in plan
+
+
+def test_copies_go_also_if_too_many_keys_repeat(spark, monkeypatch):
+    monkeypatch.setattr(prepare, "REPEATED_KEYS", 5)
+    trips = _trips(spark)
+    assert prepare.drop_copies(trips.union(trips)).count() == 600
