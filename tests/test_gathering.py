@@ -1,5 +1,8 @@
 """Jobs move and hold no more rows than their step needs. All rows are made up for the test."""
 
+from pyspark.sql import functions as F
+
+from ridestats.sources.batches import BatchTable
 from ridestats.streaming.jobs import SummaryWriter
 
 
@@ -16,3 +19,10 @@ def test_live_summary_sums_up_days_in_many_tasks(spark):
     assert [tuple(r) for r in table.content.collect()] == [("2016-05-01", 15.0, 9.0, 2)]
     # Repartition with a shuffle; without one, a single task would hold the sums of all partitions.
     assert "Repartition 1, true" in table.content._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_derived_columns_are_stored_but_not_moved(spark, scratch):
+    table = BatchTable(spark, f"{scratch}/t")
+    rows = spark.range(5).withColumn("twice", F.col("id") * 2)
+    table.append(rows, "a", {"twice": F.col("id") * 2})
+    assert sorted((r.id, r.twice, r.batch) for r in table.read().collect()) == [(k, 2 * k, "a") for k in range(5)]
