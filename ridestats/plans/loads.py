@@ -18,12 +18,14 @@ from ridestats.plans.stored import SUMMARY_SCHEMA, weather_upsert
 from ridestats.session import run_folder
 from ridestats.sources.batches import BATCH, BatchTable
 from ridestats.sources.snapshots import SnapshotTable
+from ridestats.sources.tables import TableStore
 
 TRIPS_BY_DAY = "trips_by_day"
 MONTH = "month"
 FILE_DAYS = "file_days"
 LOAD_CHANGES = "load_changes"
 DAILY_SUMMARY = "daily_summary"
+LOAD_MONTH = "load_month"
 
 
 class StoredDays:
@@ -39,11 +41,11 @@ class StoredDays:
     def store_trips(self, trip_rows: DataFrame, load: str) -> None:
         """Add the prepared trips of ``trip_rows`` as one load, and the days that their files touch."""
         prepared = prepare.prepare_trips(trip_rows).withColumn(MONTH, F.substring("weather_date", 1, 7))
-        self.trips.append(prepared, load)
+        self.trips.append(prepared, load, prepare.trip_ids())
         # Also makes up for runs that ended between the two tables.
         for name in sorted(self.trips.batches() - self.file_days.batches()):
             touched = self.trips.read(name).groupBy("source_file", "weather_date").agg(F.count(F.lit(1)).alias("trips"))
-            self.file_days.append(touched.coalesce(1), name)
+            self.file_days.append(touched, name)
 
     def store_new_files(self, trip_rows: DataFrame) -> None:
         """Add the trips of all files that no trips are stored of yet, as one load."""
@@ -96,7 +98,7 @@ def daily_refresh(
     content = spark.createDataFrame([], SUMMARY_SCHEMA) if stored is None else stored.where(~in_range)
     if trips is not None:
         content = content.unionByName(_summary(trips, inputs.weather_rows(spark, tables, folder), station))
-    days.summary.commit(content.coalesce(1))
+    days.summary.commit(content.repartition(1))
     return days.summary.current(SUMMARY_SCHEMA).where(in_range)
 
 
@@ -142,9 +144,15 @@ def monthly_loads(
     folder = folder or run_folder(spark, "monthly_loads")
     rows, stored = inputs.trip_rows(spark, tables, folder), StoredDays(spark, folder)
     readings = daily.reading_day_stats(daily.reading_facts(inputs.weather_rows(spark, tables, folder), station))
-    months = rows.select(F.substring("source_file", 1, 6).alias("month")).distinct()
-    for month in sorted(r.month for r in months.collect()):
-        load_trips(stored, rows.where(F.col("source_file").startswith(month)), readings, month)
+    readings = TableStore(spark, run_folder(spark, "reading_days")).materialize(readings, "reading_days")
+    rows = rows.withColumn(LOAD_MONTH, F.substring("source_file", 1, 6))
+    months = {r[0] for r in rows.select(LOAD_MONTH).distinct().collect()} - stored.changes.batches()
+    # Divided by month once, so that no load goes over the files of all others.
+    divided = f"{run_folder(spark, 'trips_by_load')}/trip_rows"
+    if months:
+        rows.where(F.col(LOAD_MONTH).isin(months)).write.partitionBy(LOAD_MONTH).parquet(divided)
+    for month in sorted(months):
+        load_trips(stored, spark.read.schema(rows.drop(LOAD_MONTH).schema).parquet(f"{divided}/{LOAD_MONTH}={month}"), readings, month)
     columns = "load_month string, weather_date string, rides_before bigint, ride_count bigint, duration_before double, avg_trip_duration double"
     changes = stored.changes.read()
     if changes is None:

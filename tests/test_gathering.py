@@ -2,6 +2,8 @@
 
 from pyspark.sql import functions as F
 
+from ridestats.plans import loads
+from ridestats.schema import TRIP_COLUMNS
 from ridestats.sources.batches import BatchTable
 from ridestats.streaming.jobs import SummaryWriter
 
@@ -26,3 +28,23 @@ def test_derived_columns_are_stored_but_not_moved(spark, scratch):
     rows = spark.range(5).withColumn("twice", F.col("id") * 2)
     table.append(rows, "a", {"twice": F.col("id") * 2})
     assert sorted((r.id, r.twice, r.batch) for r in table.read().collect()) == [(k, 2 * k, "a") for k in range(5)]
+
+
+def test_each_load_reads_only_its_own_files(spark, scratch, monkeypatch):
+    rows = []
+    for month in (5, 6):
+        row = dict.fromkeys(TRIP_COLUMNS, "1") | {"source_file": f"20160{month}-a.csv"}
+        rows.append(tuple((row | {"starttime": f"{month}/1/2016 08:00:00", "stoptime": f"{month}/1/2016 08:10:00"}).values()))
+    spark.createDataFrame(rows, ", ".join(f"{c} string" for c in TRIP_COLUMNS)).coalesce(1).write.parquet(f"{scratch}/trip_rows.parquet")
+    weather = [("w.csv", "0", "S", "2016-05-01", "9", "0"), ("w.csv", "1", "S", "2016-06-01", "8", "0")]
+    spark.createDataFrame(weather, "source_file string, _c0 string, station string, date string, tavg string, prcp string").write.parquet(f"{scratch}/weather_landed.parquet")
+    read, load_trips = {}, loads.load_trips
+
+    def noted(stored, trip_rows, readings, load):
+        read[load] = trip_rows.inputFiles()
+        load_trips(stored, trip_rows, readings, load)
+
+    monkeypatch.setattr(loads, "load_trips", noted)
+    found = loads.monthly_loads(spark, scratch, "S").select("load_month", "weather_date", "ride_count").collect()
+    assert sorted(map(tuple, found)) == [("201605", "2016-05-01", 1), ("201606", "2016-06-01", 1)]
+    assert set(read) == {"201605", "201606"} and not set(read["201605"]) & set(read["201606"])
