@@ -9,7 +9,10 @@ tokens and 'hello' one. What a text costs when cut somewhere, or how much of it
 fits a budget, is then read off the steps, without encoding anything again.
 
 No token holds a space behind another character, so a text is counted in chunks
-of spaces and what follows them, and each task counts a repeated chunk once.
+of spaces and what follows them. Chunks also end between characters that stand
+side by side in no token, as a letter and a full stop. Each task counts a repeated
+chunk once. New chunks are taken in order, so a beginning that several share is
+counted once too.
 A null text counts as empty and has no steps. Rows are independent of each
 other, so repeated rows, ties and other columns change nothing.
 """
@@ -17,13 +20,13 @@ other, so repeated rows, ties and other columns change nothing.
 from __future__ import annotations
 
 import math
-import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import partial
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, ShortType, StructField, StructType
@@ -31,12 +34,13 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, ShortType, Struc
 from ridestats.llm import words
 from ridestats.tasks import ship_by_value
 
-# Chunks a task remembers at once, besides those of the text at hand, and the longest of them in characters.
+# Bytes of text whose chunks are looked at together.
+SLICE_BYTES = 1 << 22
+# Chunks a task remembers at once, besides those of the texts at hand, and the longest of them in characters.
 REMEMBERED = 500_000
 REMEMBERED_LENGTH = 64
 
 SPACE = "▁"  # stands for a space in the pieces, and before the first character of a text
-_CHUNK = re.compile(f"{SPACE}+[^{SPACE}]*")
 
 COUNTED = StructType([StructField("n_tokens", LongType()), StructField("steps", ArrayType(ShortType()))])
 
@@ -68,18 +72,69 @@ class _Remembered(dict):
         return value
 
 
+def _apart(pieces: Iterable[str]) -> np.ndarray:
+    """For each two ASCII characters whether they stand side by side in no piece, so that no token spans them."""
+    apart = np.zeros((256, 256), dtype=bool)
+    apart[:128, :128] = True
+    for a, b in {pair for piece in pieces for pair in zip(piece, piece[1:]) if "".join(pair).isascii()}:
+        apart[ord(a), ord(b)] = False
+    return apart
+
+
+def _chunks(texts: pa.Array, apart: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The chunks of all texts, and the bounds of the texts among them; each text starts with a space."""
+    data, offsets = words.text_bytes(texts)
+    space = np.zeros(len(data), dtype=bool)
+    first, second, third = SPACE.encode()
+    space[:-2] = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
+    starts = space.copy()
+    starts[3:] &= ~space[:-3]
+    starts[1:] |= apart[data[:-1], data[1:]]
+    starts[offsets[:-1]] = True
+    at = np.append(np.flatnonzero(starts), len(data))
+    found = pa.LargeStringArray.from_buffers(len(at) - 1, pa.py_buffer(at), pa.py_buffer(data))
+    return found.dictionary_encode(), np.searchsorted(at, offsets)
+
+
+class _Place(dict):
+    """What may go on at the end of a text: by the next character the place behind it, found when first asked for.
+
+    ``text`` is the longest end of the text that a piece begins with, and
+    ``endings`` has the pieces that end here, the longest first.
+    """
+
+    __slots__ = ("text", "endings", "_behind")
+
+    def __init__(self, text: str, endings: list[tuple], behind: Callable[[str], _Place]):
+        super().__init__()
+        self.text, self.endings, self._behind = text, endings, behind
+
+    def __missing__(self, char: str) -> _Place:
+        self[char] = place = self._behind(self.text + char)
+        return place
+
+
 class PrefixCounter:
-    """Counts the tokens of all prefixes of chunks; remembers chunks and pairs of tokens it met."""
+    """Counts the tokens of all prefixes of texts; remembers chunks and pairs of tokens it met."""
 
     def __init__(self, pieces: dict[str, float]):
         self._pieces = pieces
-        self._endings = ahocorasick.Automaton()
-        for piece in pieces:
-            self._endings.add_word(piece, piece)
-        self._endings.make_automaton()
+        self._apart = _apart(pieces)
+        # For each piece the tokens met before it, and whether it fits behind them.
+        self._fits = _Remembered(lambda piece: _Remembered(partial(self._fit, piece)))
+        self._beginnings = {"", *(piece[:n] for piece in pieces for n in range(1, len(piece) + 1))}
+        self._places: dict[str, _Place] = {}
         self._sides = _Remembered(self._merge_alone)
-        self._fits = _Remembered(self._fit)
-        self._steps = _Remembered(self._chunk_steps)
+        self._steps: dict[str, bytes] = {}
+
+    def _place(self, text: str) -> _Place:
+        while text not in self._beginnings:
+            text = text[1:]
+        if text not in self._places:
+            ends = (text[n:] for n in range(len(text)))
+            endings = [(len(end), end, self._fits[end]) for end in ends if end in self._pieces]
+            self._places[text] = _Place(text, endings, self._place)
+        return self._places[text]
 
     def _merge_alone(self, piece: str) -> tuple[list, list] | None:
         """What stands at the left and at the right end of a piece while its characters merge.
@@ -106,12 +161,11 @@ class PrefixCounter:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return [*left, (piece, -math.inf)], [*right, (piece, -math.inf)]
 
-    def _fit(self, pair: tuple[str, str]) -> bool:
+    def _fit(self, piece: str, before: str) -> bool:
         """Whether two tokens stay as they are when their characters merge side by side.
 
         They do unless what stands at their border at some time merges first. Of equal scores the left one does.
         """
-        before, piece = pair
         sides = self._sides[piece]
         if sides is None or not before:
             return sides is not None
@@ -130,48 +184,76 @@ class PrefixCounter:
                     return False
                 b, until_b = next(lefts)
 
-    def chunk_counts(self, chunk: str) -> list[int]:
-        """Tokens of the prefixes of ``chunk`` of length 0, 1 and so on."""
-        last, counts, done = [""], [0], 0
-        fits = self._fits
-
-        def spell_out(until: int) -> None:
-            """Characters outside the vocabulary take one token for each of their bytes."""
-            for char in chunk[len(last) - 1 : until]:
-                last.append(char)
-                counts.append(counts[-1] + len(char.encode()))
-
-        for end, piece in self._endings.iter(chunk):
-            if end < done:
-                continue
-            if done < end:
-                spell_out(end)
-            start = end + 1 - len(piece)
-            if fits[last[start], piece]:
-                done = end + 1
-                last.append(piece)
-                counts.append(counts[start] + 1)
-            else:
-                done = end
-        spell_out(len(chunk))
-        return counts
-
-    def _chunk_steps(self, chunk: str) -> bytes:
-        counts = self.chunk_counts(chunk)
-        return array("h", map(int.__sub__, counts[1:], counts)).tobytes()
+    def _count(self, chunks: Iterable[str]) -> None:
+        """Find the steps of new chunks."""
+        # For each prefix of the chunk at hand its last token, its number of tokens and what may go on there.
+        last, counts, places, steps = [""], [0], [self._place("")], []
+        before = ""
+        for chunk in sorted(chunks):
+            same = 0
+            for a, b in zip(before, chunk):
+                if a != b:
+                    break
+                same += 1
+            del last[same + 1 :], counts[same + 1 :], places[same + 1 :], steps[same:]
+            place, count = places[-1], counts[-1]
+            for char in chunk[same:]:
+                place = place[char]
+                for length, piece, fits in place.endings:
+                    if fits[last[-length]]:
+                        now = counts[-length] + 1
+                        last.append(piece)
+                        break
+                else:  # characters outside the vocabulary take one token for each of their bytes
+                    now = count + len(char.encode())
+                    last.append(char)
+                steps.append(now - count)
+                counts.append(now)
+                places.append(place)
+                count = now
+            self._steps[chunk] = array("h", steps).tobytes()
+            before = chunk
+
+    def _known(self, chunks: list[str]) -> list[bytes]:
+        """The steps of each of these distinct chunks."""
+        new = set(chunks) - self._steps.keys()
+        if len(self._steps) + len(new) > REMEMBERED:
+            self._steps.clear()
+            for fits in self._fits.values():
+                fits.clear()
+            new = chunks
+        self._count(new)
+        found = [self._steps[chunk] for chunk in chunks]
+        for chunk in new:
+            if len(chunk) > REMEMBERED_LENGTH:
+                del self._steps[chunk]
+        return found
+
+    def steps_of_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """For each character how many tokens it adds to those before it in its text, and the bounds of the texts.
+
+        ``texts`` is a large_string array without nulls.
+        """
+        front, none = pa.scalar(SPACE, texts.type), pa.scalar("", texts.type)
+        marked = pc.binary_join_element_wise(front, pc.replace_substring(texts, " ", SPACE), none)
+        chunks, bounds = _chunks(marked, self._apart)
+        distinct = chunks.dictionary
+        sizes = pc.utf8_length(distinct).to_numpy()
+        known = np.frombuffer(b"".join(self._known(distinct.to_pylist())), dtype=np.int16)
+        which = chunks.indices.to_numpy()
+        size = sizes[which]
+        ends = np.concatenate([[0], np.cumsum(size)])
+        steps = known[np.repeat((np.cumsum(sizes) - sizes)[which] - ends[:-1], size) + np.arange(ends[-1])]
+        bounds = ends[bounds]
+        # The space in front comes with the first character.
+        front = bounds[:-1]
+        followed = front[np.diff(bounds) > 1]
+        steps[followed + 1] += steps[followed]
+        return np.delete(steps, front), bounds - np.arange(len(bounds))
 
     def steps(self, text: str) -> np.ndarray:
-        """For each character of ``text`` how many tokens it adds to those of the characters before it."""
-        if not text:
-            return np.empty(0, dtype=np.int16)
-        chunks = _CHUNK.findall(SPACE + text.replace(" ", SPACE))
-        if len(self._steps) + len(chunks) > REMEMBERED:
-            self._steps.clear()
-            self._fits.clear()
-        steps = np.frombuffer(b"".join(map(self._steps.__getitem__, chunks)), dtype=np.int16)
-        first = steps[1:].copy()
-        first[0] += steps[0]  # the space in front comes with the first character
-        return first
+        """The steps of a single text."""
+        return self.steps_of_all(pa.array([text], pa.large_string()))[0]
 
 
 def token_counter(pieces: dict[str, float]) -> Callable[[str | Column], Column]:
@@ -183,12 +265,12 @@ def token_counter(pieces: dict[str, float]) -> Callable[[str | Column], Column]:
         if not counter:
             counter.append(PrefixCounter(pieces))
         parts = []
-        for _, piece in words.slices(texts):
-            steps = [counter[0].steps(text.as_py()) for text in piece]
-            ends = np.cumsum([0, *map(len, steps)])
-            totals = pa.array([int(s.sum(dtype=np.int64)) for s in steps], pa.int64())
-            flat = pa.array(np.concatenate([np.empty(0, np.int16), *steps]))
-            parts.append(pa.StructArray.from_arrays([totals, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)], ["n_tokens", "steps"]))
+        for _, piece in words.slices(texts, SLICE_BYTES):
+            steps, ends = counter[0].steps_of_all(piece)
+            before = np.concatenate([[0], np.cumsum(steps, dtype=np.int64)])
+            totals = pa.array(np.diff(before[ends]))
+            steps = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(steps))
+            parts.append(pa.StructArray.from_arrays([totals, steps], ["n_tokens", "steps"]))
         return pa.concat_arrays(parts)
 
     return counted

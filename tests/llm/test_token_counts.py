@@ -3,6 +3,7 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 
 from ridestats.llm import queries, token_counts
@@ -32,6 +33,18 @@ def test_every_prefix_has_the_count_of_the_library(library, pieces):
         assert counts == [len(library.encode(text[: n + 1])) for n in range(len(text))], text
 
 
+def test_texts_counted_together_have_the_steps_of_each(library, pieces):
+    rng = random.Random(5)
+    # Words with long common beginnings, in any order, some of them too long to be remembered.
+    texts = ["", " ", "▁", *(" ".join("hello" * rng.randint(1, 16) + rng.choice(PARTS) for _ in range(6)) for _ in range(30)), ""]
+    counter = token_counts.PrefixCounter(pieces)
+    for _ in range(2):
+        steps, bounds = counter.steps_of_all(pa.array(texts, pa.large_string()))
+        for text, start, end in zip(texts, bounds[:-1], bounds[1:], strict=True):
+            assert steps[start:end].cumsum().tolist() == [len(library.encode(text[: n + 1])) for n in range(len(text))], text
+    assert counter.steps_of_all(pa.array([], pa.large_string()))[1].tolist() == [0]
+
+
 def test_texts_are_cut_without_encoding_them_again(spark, library, pieces):
     rng = random.Random(4)
     texts = ["".join(rng.choice(PARTS) for _ in range(rng.randint(1, 60))) for _ in range(40)]
