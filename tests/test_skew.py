@@ -65,3 +65,15 @@ def test_copies_go_also_if_too_many_keys_repeat(spark, monkeypatch):
     monkeypatch.setattr(prepare, "REPEATED_KEYS", 5)
     trips = _trips(spark)
     assert prepare.drop_copies(trips.union(trips)).count() == 600
+
+
+def test_copies_are_found_before_rows_are_validated(spark, monkeypatch):
+    columns = ", ".join(f"{c} string" for c in ("source_file", "_c0", "starttime", "stoptime"))
+    good, bad = ("a.csv", "0", "1/2/2016 10:00:00", "1/2/2016 10:05:00"), ("a.csv", "1", "13/2/2016 10:00:00", "1/2/2016 10:05:00")
+    rows = spark.createDataFrame([good, good, bad, bad, ("b.csv", *good[1:])], columns)
+    searched = []
+    find = prepare.drop_copies
+    monkeypatch.setattr(prepare, "drop_copies", lambda found: searched.append(found) or find(found))
+    trips = prepare.prepare_trips(rows).select(*rows.columns).collect()
+    assert sorted(map(tuple, trips)) == [good, ("b.csv", *good[1:])]
+    assert searched == [rows]
