@@ -5,12 +5,14 @@ there in the training texts (Good-Turing discounts for rare pairs). The rest of
 the probability goes to the words never seen there, in proportion to their
 probability without context, by a weight that makes everything sum to one.
 
-Words and pairs are named by 64-bit hashes, and the counts of all of them are
-tables that grow with the corpus. A word is common if it makes up more than a
-millionth of all tokens, a pair from a quarter of that; so there are a million
-words and four million pairs at most, and every task gets them. All others are
-looked up by joins, which therefore have no hot keys. Which way a word or pair
-takes does not change its score.
+Words are named by 64-bit hashes, and their counts are a table that grows with
+the corpus. The million most frequent words are common: every task knows them,
+and they go by their places in that list. Pairs of common words travel in packed
+blocks, and each block's receiver counts the pairs and scores them at once, so no
+table of all pairs is ever stored. The few million most frequent pairs are known
+to every task and do not travel at all. Tokens next to a rarer word are rows of
+their own, grouped by that word, so they have no hot keys. Which way a word or
+pair takes does not change its score.
 
 Letters A-Z count as a-z. Each text ends with an end token, which also stands
 before its first word. A null text has only that token. Rows equal in id and
@@ -24,21 +26,28 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridestats.llm import words
 from ridestats.sources.tables import TableStore
 from ridestats.tasks import ship_by_value
 
-COMMON_BITS = 20
+COMMON_BITS = 20  # at most so many bits for the place of a common word
 COMMON_PAIR_BITS = 22
+GROUP_BITS = 21  # training tokens whose pairs are counted together
+BLOCK_ENTRIES = 1 << 20  # entries that a task gathers before it sends them
+HOT_CONTEXT = 1 << 16  # what follows a more frequent word is counted in several groups
 DISCOUNTED = 5  # pairs seen more often keep their counts
 UNSEEN = 0.5  # count that is set aside for what was not seen
 
 _END = np.uint64(1)
-# Word keys are negative, pair keys are not.
+# Keys of words are negative, places are not.
 _WORD_BIT = np.uint64(1 << 63)
+_PLACE = 20
+_SUMS = ["rows", "n_tokens", "n_known", "base", "more"]
+_SEEN = [f"seen_{r}" for r in range(1, DISCOUNTED + 2)]  # how many pairs were seen 1, 2, ... times
+_CONTEXT = ["n_before", *_SEEN, "followers", "n_words"]
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -76,32 +85,213 @@ def _lookup(rows: DataFrame) -> Lookup:
     return Lookup(keys[order], {c: found[c].to_numpy()[order] for c in found.column_names if c != "key"})
 
 
-def _pairs(keys: np.ndarray, vocabulary: Lookup) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each word the key of the pair that it ends, and the names of both words.
+def _packed(values: np.ndarray) -> bytes:
+    """8-byte values with all first bytes in front, then all second ones and so on, which compresses well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
 
-    A common word is named by its place in the vocabulary, which takes little
-    room in files, any other by its key.
-    """
+
+def _unpacked(data: bytes, kind: type = np.int64) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(kind).ravel()
+
+
+def _named(texts: pa.Array, vocabulary: Lookup) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each token the word before it and the word itself, by place or else by key, and the bounds of the texts."""
+    keys, bounds = _tokens(texts)
+    keys, which = np.unique(keys, return_inverse=True)  # sorted keys are found much faster
     at, known = vocabulary.places(keys)
-    word = np.where(known, at.astype(np.uint64), keys)
-    before = np.roll(word, 1)  # an end token stands before each text, also before the first
-    turned = (word << np.uint64(21)) | (word >> np.uint64(43))
-    return (before ^ turned) & ~_WORD_BIT, before, word
+    word = np.where(known, at, keys.view(np.int64))[which]
+    return np.roll(word, 1), word, bounds  # an end token stands before each text, also before the first
+
+
+def _groups(pairs: np.ndarray, n_word: np.ndarray, groups: int) -> np.ndarray:
+    """The group that counts each pair of places: that of its first word, unless very much follows this word."""
+    before = pairs >> _PLACE
+    return (words.mix(np.where(n_word[before] > HOT_CONTEXT, pairs, before).view(np.uint64)) % np.uint64(groups)).astype(np.int64)
+
 
+def _parts(group: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each group of a sorted column with its range."""
+    found, first = np.unique(group, return_index=True)
+    for k, start, end in zip(found.tolist(), first, [*first[1:], len(group)]):
+        yield k, slice(start, end)
 
-# The same key of a pair from columns.
-_PAIR_KEY = f"(before ^ (shiftleft(word, 21) | shiftrightunsigned(word, 43))) & {(1 << 63) - 1}"
 
+def _added(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted different keys with the sums of ``n``."""
+    found, at = np.unique(keys, return_inverse=True)
+    return found, np.bincount(at, n, len(found))
 
-def _count_pairs(vocabulary: Lookup) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task that counts the word pairs of each slice of texts."""
+
+def _count_pairs(vocabulary: Lookup, groups: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task that counts the pairs of common words in its texts and packs them by group."""
+
+    def blocks(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        pairs, n = _added(*map(np.concatenate, zip(*held)))
+        group = _groups(pairs, vocabulary.values["n"], groups)
+        order = np.argsort(group, kind="stable")
+        pairs, n = pairs[order], n[order].astype(np.int64)
+        for k, part in _parts(group[order]):
+            packed = [_packed(np.diff(pairs[part], prepend=0)), _packed(n[part])]
+            yield pa.record_batch([pa.array([k]), *(pa.array([x], pa.binary()) for x in packed)], ["group", "pairs", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            held: list[tuple[np.ndarray, np.ndarray]] = []
             for _, texts in words.slices(batch.column(0)):
-                pairs, before, word = _pairs(_tokens(texts)[0], vocabulary)
-                _, at, n = np.unique(pairs, return_index=True, return_counts=True)
-                yield pa.record_batch([pa.array(before[at].view(np.int64)), pa.array(word[at].view(np.int64)), pa.array(n)], ["before", "word", "n"])
+                before, word, _ = _named(texts, vocabulary)
+                both = (before >= 0) & (word >= 0)
+                held.append(np.unique((before[both] << _PLACE) | word[both], return_counts=True))
+                if sum(len(pairs) for pairs, _ in held) > BLOCK_ENTRIES:
+                    yield from blocks(held)
+                    held = []
+            if held:
+                yield from blocks(held)
+
+    return run
+
+
+def _sum_contexts(n_word: np.ndarray, common: int) -> Callable[[pa.Table], pa.Table]:
+    """For one group of pairs: sums over what follows each word, and the pairs seen more than ``common`` times."""
+
+    def run(blocks: pa.Table) -> pa.Table:
+        pairs, n = _added(
+            np.concatenate([np.cumsum(_unpacked(x)) for x in blocks["pairs"].to_pylist()]), np.concatenate([_unpacked(x) for x in blocks["n"].to_pylist()])
+        )
+        n = n.astype(np.int64)
+        before, first = np.unique(pairs >> _PLACE, return_index=True)
+        follow = [n, *(n == r for r in range(1, DISCOUNTED + 2)), np.ones(len(n)), n_word[pairs & ((1 << _PLACE) - 1)]]
+        sums = [np.add.reduceat(x.astype(np.int64), first) if len(first) else x.astype(np.int64) for x in follow]
+        often = n > common
+        none = np.zeros(often.sum(), np.int64)
+        columns = [np.concatenate([before, pairs[often]]), np.arange(len(before) + len(none)) >= len(before), np.concatenate([sums[0], n[often]])]
+        columns += [np.concatenate([x, none]) for x in sums[1:]]
+        return pa.table([pa.array(x) for x in columns], ["key", "is_pair", *_CONTEXT])
+
+    return run
+
+
+def _rare_tokens(vocabulary: Lookup) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task that finds the tokens that are rare words or follow one."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, texts in words.slices(batch.column("text")):
+                before, word, bounds = _named(texts, vocabulary)
+                at = np.flatnonzero((before < 0) | (word < 0))
+                text = np.searchsorted(bounds, at, side="right") - 1 + start
+                rare = word[at] < 0
+                n_word = np.zeros(len(at), np.int64)
+                n_word[~rare] = vocabulary.values["n"][word[at][~rare]]
+                columns = [batch.column("row").take(pa.array(text)), batch.column("learned").take(pa.array(text))]
+                columns += [pa.array(before[at]), pa.array(word[at]), pa.array(n_word, mask=rare)]
+                yield pa.record_batch(columns, ["row", "learned", "before", "word", "n_word"])
+
+    return run
+
+
+@dataclass
+class Model:
+    """What every task knows to score tokens: counts and back-off weights of common words, and the discounts."""
+
+    n_word: np.ndarray
+    back_off: np.ndarray
+    factors: np.ndarray
+    room: float
+
+    def alone(self, n_word: np.ndarray) -> np.ndarray:
+        """The log10 probability of words without context."""
+        return np.log10((n_word + UNSEEN) / self.room)
+
+    def more(self, n: np.ndarray, n_before: np.ndarray, n_word: np.ndarray, back_off: np.ndarray) -> np.ndarray:
+        """What the word before adds to that, for pairs seen ``n`` times."""
+        kept = np.maximum(n, 1) * self.factors[np.minimum(n, DISCOUNTED + 1)]
+        return np.where(n > 0, np.log10(np.where(n > 0, kept, 1.0) / (n_before + UNSEEN)) - self.alone(n_word), back_off)
+
+    def more_of_pairs(self, pairs: np.ndarray, n: np.ndarray) -> np.ndarray:
+        before, word = pairs >> _PLACE, pairs & ((1 << _PLACE) - 1)
+        return self.more(n, self.n_word[before], self.n_word[word], self.back_off[before])
+
+
+def _score_common(vocabulary: Lookup, model: Model, frequent: Lookup, groups: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task that adds up what it knows of each text, and packs the other pairs of common words by group."""
+    alone = model.alone(model.n_word)
+    names = ["group", "pairs", "at", "texts", "sums"]
+
+    def block(k: int, *columns: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([pa.array([k]), *(pa.array([_packed(x)], pa.binary()) for x in columns)], names)
+
+    def blocks(rows: np.ndarray, held: list[tuple[np.ndarray, np.ndarray]], sums: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        pairs, text = map(np.concatenate, zip(*held))
+        none = np.zeros(0, np.int64)
+        first = int(text.min()) if len(text) else 0
+        yield block(first % groups, none, none, rows, np.concatenate(sums, axis=1).ravel())
+        group = _groups(pairs >> 1, model.n_word, groups)
+        order = np.argsort((group << (2 * _PLACE + 1)) | pairs)
+        pairs, text = pairs[order], text[order]
+        for k, part in _parts(group[order]):
+            texts, at = np.unique(text[part], return_inverse=True)
+            yield block(k, np.diff(pairs[part], prepend=0), at.astype(np.int64), rows[texts], none.astype(float))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.column("row").to_numpy()
+            learned = batch.column("learned").to_numpy(zero_copy_only=False).astype(np.int64)
+            held, sums, begin, end = [], [], 0, 0
+            for start, texts in words.slices(batch.column("text")):
+                before, word, bounds = _named(texts, vocabulary)
+                size = len(texts)
+                text = np.repeat(np.arange(size), np.diff(bounds))
+                known = word >= 0
+                both = known & (before >= 0)
+                pairs, of = (before[both] << _PLACE) | word[both], text[both]
+                near, is_frequent = frequent.places(pairs.view(np.uint64))
+                more = np.bincount(of[is_frequent], frequent.values["more"][near[is_frequent]], size)
+                base = np.bincount(text[known], alone[word[known]], size)
+                sums.append(np.array([np.ones(size), np.diff(bounds), np.bincount(text[known], minlength=size), base, more]))
+                of = of[~is_frequent] + start
+                held.append(((pairs[~is_frequent] << 1) | learned[of], of - begin))
+                end = start + size
+                if sum(len(pairs) for pairs, _ in held) > BLOCK_ENTRIES:
+                    yield from blocks(rows[begin:end], held, sums)
+                    held, sums, begin = [], [], end
+            if end > begin:
+                yield from blocks(rows[begin:end], held, sums)
+
+    return run
+
+
+def _score_group(model: Model) -> Callable[[pa.Table], pa.Table]:
+    """For one group of pairs: how often each was seen in training texts, and what that adds to each text."""
+
+    def run(blocks: pa.Table) -> pa.Table:
+        found = {c: [_unpacked(x, float if c == "sums" else np.int64) for x in blocks[c].to_pylist()] for c in ("pairs", "at", "texts", "sums")}
+        whole = [k for k, x in enumerate(found["sums"]) if len(x)]
+        rows = [found["texts"][k] for k in whole]
+        sums = [found["sums"][k].reshape(len(_SUMS), -1) for k in whole]
+        pairs = np.concatenate([np.cumsum(x) for x in found["pairs"]])
+        text, of = np.unique(np.concatenate([t[a] for t, a in zip(found["texts"], found["at"])]), return_inverse=True)
+        pair, at = np.unique(pairs >> 1, return_inverse=True)
+        n = np.bincount(at, pairs & 1, len(pair)).astype(np.int64)
+        more = np.zeros((len(_SUMS), len(text)))
+        more[-1] = np.bincount(of, model.more_of_pairs(pair, n)[at], len(text))
+        return pa.table([np.concatenate([*rows, text]), *np.concatenate([*sums, more], axis=1)], ["row", *_SUMS])
+
+    return run
+
+
+def _score_rare(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task that scores tokens next to rare words; common words before them are looked up."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            before, n, n_word, n_before, back_off = (batch.column(c).to_numpy().copy() for c in ("before", "n", "n_word", "n_before", "back_off"))
+            common = before >= 0
+            n_before[common] = model.n_word[before[common]]
+            back_off[common] = model.back_off[before[common]]
+            rare = batch.column("rare_word").to_numpy(zero_copy_only=False)
+            none = np.zeros(len(n))
+            sums = [none, none, rare & (n_word > 0), np.where(rare, model.alone(n_word), 0), model.more(n, n_before, n_word, back_off)]
+            yield pa.record_batch([batch.column("row"), *(pa.array(x.astype(float)) for x in sums)], ["row", *_SUMS])
 
     return run
 
@@ -118,6 +308,16 @@ def discounts(seen: dict[int, int]) -> list[float]:
     return found
 
 
+def _least_common(counts: DataFrame, total: int) -> int:
+    """The count that a word must exceed to be common, so that no more are common than have places."""
+    most = total >> COMMON_BITS  # no more words than places can exceed this
+    free = (1 << COMMON_BITS) - counts.where(F.col("n") > most).count()
+    words_seen = {r["n"]: r["count"] for r in counts.where(F.col("n") <= most).groupBy("n").count().collect()}
+    while most and (free := free - words_seen.get(most, 0)) >= 0:
+        most -= 1
+    return most
+
+
 def scored(docs: DataFrame, training: Column, store: TableStore) -> DataFrame:
     """Rows (doc_id, training, n_tokens, n_known, train_tokens, base_score, score) for ``docs`` (doc_id, text).
 
@@ -130,108 +330,70 @@ def scored(docs: DataFrame, training: Column, store: TableStore) -> DataFrame:
     counts = store.materialize(counted.groupBy("key").agg(F.sum("n").alias("n")), "words")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     room = total + UNSEEN * (distinct + 1)
-    vocabulary = _lookup(counts.where(F.col("n") > total >> COMMON_BITS))
-
-    counted = texts.mapInArrow(_count_pairs(vocabulary), "before bigint, word bigint, n bigint")
-    pairs = store.materialize(counted.groupBy("before", "word").agg(F.sum("n").alias("n")), "pairs")
-    factors = discounts({r["n"]: r["count"] for r in pairs.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()})
-
-    # Each pair with its discounted count and the probability of its second word alone.
-    places = np.arange(len(vocabulary.keys))
-    common_words = docs.sparkSession.createDataFrame(pa.table({"word": places, "n_word": vocabulary.values["n"]}))
-    ends_common = pairs.where("word >= 0").join(F.broadcast(common_words), "word")
-    ends_rare = store.materialize(pairs.where("word < 0").join(counts.select(F.col("key").alias("word"), F.col("n").alias("n_word")), "word"), "rare_pairs")
-    priced = ends_common.unionByName(ends_rare)
-    factor = F.coalesce(F.get(F.array(*map(F.lit, factors)), F.least("n", F.lit(DISCOUNTED + 1)).cast("int")), F.lit(1.0))
-    alone = (F.col("n_word") + F.lit(UNSEEN)) / F.lit(float(room))
-    priced = priced.select("before", F.expr(_PAIR_KEY).alias("key"), "n", (factor * F.col("n")).alias("kept"), alone.alias("alone"))
+    vocabulary = _lookup(counts.where(F.col("n") > _least_common(counts, total)))
+    n_word = vocabulary.values["n"]
+    groups = (total >> GROUP_BITS) + 1
 
-    # What a context leaves to the words never seen there. Each of its occurrences is followed by some token.
-    sums = [F.sum("n").alias("n_before"), F.sum("kept").alias("all_kept"), F.sum("alone").alias("all_alone")]
-    room_before = F.col("n_before") + F.lit(UNSEEN)
-    weight = F.log10((1 - F.col("all_kept") / room_before) / (1 - F.col("all_alone")))
-    own = F.log10("kept") - F.log10("alone")
-    left = priced.where("before >= 0").groupBy("before").agg(*sums)
-    weights = _lookup(left.select(F.col("before").alias("key"), "n_before", weight.alias("back_off")))
-    back_off = weights.values["back_off"]  # in the order of the vocabulary, as each word is also a context
-    weight_of = docs.sparkSession.createDataFrame(
-        pa.table({"before": places, "n_before": weights.values["n_before"], "back_off": back_off})
-    )
-    gain = F.col("own") - F.log10(room_before) - F.col("back_off")
-    after_common = priced.join(F.broadcast(weight_of), "before").withColumn("own", own).select("key", "n", gain.alias("gain"))
-    # A rare context has few pairs, so they fit in one row; the context itself is looked up as a word.
-    after_rare = (
-        priced.where("before < 0")
-        .groupBy("before")
-        .agg(*sums, F.collect_list(F.struct("key", "n", own.alias("own"))).alias("pairs"))
-        .withColumn("back_off", weight)
-    )
-    itself = F.array(F.struct(F.col("before").alias("key"), F.col("n_before").alias("n"), F.lit(0.0).alias("own")))
-    after_rare = after_rare.select("n_before", "back_off", F.explode(F.concat(itself, "pairs")).alias("p")).select("n_before", "back_off", "p.*")
-    after_rare = after_rare.select("key", "n", F.when(F.col("key") < 0, F.col("back_off")).otherwise(gain).alias("gain"))
-    model = store.materialize(after_common.union(after_rare), "model")
-    common = _lookup(model.where((F.col("key") >= 0) & (F.col("n") > total >> COMMON_PAIR_BITS)).select("key", "gain"))
-    chance = np.log10((vocabulary.values["n"] + UNSEEN) / room)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row of sums for each text, and one for each word or pair that has to be looked up."""
-        for batch in batches:
-            for start, piece in words.slices(batch.column("text")):
-                names = batch.column("row").slice(start, len(piece)).to_numpy(zero_copy_only=False)
-                keys, bounds = _tokens(piece)
-                text_of = np.repeat(np.arange(len(piece)), np.diff(bounds))
-                at, known = vocabulary.places(keys)
-                pair = _pairs(keys, vocabulary)[0]
-                near, is_common = common.places(pair)
-                base = np.bincount(text_of[known], chance[at[known]], len(piece))
-                more = np.bincount(text_of[known], back_off[at[known]], len(piece))
-                more += np.bincount(text_of[is_common], common.values["gain"][near[is_common]], len(piece))
-                rare, light = ~known, ~is_common
-                asked = np.concatenate([keys[rare], pair[light]]).view(np.int64)
-                asker = np.concatenate([text_of[rare], text_of[light]])
-                none = np.zeros(len(asked))
-                yield pa.record_batch(
-                    [
-                        pa.array(np.concatenate([names, names[asker]])),
-                        pa.array(np.concatenate([np.zeros(len(piece), np.int64), asked]), mask=np.arange(len(piece) + len(asked)) < len(piece)),
-                        pa.array(np.concatenate([np.diff(bounds), none]).astype(np.int64)),
-                        pa.array(np.concatenate([np.bincount(text_of[known], minlength=len(piece)), none]).astype(np.int64)),
-                        pa.array(np.concatenate([base, none])),
-                        pa.array(np.concatenate([more, none])),
-                    ],
-                    ["row", "key", "n_tokens", "n_known", "base", "more"],
-                )
-
-    schema = "row bigint, key bigint, n_tokens bigint, n_known bigint, base double, more double"
+    # Pairs of common words.
+    fields = ", ".join(f"{c} bigint" for c in _CONTEXT)
+    blocks = texts.mapInArrow(_count_pairs(vocabulary, groups), "group bigint, pairs binary, n binary")
+    summed = blocks.groupBy("group").applyInArrow(_sum_contexts(n_word, total >> COMMON_PAIR_BITS), f"key bigint, is_pair boolean, {fields}")
+    summed = store.materialize(summed, "pairs")
+
+    # Tokens next to rare words, each with the counts of its word and pair; one token of each pair stands for it.
     row = F.xxhash64("doc_id", "text")
-    parts = docs.select(row.alias("row"), "text").mapInArrow(score, schema)
-    sums = parts.where("key is null").groupBy("row").agg(
-        F.count("*").alias("rows"), *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "more"))
-    )
-    is_word = F.col("key") < 0
-    word_chance = F.when(is_word, F.log10((F.coalesce("n", F.lit(0)) + UNSEEN) / F.lit(float(room))))
-    asked = (
-        parts.where("key is not null")
-        .select("row", "key")
-        .join(model, "key", "left")
-        .groupBy("row")
-        .agg(
-            F.sum(F.when(is_word & (F.col("n") > 0), 1).otherwise(0)).alias("also_known"),
-            F.sum(F.coalesce(word_chance, F.lit(0.0))).alias("also_base"),
-            F.sum(F.coalesce("gain", F.lit(0.0))).alias("also_more"),
-        )
-    )
-    nothing = F.lit(0)
-    per_row = sums.join(asked, "row", "left").select(
+    named = docs.select(row.alias("row"), F.coalesce(training, F.lit(False)).alias("learned"), "text")
+    rare = named.mapInArrow(_rare_tokens(vocabulary), "row bigint, learned boolean, before bigint, word bigint, n_word bigint")
+    rare = rare.withColumn("by", F.when(F.col("word") < 0, F.col("word")).otherwise(F.col("before")))
+    same_word, same_pair = Window.partitionBy("by", "word"), Window.partitionBy("by", "before", "word")
+    seen = F.sum(F.col("learned").cast("bigint"))
+    rare = rare.select(
         "row",
-        (F.col("n_tokens") / F.col("rows")).cast("bigint").alias("n_tokens"),
-        ((F.col("n_known") + F.coalesce("also_known", nothing)) / F.col("rows")).cast("bigint").alias("n_known"),
-        ((F.col("base") + F.coalesce("also_base", nothing)) / F.col("rows")).alias("base_score"),
-        ((F.col("more") + F.coalesce("also_more", nothing)) / F.col("rows")).alias("more"),
+        "before",
+        (F.col("word") < 0).alias("rare_word"),
+        F.coalesce("n_word", seen.over(same_word)).alias("n_word"),
+        seen.over(same_pair).alias("n"),
+        (F.row_number().over(same_pair.orderBy("row")) == 1).alias("first"),
     )
-    named = docs.select("doc_id", training.alias("training"), row.alias("row"))
-    return named.join(per_row, "row").select(
-        "doc_id", "training", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"), "base_score", (F.col("base_score") + F.col("more")).alias("score")
+    rare = store.materialize(rare, "rare_tokens")
+    follow = {"n_before": F.col("n"), **{c: (F.col("n") == r).cast("bigint") for r, c in enumerate(_SEEN, 1)}, "followers": F.lit(1), "n_words": F.col("n_word")}
+    follow = {c: F.sum(F.when(F.col("first") & (F.col("n") > 0), x).otherwise(0)) for c, x in follow.items()}
+
+    contexts = summed.where(~F.col("is_pair")).select(F.col("key").alias("before"), *_CONTEXT)
+    next_to_rare = rare.groupBy("before").agg(*(x.alias(c) for c, x in follow.items()))
+    contexts = contexts.unionByName(next_to_rare).groupBy("before").agg(*(F.sum(c).alias(c) for c in _CONTEXT))
+    contexts = store.materialize(contexts, "contexts")
+    often = contexts.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in _SEEN)).first()
+    factors = discounts(dict(enumerate(often, 1)))
+
+    # What a context leaves to the words never seen there. Each of its occurrences is followed by some token.
+    taken = sum((F.col(c) * F.lit(r * (1 - factors[r])) for r, c in enumerate(_SEEN[:DISCOUNTED], 1)), F.lit(0.0))
+    left = 1 - (F.col("n_before") - taken) / (F.col("n_before") + F.lit(UNSEEN))
+    back_off = F.log10(left / (1 - (F.col("n_words") + F.col("followers") * F.lit(UNSEEN)) / F.lit(float(room))))
+    weights = contexts.select(F.col("before").alias("key"), "n_before", back_off.alias("back_off"))
+    known = weights.where("key >= 0").select("key", "back_off").toArrow()
+    of_common = np.zeros(len(n_word))
+    of_common[known["key"].to_numpy()] = known["back_off"].to_numpy()
+    model = Model(n_word, of_common, np.array([*factors, 1.0]), float(room))
+
+    frequent = _lookup(summed.where("is_pair").select("key", F.col("n_before").alias("n")))
+    frequent = Lookup(frequent.keys, {"more": model.more_of_pairs(frequent.keys.view(np.int64), frequent.values["n"])})
+    sums = "row bigint, " + ", ".join(f"{c} double" for c in _SUMS)
+    blocks = named.mapInArrow(_score_common(vocabulary, model, frequent, groups), "group bigint, pairs binary, at binary, texts binary, sums binary")
+    of_texts = blocks.groupBy("group").applyInArrow(_score_group(model), sums)
+    after_rare = rare.where("before < 0").join(weights.where("key < 0").withColumnRenamed("key", "before"), "before")
+    after_common = rare.where("before >= 0").withColumns({"n_before": F.lit(0).cast("bigint"), "back_off": F.lit(0.0)})
+    of_rare = after_common.unionByName(after_rare).select("row", "before", "rare_word", "n_word", "n", "n_before", "back_off").mapInArrow(_score_rare(model), sums)
+    per_row = of_texts.unionByName(of_rare).groupBy("row").agg(*(F.sum(c).alias(c) for c in _SUMS))
+    per_row = per_row.select("row", *((F.col(c) / F.col("rows")).alias(c) for c in _SUMS[1:]))
+    return docs.select("doc_id", training.alias("training"), row.alias("row")).join(per_row, "row").select(
+        "doc_id",
+        "training",
+        F.col("n_tokens").cast("bigint").alias("n_tokens"),
+        F.col("n_known").cast("bigint").alias("n_known"),
+        F.lit(total).cast("bigint").alias("train_tokens"),
+        F.col("base").alias("base_score"),
+        (F.col("base") + F.col("more")).alias("score"),
     )
 
 

@@ -2,6 +2,7 @@
 
 import collections
 import math
+import pathlib
 import random
 import re
 
@@ -202,6 +203,15 @@ def test_language_model_scores(spark, scratch, monkeypatch, common_bits):
         assert math.isclose(found[d].score, sum(math.log10(after(h, w)) for h, w in zip(t, t[1:])), rel_tol=1e-9)
 
 
+def test_language_model_stores_no_table_of_pairs(spark, scratch, monkeypatch):
+    monkeypatch.setattr(katz_model, "COMMON_PAIR_BITS", 12)
+    rng = random.Random(7)
+    docs = _docs(spark, [(k, " ".join(f"w{rng.randrange(1000)}" for _ in range(500))) for k in range(200)])
+    assert katz_model.scored(docs, docs.doc_id >= 0, TableStore(spark, scratch)).count() == 200
+    stored = sum(f.stat().st_size for f in pathlib.Path(scratch).rglob("*.parquet"))
+    assert stored < 3 * 200 * 500  # nearly every pair is a different one
+
+
 def test_main_text_of_unseen_layouts():
     rng = random.Random(8)
     texts = [_text(rng, rng.randint(4, 80)) + "." for _ in range(200)]
