@@ -7,12 +7,13 @@ probability without context, by a weight that makes everything sum to one.
 
 Words are named by 64-bit hashes, and their counts are a table that grows with
 the corpus. The million most frequent words are common: every task knows them,
-and they go by their places in that list. Pairs of common words travel in packed
-blocks, and each block's receiver counts the pairs and scores them at once, so no
-table of all pairs is ever stored. The few million most frequent pairs are known
-to every task and do not travel at all. Tokens next to a rarer word are rows of
-their own, grouped by that word, so they have no hot keys. Which way a word or
-pair takes does not change its score.
+and they go by their places in that list. Texts are stored in blocks, as places.
+Each block sends its different pairs of common words to the groups that count
+them, and gets their counts back, so each text is scored whole, in one place, and
+no table of all pairs is ever stored. The few million most frequent pairs are
+known to every task and their counts do not travel back. Tokens next to a rarer
+word are rows of their own, grouped by that word, so they have no hot keys. Which
+way a word or pair takes does not change its score.
 
 Letters A-Z count as a-z. Each text ends with an end token, which also stands
 before its first word. A null text has only that token. Rows equal in id and
@@ -36,7 +37,7 @@ from ridestats.tasks import ship_by_value
 COMMON_BITS = 20  # at most so many bits for the place of a common word
 COMMON_PAIR_BITS = 22
 GROUP_BITS = 21  # training tokens whose pairs are counted together
-BLOCK_ENTRIES = 1 << 20  # entries that a task gathers before it sends them
+BLOCK_ENTRIES = 1 << 20  # tokens that a task gathers into one block
 HOT_CONTEXT = 1 << 16  # what follows a more frequent word is counted in several groups
 DISCOUNTED = 5  # pairs seen more often keep their counts
 UNSEEN = 0.5  # count that is set aside for what was not seen
@@ -45,6 +46,7 @@ _END = np.uint64(1)
 # Keys of words are negative, places are not.
 _WORD_BIT = np.uint64(1 << 63)
 _PLACE = 20
+_TEXTS = ["rows", "learned", "sizes", "words"]  # of a block, packed
 _SUMS = ["rows", "n_tokens", "n_known", "base", "more"]
 _SEEN = [f"seen_{r}" for r in range(1, DISCOUNTED + 2)]  # how many pairs were seen 1, 2, ... times
 _CONTEXT = ["n_before", *_SEEN, "followers", "n_words"]
@@ -86,12 +88,20 @@ def _lookup(rows: DataFrame) -> Lookup:
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """8-byte values with all first bytes in front, then all second ones and so on, which compresses well."""
-    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Integers with all first bytes in front, then all second ones and so on, which compresses well.
+
+    The first byte tells how many bytes of each value are kept; the others are 0.
+    """
+    planes = np.ascontiguousarray(values, np.int64).view(np.uint8).reshape(-1, 8).T
+    kept = max([1, *(np.flatnonzero(planes.any(axis=1)) + 1).tolist()])
+    return bytes([kept]) + planes[:kept].tobytes()
 
 
-def _unpacked(data: bytes, kind: type = np.int64) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(kind).ravel()
+def _unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    values = np.zeros((planes.shape[1], 8), np.uint8)
+    values[:, : data[0]] = planes.T
+    return values.view(np.int64).ravel()
 
 
 def _named(texts: pa.Array, vocabulary: Lookup) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -104,9 +114,10 @@ def _named(texts: pa.Array, vocabulary: Lookup) -> tuple[np.ndarray, np.ndarray,
 
 
 def _groups(pairs: np.ndarray, n_word: np.ndarray, groups: int) -> np.ndarray:
-    """The group that counts each pair of places: that of its first word, unless very much follows this word."""
+    """The group that counts each pair of places: that of its first word, or one of several if very much follows this word."""
     before = pairs >> _PLACE
-    return (words.mix(np.where(n_word[before] > HOT_CONTEXT, pairs, before).view(np.uint64)) % np.uint64(groups)).astype(np.int64)
+    share = words.mix(pairs.view(np.uint64)) % (n_word[before] // HOT_CONTEXT + 1).view(np.uint64)
+    return (words.mix((share << np.uint64(_PLACE)) | before.view(np.uint64)) % np.uint64(groups)).astype(np.int64)
 
 
 def _parts(group: np.ndarray) -> Iterator[tuple[int, slice]]:
@@ -116,56 +127,70 @@ def _parts(group: np.ndarray) -> Iterator[tuple[int, slice]]:
         yield k, slice(start, end)
 
 
-def _added(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted different keys with the sums of ``n``."""
-    found, at = np.unique(keys, return_inverse=True)
-    return found, np.bincount(at, n, len(found))
+def _pack_texts(vocabulary: Lookup) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task that gathers texts in blocks, each word as its place plus 1, or 0 if it is rare."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, learned = (batch.column(c).to_numpy() for c in ("row", "learned"))
+            sizes, places, begin = [], [], 0
+            for start, texts in words.slices(batch.column("text")):
+                _, word, bounds = _named(texts, vocabulary)
+                sizes.append(np.diff(bounds))
+                places.append(np.maximum(word, -1) + 1)
+                end = start + len(texts)
+                if end > begin and (end == len(rows) or sum(map(len, places)) > BLOCK_ENTRIES):
+                    columns = [rows[begin:end], learned[begin:end], np.concatenate(sizes), np.concatenate(places)]
+                    packed = [pa.array([_packed(x)], pa.binary()) for x in columns]
+                    yield pa.record_batch([batch.column("block").slice(begin, 1), *packed], ["block", *_TEXTS])
+                    sizes, places, begin = [], [], end
+
+    return run
 
-def _count_pairs(vocabulary: Lookup, groups: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task that counts the pairs of common words in its texts and packs them by group."""
 
-    def blocks(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        pairs, n = _added(*map(np.concatenate, zip(*held)))
-        group = _groups(pairs, vocabulary.values["n"], groups)
-        order = np.argsort(group, kind="stable")
-        pairs, n = pairs[order], n[order].astype(np.int64)
-        for k, part in _parts(group[order]):
-            packed = [_packed(np.diff(pairs[part], prepend=0)), _packed(n[part])]
-            yield pa.record_batch([pa.array([k]), *(pa.array([x], pa.binary()) for x in packed)], ["group", "pairs", "n"])
+def _common_pairs(word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different pairs of common words in a block, which of them each token ends, and the places of these tokens."""
+    before = np.roll(word, 1)  # a block ends with an end token
+    at = np.flatnonzero((before >= 0) & (word >= 0))
+    pairs, which = np.unique((before[at] << _PLACE) | word[at], return_inverse=True)
+    return pairs, which, at
+
+
+def _count_pairs(n_word: np.ndarray, groups: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task that packs the pairs of each block by group, with their counts in its training texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held: list[tuple[np.ndarray, np.ndarray]] = []
-            for _, texts in words.slices(batch.column(0)):
-                before, word, _ = _named(texts, vocabulary)
-                both = (before >= 0) & (word >= 0)
-                held.append(np.unique((before[both] << _PLACE) | word[both], return_counts=True))
-                if sum(len(pairs) for pairs, _ in held) > BLOCK_ENTRIES:
-                    yield from blocks(held)
-                    held = []
-            if held:
-                yield from blocks(held)
+            for k, block in enumerate(batch.column("block")):
+                learned, sizes, word = (_unpacked(batch.column(c)[k].as_py()) for c in _TEXTS[1:])
+                pairs, which, at = _common_pairs(word - 1)
+                n = np.bincount(which, np.repeat(learned, sizes)[at], len(pairs))
+                group = _groups(pairs, n_word, groups)
+                order = np.argsort(group, kind="stable")
+                pairs, n = pairs[order], n[order].astype(np.int64)
+                for g, part in _parts(group[order]):
+                    packed = [_packed(np.diff(pairs[part], prepend=0)), _packed(n[part])]
+                    yield pa.record_batch([pa.array([g]), pa.array([block.as_py()]), *(pa.array([x], pa.binary()) for x in packed)], ["group", "block", "pairs", "n"])
 
     return run
 
 
-def _sum_contexts(n_word: np.ndarray, common: int) -> Callable[[pa.Table], pa.Table]:
-    """For one group of pairs: sums over what follows each word, and the pairs seen more than ``common`` times."""
+def _sum_pairs(n_word: np.ndarray, common: int) -> Callable[[pa.Table], pa.Table]:
+    """For one group of pairs: sums over what follows each word, the pairs seen more than ``common`` times, and for each block the counts of its others."""
 
     def run(blocks: pa.Table) -> pa.Table:
-        pairs, n = _added(
-            np.concatenate([np.cumsum(_unpacked(x)) for x in blocks["pairs"].to_pylist()]), np.concatenate([_unpacked(x) for x in blocks["n"].to_pylist()])
-        )
-        n = n.astype(np.int64)
+        sent = [np.cumsum(_unpacked(x)) for x in blocks["pairs"].to_pylist()]
+        pairs, which = np.unique(np.concatenate(sent), return_inverse=True)
+        n = np.bincount(which, np.concatenate([_unpacked(x) for x in blocks["n"].to_pylist()]), len(pairs)).astype(np.int64)
+        counts = [_packed(x[x <= common]) for x in np.split(n[which], np.cumsum([len(x) for x in sent])[:-1])]
+        counts = pa.table([blocks["group"], blocks["block"], pa.array(counts, pa.binary())], ["group", "block", "counts"])
+        often = pa.table([pairs[n > common], n[n > common]], ["pair", "n"])
+        pairs, n = pairs[n > 0], n[n > 0]
         before, first = np.unique(pairs >> _PLACE, return_index=True)
         follow = [n, *(n == r for r in range(1, DISCOUNTED + 2)), np.ones(len(n)), n_word[pairs & ((1 << _PLACE) - 1)]]
         sums = [np.add.reduceat(x.astype(np.int64), first) if len(first) else x.astype(np.int64) for x in follow]
-        often = n > common
-        none = np.zeros(often.sum(), np.int64)
-        columns = [np.concatenate([before, pairs[often]]), np.arange(len(before) + len(none)) >= len(before), np.concatenate([sums[0], n[often]])]
-        columns += [np.concatenate([x, none]) for x in sums[1:]]
-        return pa.table([pa.array(x) for x in columns], ["key", "is_pair", *_CONTEXT])
+        contexts = pa.table([before, *sums], ["before", *_CONTEXT])
+        return pa.concat_tables([contexts, often, counts], promote_options="default").select(["before", *_CONTEXT, "pair", "n", "group", "block", "counts"])
 
     return run
 
@@ -212,69 +237,25 @@ class Model:
         return self.more(n, self.n_word[before], self.n_word[word], self.back_off[before])
 
 
-def _score_common(vocabulary: Lookup, model: Model, frequent: Lookup, groups: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task that adds up what it knows of each text, and packs the other pairs of common words by group."""
-    alone = model.alone(model.n_word)
-    names = ["group", "pairs", "at", "texts", "sums"]
-
-    def block(k: int, *columns: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch([pa.array([k]), *(pa.array([_packed(x)], pa.binary()) for x in columns)], names)
-
-    def blocks(rows: np.ndarray, held: list[tuple[np.ndarray, np.ndarray]], sums: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        pairs, text = map(np.concatenate, zip(*held))
-        none = np.zeros(0, np.int64)
-        first = int(text.min()) if len(text) else 0
-        yield block(first % groups, none, none, rows, np.concatenate(sums, axis=1).ravel())
-        group = _groups(pairs >> 1, model.n_word, groups)
-        order = np.argsort((group << (2 * _PLACE + 1)) | pairs)
-        pairs, text = pairs[order], text[order]
-        for k, part in _parts(group[order]):
-            texts, at = np.unique(text[part], return_inverse=True)
-            yield block(k, np.diff(pairs[part], prepend=0), at.astype(np.int64), rows[texts], none.astype(float))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = batch.column("row").to_numpy()
-            learned = batch.column("learned").to_numpy(zero_copy_only=False).astype(np.int64)
-            held, sums, begin, end = [], [], 0, 0
-            for start, texts in words.slices(batch.column("text")):
-                before, word, bounds = _named(texts, vocabulary)
-                size = len(texts)
-                text = np.repeat(np.arange(size), np.diff(bounds))
-                known = word >= 0
-                both = known & (before >= 0)
-                pairs, of = (before[both] << _PLACE) | word[both], text[both]
-                near, is_frequent = frequent.places(pairs.view(np.uint64))
-                more = np.bincount(of[is_frequent], frequent.values["more"][near[is_frequent]], size)
-                base = np.bincount(text[known], alone[word[known]], size)
-                sums.append(np.array([np.ones(size), np.diff(bounds), np.bincount(text[known], minlength=size), base, more]))
-                of = of[~is_frequent] + start
-                held.append(((pairs[~is_frequent] << 1) | learned[of], of - begin))
-                end = start + size
-                if sum(len(pairs) for pairs, _ in held) > BLOCK_ENTRIES:
-                    yield from blocks(rows[begin:end], held, sums)
-                    held, sums, begin = [], [], end
-            if end > begin:
-                yield from blocks(rows[begin:end], held, sums)
-
-    return run
-
-
-def _score_group(model: Model) -> Callable[[pa.Table], pa.Table]:
-    """For one group of pairs: how often each was seen in training texts, and what that adds to each text."""
-
-    def run(blocks: pa.Table) -> pa.Table:
-        found = {c: [_unpacked(x, float if c == "sums" else np.int64) for x in blocks[c].to_pylist()] for c in ("pairs", "at", "texts", "sums")}
-        whole = [k for k, x in enumerate(found["sums"]) if len(x)]
-        rows = [found["texts"][k] for k in whole]
-        sums = [found["sums"][k].reshape(len(_SUMS), -1) for k in whole]
-        pairs = np.concatenate([np.cumsum(x) for x in found["pairs"]])
-        text, of = np.unique(np.concatenate([t[a] for t, a in zip(found["texts"], found["at"])]), return_inverse=True)
-        pair, at = np.unique(pairs >> 1, return_inverse=True)
-        n = np.bincount(at, pairs & 1, len(pair)).astype(np.int64)
-        more = np.zeros((len(_SUMS), len(text)))
-        more[-1] = np.bincount(of, model.more_of_pairs(pair, n)[at], len(text))
-        return pa.table([np.concatenate([*rows, text]), *np.concatenate([*sums, more], axis=1)], ["row", *_SUMS])
+def _score_texts(model: Model, frequent: Lookup, groups: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """For one block of texts and the counts of its pairs: what all common words add to each text."""
+
+    def run(block: pa.Table, counted: pa.Table) -> pa.Table:
+        rows, _, sizes, word = (_unpacked(block[c][0].as_py()) for c in _TEXTS)
+        word = word - 1
+        pairs, which, at = _common_pairs(word)
+        near, is_frequent = frequent.places(pairs.view(np.uint64))
+        n = np.zeros(len(pairs), np.int64)
+        n[is_frequent] = frequent.values["n"][near[is_frequent]]
+        others = np.flatnonzero(~is_frequent)
+        others = others[np.argsort(_groups(pairs[others], model.n_word, groups), kind="stable")]
+        if len(others):
+            n[others] = np.concatenate([_unpacked(x) for x in counted.sort_by("group")["counts"].to_pylist()])
+        size, text, known = len(rows), np.repeat(np.arange(len(rows)), sizes), word >= 0
+        base = np.bincount(text[known], model.alone(model.n_word[word[known]]), size)
+        more = np.bincount(text[at], model.more_of_pairs(pairs, n)[which], size)
+        sums = [np.ones(size), sizes, np.bincount(text[known], minlength=size), base, more]
+        return pa.table([rows, *(x.astype(float) for x in sums)], ["row", *_SUMS])
 
     return run
 
@@ -335,14 +316,17 @@ def scored(docs: DataFrame, training: Column, store: TableStore) -> DataFrame:
     groups = (total >> GROUP_BITS) + 1
 
     # Pairs of common words.
-    fields = ", ".join(f"{c} bigint" for c in _CONTEXT)
-    blocks = texts.mapInArrow(_count_pairs(vocabulary, groups), "group bigint, pairs binary, n binary")
-    summed = blocks.groupBy("group").applyInArrow(_sum_contexts(n_word, total >> COMMON_PAIR_BITS), f"key bigint, is_pair boolean, {fields}")
-    summed = store.materialize(summed, "pairs")
-
-    # Tokens next to rare words, each with the counts of its word and pair; one token of each pair stands for it.
     row = F.xxhash64("doc_id", "text")
     named = docs.select(row.alias("row"), F.coalesce(training, F.lit(False)).alias("learned"), "text")
+    numbered = named.select("row", F.col("learned").cast("bigint").alias("learned"), "text", F.monotonically_increasing_id().alias("block"))
+    packed = numbered.mapInArrow(_pack_texts(vocabulary), "block bigint, " + ", ".join(f"{c} binary" for c in _TEXTS))
+    one_by_one = {**store.options, "parquet.block.row.count.limit": "1"}  # a reader holds a whole row group at once
+    packed = TableStore(store.spark, store.root, store.fmt, **one_by_one).materialize(packed, "texts")
+    pairs = packed.mapInArrow(_count_pairs(n_word, groups), "group bigint, block bigint, pairs binary, n binary")
+    fields = ", ".join(f"{c} bigint" for c in ["before", *_CONTEXT, "pair", "n", "group", "block"])
+    summed = store.materialize(pairs.groupBy("group").applyInArrow(_sum_pairs(n_word, total >> COMMON_PAIR_BITS), f"{fields}, counts binary"), "pairs")
+
+    # Tokens next to rare words, each with the counts of its word and pair; one token of each pair stands for it.
     rare = named.mapInArrow(_rare_tokens(vocabulary), "row bigint, learned boolean, before bigint, word bigint, n_word bigint")
     rare = rare.withColumn("by", F.when(F.col("word") < 0, F.col("word")).otherwise(F.col("before")))
     same_word, same_pair = Window.partitionBy("by", "word"), Window.partitionBy("by", "before", "word")
@@ -359,7 +343,7 @@ def scored(docs: DataFrame, training: Column, store: TableStore) -> DataFrame:
     follow = {"n_before": F.col("n"), **{c: (F.col("n") == r).cast("bigint") for r, c in enumerate(_SEEN, 1)}, "followers": F.lit(1), "n_words": F.col("n_word")}
     follow = {c: F.sum(F.when(F.col("first") & (F.col("n") > 0), x).otherwise(0)) for c, x in follow.items()}
 
-    contexts = summed.where(~F.col("is_pair")).select(F.col("key").alias("before"), *_CONTEXT)
+    contexts = summed.where("before is not null").select("before", *_CONTEXT)
     next_to_rare = rare.groupBy("before").agg(*(x.alias(c) for c, x in follow.items()))
     contexts = contexts.unionByName(next_to_rare).groupBy("before").agg(*(F.sum(c).alias(c) for c in _CONTEXT))
     contexts = store.materialize(contexts, "contexts")
@@ -376,11 +360,10 @@ def scored(docs: DataFrame, training: Column, store: TableStore) -> DataFrame:
     of_common[known["key"].to_numpy()] = known["back_off"].to_numpy()
     model = Model(n_word, of_common, np.array([*factors, 1.0]), float(room))
 
-    frequent = _lookup(summed.where("is_pair").select("key", F.col("n_before").alias("n")))
-    frequent = Lookup(frequent.keys, {"more": model.more_of_pairs(frequent.keys.view(np.int64), frequent.values["n"])})
+    frequent = _lookup(summed.where("pair is not null").select(F.col("pair").alias("key"), "n"))
     sums = "row bigint, " + ", ".join(f"{c} double" for c in _SUMS)
-    blocks = named.mapInArrow(_score_common(vocabulary, model, frequent, groups), "group bigint, pairs binary, at binary, texts binary, sums binary")
-    of_texts = blocks.groupBy("group").applyInArrow(_score_group(model), sums)
+    counts_of_pairs = summed.where("block is not null").select("block", "group", "counts")
+    of_texts = packed.groupBy("block").cogroup(counts_of_pairs.groupBy("block")).applyInArrow(_score_texts(model, frequent, groups), sums)
     after_rare = rare.where("before < 0").join(weights.where("key < 0").withColumnRenamed("key", "before"), "before")
     after_common = rare.where("before >= 0").withColumns({"n_before": F.lit(0).cast("bigint"), "back_off": F.lit(0.0)})
     of_rare = after_common.unionByName(after_rare).select("row", "before", "rare_word", "n_word", "n", "n_before", "back_off").mapInArrow(_score_rare(model), sums)

@@ -8,6 +8,8 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from ridestats.llm import (
     decontamination,
@@ -212,6 +214,26 @@ def test_language_model_stores_no_table_of_pairs(spark, scratch, monkeypatch):
     assert stored < 3 * 200 * 500  # nearly every pair is a different one
 
 
+def test_language_model_scores_each_text_in_one_place(spark, scratch, monkeypatch):
+    """However many groups count the pairs, a text gets its sums once."""
+    monkeypatch.setattr(katz_model, "GROUP_BITS", 8)
+    monkeypatch.setattr(katz_model, "COMMON_PAIR_BITS", 6)
+    summed = spark.sparkContext.accumulator(0)
+
+    def counted(found):
+        if "row" in found.column_names:
+            summed.add(found.num_rows)
+        return found
+
+    grouped, cogrouped = GroupedData.applyInArrow, PandasCogroupedOps.applyInArrow
+    monkeypatch.setattr(GroupedData, "applyInArrow", lambda self, f, schema: grouped(self, lambda x: counted(f(x)), schema))
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", lambda self, f, schema: cogrouped(self, lambda x, y: counted(f(x, y)), schema))
+    rng = random.Random(9)
+    docs = _docs(spark, [(k, _text(rng, 100)) for k in range(100)])
+    assert len(katz_model.scored(docs, docs.doc_id >= 0, TableStore(spark, scratch)).collect()) == 100
+    assert summed.value == 100
+
+
 def test_main_text_of_unseen_layouts():
     rng = random.Random(8)
     texts = [_text(rng, rng.randint(4, 80)) + "." for _ in range(200)]
